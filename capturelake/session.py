@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,8 +54,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique, not yet existing folder path under the checkpoint root."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
