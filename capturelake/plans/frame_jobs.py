@@ -257,3 +257,15 @@ stepped AS (
 SELECT transfer_key, (prev + 1)::INT AS first_missing, (seq - 1)::INT AS last_missing,
        (seq - prev - 1)::INT AS n_missing
 FROM stepped WHERE seq - prev > 1"""
+
+STREAM_INGEST_CELLS_SQL = "WITH " + FRAMES_SQL + """
+SELECT transfer_key AS row_key, 'chunks' AS family,
+       CASE WHEN seq = -1 THEN '-1' ELSE seq::VARCHAR END AS qualifier,
+       arg_max(CASE WHEN seq = -1 THEN encode(declared_chunks::VARCHAR) ELSE payload END,
+               ("timestamp", "partition", "offset")) AS value
+FROM good GROUP BY 1, 2, 3"""
+
+STREAM_SENDER_VOLUME_WINDOWS_SQL = "WITH " + FRAMES_SQL + """
+SELECT sender, date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
+       count(*) AS n_frames, coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes
+FROM good GROUP BY 1, 2"""

@@ -59,9 +59,12 @@ class CellTable:
     def versions(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
-    def read_view(self) -> DataFrame:
-        """Newest value of every cell, with its time as ``version_ts``."""
-        version = F.struct("cell_ts", "batch", "partition", "offset")
+    def read_view(self, order=("cell_ts", "batch", "partition", "offset")) -> DataFrame:
+        """Newest value of every cell, with its time as ``version_ts``.
+
+        ``order`` lists the columns that rank versions, most significant first.
+        """
+        version = F.struct(*order)
         return (self.versions().groupBy(*CELL_ID)
                 .agg(F.max_by(F.struct("value", "cell_ts"), version).alias("v"))
                 .select(*CELL_ID, "v.value", F.col("v.cell_ts").alias("version_ts")))
