@@ -43,3 +43,20 @@ PARQUET_USER_WRITE_SQL = """
 SELECT name, favorite_number, favorite_color FROM user_records WHERE name IS NOT NULL"""
 
 PARQUET_RECOMPRESS_SQL = "SELECT row_key, family, qualifier, cell_ts, value FROM chunk_cells"
+
+
+def avro_user_roundtrip_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write user records (those with a name) as Avro files, one per partition, and read them back as JSON."""
+    from pyspark.sql import functions as F
+
+    from capturelake.sources import avro
+
+    out = out_dir or shared_dir(spark, "users-avro")
+    users = read_table(spark, tables_dir, "user_records").where(F.col("name").isNotNull())
+    avro.write_avro(users, out).write.format("noop").mode("overwrite").save()
+    return avro.records_as_json(avro.read_avro(spark, out))
+
+
+AVRO_USER_ROUNDTRIP_SQL = """
+SELECT json_object('name', name, 'favorite_number', favorite_number, 'favorite_color', favorite_color)::VARCHAR AS json
+FROM user_records WHERE name IS NOT NULL"""
