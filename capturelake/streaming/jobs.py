@@ -299,3 +299,59 @@ def stream_signature_alerts_job(spark: SparkSession, tables_dir: str) -> DataFra
     return read_batches(spark, f"{out}/alerts", ", ".join(
         ["path string", "protocol int", "src_ip string", "src_port int", "dst_ip string", "dst_port int",
          "rule_id bigint", "first_ts_ns bigint", "n_packets_matched bigint"])).drop("batch_id")
+
+
+# ----------------------------------------------------------------- reassembly on the stream
+
+_FRAME_STATE = ("transfer_key string, seq int, payload binary, declared_chunks int, timestamp timestamp, "
+                "partition int, offset bigint, topic string, error string")
+_EMITTED = ("transfer_key string, status string, declared int, received bigint, n_bytes bigint, "
+            "md5 string, content binary")
+
+
+def stream_reassemble_transfers(messages: DataFrame, state_dir: str, out_dir: str, checkpoint: str,
+                                timeout_seconds: int = 3600, seconds: int | None = None) -> None:
+    """Emit each transfer once: its file when it becomes complete, or its status when it times out.
+
+    Error-free frames are kept in a batch-partitioned state table.  Each batch
+    re-checks only the transfers it touched and emits those newly complete; a
+    transfer that saw no frame for ``timeout_seconds`` of message time (measured
+    against the newest message seen) is emitted once with its status and no
+    content.  Emitted keys are remembered, so late duplicates never reopen a
+    transfer.
+    """
+    from capturelake.operators.transfers import reassemble_transfers, transfer_audit
+
+    spark = messages.sparkSession
+    frames = decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS)))
+
+    def handle(batch: DataFrame, batch_id: int):
+        good = good_frames(batch).select(*[c.split()[0] for c in _FRAME_STATE.split(", ")])
+        write_batch(good, f"{state_dir}/frames", batch_id)
+        state = read_batches(spark, f"{state_dir}/frames", _FRAME_STATE).drop("batch_id")
+        emitted = read_batches(spark, out_dir, _EMITTED).select("transfer_key")
+        open_state = state.join(emitted, "transfer_key", "left_anti")
+        touched = good.select("transfer_key").distinct()
+        candidates = open_state.join(touched, "transfer_key", "left_semi")
+        done = reassemble_transfers(candidates).join(transfer_audit(candidates), "transfer_key")
+        complete = done.select("transfer_key", "status", "declared", "received", "n_bytes", "md5", "content")
+        newest = state.agg(F.max("timestamp")).first()[0]
+        activity = open_state.groupBy("transfer_key").agg(F.max("timestamp").alias("last_seen"))
+        stale = activity.where(F.col("last_seen") < F.lit(newest) - F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS"))
+        expired = (transfer_audit(open_state.join(stale, "transfer_key", "left_semi"))
+                   .join(complete.select("transfer_key"), "transfer_key", "left_anti")
+                   .select("transfer_key", F.concat(F.lit("expired_"), F.col("status")).alias("status"),
+                           "declared", "received", F.lit(None).cast("bigint").alias("n_bytes"),
+                           F.lit(None).cast("string").alias("md5"), F.lit(None).cast("binary").alias("content")))
+        write_batch(complete.unionByName(expired), out_dir, batch_id)
+
+    run(frames, handle, checkpoint, seconds)
+
+
+def stream_reassemble_transfers_job(spark: SparkSession, tables_dir: str, timeout_seconds: int = 3600) -> DataFrame:
+    out = _work(spark, "stream-reassembly")
+    stream_reassemble_transfers(stream_table(spark, table_path(tables_dir, "capture_messages")),
+                                f"{out}/state", f"{out}/emitted", f"{out}/ckpt", timeout_seconds)
+    return read_batches(spark, f"{out}/emitted", _EMITTED).select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "transfer_key", "status", "declared", "received",
+        "n_bytes", "md5")
