@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from capturelake.operators.gaps import previous_value, running_sum
 from capturelake.session import checkpoint_root
 
 #: Well-known service ports that label a connection (FTP, SMTP, HTTP, POP3, IMAP).
@@ -102,15 +103,25 @@ def oriented_packets(headers: DataFrame) -> DataFrame:
 
 
 def flow_sessions(headers: DataFrame, idle_ns: int = 60 * 1_000_000_000) -> DataFrame:
-    """Sessions of each connection separated by idle gaps longer than ``idle_ns``."""
-    pk = oriented_packets(headers)
+    """Sessions of each connection separated by idle gaps longer than ``idle_ns``.
+
+    Packets are ordered by (ts_ns, packet_no).  Time is cut into blocks of
+    ``idle_ns``, so the previous-packet lookup and the running session count
+    run per (connection, block); a long, busy connection is spread over many
+    tasks and stitched through one summary row per block.
+    """
+    pk = oriented_packets(headers).select(
+        "path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port",
+        "ts_ns", "packet_no", "plen")
     conn = ["path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port"]
-    order = Window.partitionBy(*conn).orderBy("ts_ns", "packet_no")
-    gap = F.col("ts_ns") - F.lag("ts_ns").over(order)
-    starts = pk.withColumn("is_start", F.when(gap.isNull() | (gap > idle_ns), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "session_no", F.sum("is_start").over(order.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-    return (numbered.groupBy(*conn, "session_no")
+    order = ["ts_ns", "packet_no"]
+    width = max(int(idle_ns), 1)
+    pk = pk.withColumn("_blk", F.floor(F.col("ts_ns") / width))
+    prev = previous_value(pk, conn, order, "_blk", "ts_ns", "_prev_ts")
+    gap = F.col("ts_ns") - F.col("_prev_ts")
+    starts = prev.withColumn("_start", F.when(F.col("_prev_ts").isNull() | (gap > idle_ns), 1).otherwise(0))
+    numbered = running_sum(starts, conn, order, "_blk", "_start", "_session")
+    return (numbered.groupBy(*conn, (F.col("_session") - 1).alias("session_no"))
             .agg(F.min("ts_ns").alias("first_ts_ns"), F.max("ts_ns").alias("last_ts_ns"),
                  F.count(F.lit(1)).alias("n_packets"), F.sum("plen").cast("bigint").alias("payload_bytes"))
             .select("path", "protocol", F.col("conn_src_ip").alias("src_ip"),

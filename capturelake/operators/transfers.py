@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from capturelake.functions.binary import md5_hex
 from capturelake.operators.frames import TRAILER_SEQ, good_frames, message_version
-from capturelake.operators.gaps import absent_runs
+from capturelake.operators.gaps import absent_runs, running_sum
 
 KEY = "transfer_key"
 STATUSES = ("complete", "no_trailer", "short", "surplus", "gapped")
@@ -172,8 +172,10 @@ def ordered_chunks(frames: DataFrame) -> DataFrame:
              .groupBy(KEY, "seq")
              .agg(F.min_by(F.struct("payload", "declared_chunks"), message_version()).alias("v"))
              .select(KEY, "seq", "v.*"))
-    position = F.row_number().over(Window.partitionBy(KEY).orderBy("seq")) - 1
-    return first.select(KEY, "seq", position.cast("int").alias("position"), "payload", "declared_chunks")
+    ranked = running_sum(first.withColumn("_one", F.lit(1)).withColumn("_blk", F.shiftright("seq", 16)),
+                         [KEY], ["seq"], "_blk", "_one", "_rank")
+    return ranked.select(KEY, "seq", (F.col("_rank") - 1).cast("int").alias("position"), "payload",
+                         "declared_chunks")
 
 
 def duplicate_chunk_conflicts(frames: DataFrame) -> DataFrame:
