@@ -97,3 +97,46 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str
 
 def _file_schema(spark: SparkSession, path: str) -> T.StructType:
     return spark.read.parquet(path).schema
+
+
+def publish_messages(df: DataFrame, topic: str, key_col: str, value_col: str,
+                     bootstrap_servers: str | None = None, log_path: str | None = None,
+                     partitions: int = 1, options: dict[str, str] | None = None) -> None:
+    """Publish rows as keyed messages: to Kafka, or appended to a Parquet log.
+
+    With ``bootstrap_servers`` the rows go through Spark's Kafka sink (``acks``
+    and batching come from ``options``, e.g. ``{"kafka.acks": "all"}``).
+    Otherwise they are appended to ``log_path`` under the message schema, in
+    ``partitions`` log partitions chosen by key hash; offsets continue after
+    the highest offset already in each partition of the log, so repeated
+    publishing keeps offsets unique.
+    """
+    keyed = df.select(F.col(key_col).cast("binary").alias("key"), F.col(value_col).cast("binary").alias("value"))
+    if bootstrap_servers is not None:
+        writer = keyed.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers) \
+            .option("topic", topic)
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    if log_path is None:
+        raise ValueError("give bootstrap_servers or log_path")
+    from pyspark.sql import Window
+    from pyspark.sql.utils import AnalysisException
+
+    spark = df.sparkSession
+    try:
+        existing = (spark.read.parquet(log_path).where(F.col("topic") == topic)
+                    .groupBy("partition").agg(F.max("offset").alias("base")))
+    except AnalysisException:
+        existing = spark.createDataFrame([], "partition int, base bigint")
+    part = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
+    staged = keyed.withColumn("partition", part).withColumn("_id", F.monotonically_increasing_id())
+    # Offsets are dense per partition; the window sorts each log partition's new rows, which is
+    # the order a broker would assign anyway.
+    ranked = staged.withColumn("_n", F.row_number().over(Window.partitionBy("partition").orderBy("_id")))
+    rows = ranked.join(existing, "partition", "left").select(
+        "key", "value", F.lit(topic).alias("topic"), "partition",
+        (F.coalesce(F.col("base"), F.lit(-1)) + F.col("_n")).cast("bigint").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    conform_messages(rows).write.mode("append").parquet(log_path)
