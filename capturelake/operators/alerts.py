@@ -6,7 +6,13 @@ broadcast only after its size is measured: up to ``broadcast_limit_bytes`` of
 patterns it is shipped whole to every task; beyond that the rules are split
 into groups of at most that size and each group is matched in its own pass over
 the (checkpointed) packets, so memory per task stays bounded whatever the rule
-count.  Matching uses Spark's binary ``contains``, which compares exact bytes.
+count.
+
+A small rule set is matched with Spark's binary ``contains`` (exact bytes, one
+test per packet and rule, all in the JVM).  A larger one is matched in one scan
+per packet with an Aho-Corasick automaton built on each executor from the
+broadcast patterns, so the cost grows with payload bytes rather than with
+payload bytes times rules.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from capturelake.session import checkpoint_root
 
 #: Pattern bytes that may be broadcast to every task in one piece.
 DEFAULT_BROADCAST_LIMIT = 64 << 20
+#: Above this many rules, packets are scanned once with a multi-pattern automaton.
+AUTOMATON_MIN_RULES = 32
 
 ALERT_COLUMNS = ("path", "protocol", "src_ip", "src_port", "dst_ip", "dst_port", "rule_id",
                  "first_ts_ns", "n_packets_matched")
@@ -38,8 +46,61 @@ def _match(packets: DataFrame, rules: DataFrame) -> DataFrame:
     return packets.join(F.broadcast(rules), cond, "inner")
 
 
+def _automaton_available() -> bool:
+    import importlib.util
+
+    return importlib.util.find_spec("ahocorasick") is not None
+
+
+def _match_with_automaton(packets: DataFrame, rules: DataFrame) -> DataFrame:
+    """(packet, rule) pairs whose pattern occurs in the payload, found in one scan per packet."""
+    spark = packets.sparkSession
+    patterns = [(int(r["rule_id"]), bytes(r["pattern"])) for r in rules.select("rule_id", "pattern").collect()]
+    shared = spark.sparkContext.broadcast(patterns)
+    key_cols = ["path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port",
+                "packet_no", "ts_ns", "src_port", "dst_port"]
+    from pyspark.sql import types as T
+
+    out_schema = packets.select(*key_cols).schema.add("rule_id", T.LongType())
+
+    def scan(batches):
+        import ahocorasick
+        import pyarrow as pa
+
+        automaton = ahocorasick.Automaton()
+        by_text = {}
+        for rule_id, pattern in shared.value:
+            text = pattern.decode("latin-1")
+            by_text.setdefault(text, []).append(rule_id)
+        for text, ids in by_text.items():
+            automaton.add_word(text, ids)
+        automaton.make_automaton()
+        arrow_types = {"string": pa.string(), "integer": pa.int32(), "long": pa.int64()}
+        arrow_schema = pa.schema([(f.name, arrow_types[f.dataType.typeName()]) for f in out_schema.fields])
+        for batch in batches:
+            cols = batch.to_pydict()
+            out = {c: [] for c in key_cols}
+            out["rule_id"] = []
+            for i, payload in enumerate(cols["payload"]):
+                found = set()
+                for _, ids in automaton.iter(payload.decode("latin-1")):
+                    found.update(ids)
+                for rule_id in found:
+                    for c in key_cols:
+                        out[c].append(cols[c][i])
+                    out["rule_id"].append(rule_id)
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    pairs = packets.select(*key_cols, "payload").mapInArrow(scan, out_schema)
+    cond = ((F.col("r_protocol").isNull() | (F.col("r_protocol") == F.col("protocol")))
+            & (F.col("r_service").isNull() | (F.col("r_service") == F.col("src_port"))
+               | (F.col("r_service") == F.col("dst_port"))))
+    return pairs.join(F.broadcast(rules.drop("pattern")), "rule_id").where(cond)
+
+
 def signature_alerts(headers: DataFrame, rules: DataFrame,
-                     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
+                     automaton_min_rules: int = AUTOMATON_MIN_RULES) -> DataFrame:
     """One alert per (connection, rule) whose pattern occurs inside one packet payload."""
     pk = oriented_packets(headers).where(F.col("plen") > 0).select(
         "path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port",
@@ -48,12 +109,14 @@ def signature_alerts(headers: DataFrame, rules: DataFrame,
     stats = good.agg(F.count(F.lit(1)).alias("n"),
                      F.coalesce(F.sum(F.octet_length("pattern")), F.lit(0)).alias("bytes")).first()
     groups = max(1, -(-int(stats["bytes"]) // broadcast_limit_bytes))
+    use_automaton = stats["n"] >= automaton_min_rules and _automaton_available()
+    match = _match_with_automaton if use_automaton else _match
     if groups == 1:
-        matched = _match(pk, good)
+        matched = match(pk, good)
     else:
         checkpoint_root(headers.sparkSession)
         pk = pk.checkpoint()
-        parts = [_match(pk, good.where(F.pmod(F.xxhash64("rule_id"), F.lit(groups)) == g))
+        parts = [match(pk, good.where(F.pmod(F.xxhash64("rule_id"), F.lit(groups)) == g))
                  for g in range(groups)]
         matched = parts[0]
         for p in parts[1:]:

@@ -92,3 +92,17 @@ def test_http_file_recovery_with_reordering_and_wraparound(spark):
         ("GET", "/page_1.html", "example.test", 200)]
     holed = FILE_HEADER + b"".join(record(p) for p in pkts[:4])
     assert recovered_files(packet_headers(packet_scan(files(spark, {"web": holed})))).count() == 0
+
+
+def test_alerts_same_with_automaton_and_contains(spark, small_tables):
+    import os
+
+    from capturelake.operators.alerts import signature_alerts
+
+    files = spark.read.parquet(os.path.join(small_tables, "capture_files.parquet"))
+    rules = spark.read.parquet(os.path.join(small_tables, "signature_rules.parquet"))
+    hdr = packet_headers(packet_scan(files)).checkpoint()
+    plain = sorted(tuple(r) for r in signature_alerts(hdr, rules, automaton_min_rules=10_000).collect())
+    fast = sorted(tuple(r) for r in signature_alerts(hdr, rules, automaton_min_rules=1).collect())
+    split = sorted(tuple(r) for r in signature_alerts(hdr, rules, broadcast_limit_bytes=40).collect())
+    assert plain == fast == split and len(plain) > 0
