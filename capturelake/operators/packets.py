@@ -3,9 +3,13 @@
 Walking a capture file is inherently sequential (each record header gives the
 length of the next), so :func:`packet_scan` runs one small Python loop per file
 inside ``mapInArrow``; files are spread over tasks, and every packet leaves as a
-row of an Arrow batch.  Everything after that - Ethernet, 802.1Q, IPv4/IPv6 and
-TCP/UDP header decoding - is plain Spark SQL over the packet bytes, in three
-staged projections so each layer's offset is computed once.
+row of an Arrow batch.  The same pass notes each packet's layer layout - the
+EtherType after any 802.1Q tag, where the IP and transport headers start, the
+IP protocol, the transport header length and where the IP payload ends - as
+plain integer columns.  Field values (addresses as text, ports, TCP numbers,
+payload slices) are then read by :func:`packet_headers` with shallow Spark SQL
+expressions over those columns, so no deep expression tree exists for the
+optimizer to copy into filters and joins downstream.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ PACKET_SCHEMA = T.StructType([
     T.StructField("data", T.BinaryType()),
 ])
 
+#: Layer layout noted while walking; offsets are 0-based into ``data``.
+LAYOUT_FIELDS = ("ethertype", "l3", "addr_family", "protocol", "l4", "l4_len", "ip_end")
+SCAN_SCHEMA = T.StructType(PACKET_SCHEMA.fields + [T.StructField(f, T.IntegerType()) for f in LAYOUT_FIELDS])
+
 CENSUS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("format", T.StringType()),
@@ -82,18 +90,63 @@ def pcap_records(content: bytes, order: str, precision: str):
     return pos
 
 
+ETHERTYPE_IPV4, ETHERTYPE_IPV6, ETHERTYPE_VLAN = 0x0800, 0x86DD, 0x8100
+
+
+def packet_layout(data: bytes, link_type: int) -> tuple:
+    """Layer layout of one captured packet, as :data:`LAYOUT_FIELDS` (None where absent).
+
+    Only Ethernet (link type 1) is decoded.  A layer whose header is unknown or
+    cut short by the captured length leaves its fields and all later ones None.
+    Transport offsets are given only for TCP or UDP and, for IPv4, only in the
+    first fragment.
+    """
+    n = len(data)
+    none = (None,) * 7
+    if link_type != 1 or n < 14:
+        return none
+    ethertype, l3 = int.from_bytes(data[12:14], "big"), 14
+    if ethertype == ETHERTYPE_VLAN:
+        if n < 18:
+            return none
+        ethertype, l3 = int.from_bytes(data[16:18], "big"), 18
+    family = protocol = l4 = ip_end = None
+    if ethertype == ETHERTYPE_IPV4 and n >= l3 + 20:
+        ihl = (data[l3] & 0x0F) * 4
+        if ihl >= 20 and n >= l3 + ihl:
+            family, protocol = 2, data[l3 + 9]
+            ip_end = l3 + int.from_bytes(data[l3 + 2:l3 + 4], "big")
+            if int.from_bytes(data[l3 + 6:l3 + 8], "big") & 0x1FFF == 0:
+                l4 = l3 + ihl
+    elif ethertype == ETHERTYPE_IPV6 and n >= l3 + 40:
+        family, protocol = 10, data[l3 + 6]
+        ip_end = l3 + 40 + int.from_bytes(data[l3 + 4:l3 + 6], "big")
+        l4 = l3 + 40
+    l4_len = None
+    if l4 is not None:
+        if protocol == 17 and n >= l4 + 8:
+            l4_len = 8
+        elif protocol == 6 and n >= l4 + 20:
+            doff = (data[l4 + 12] >> 4) * 4
+            if doff >= 20 and n >= l4 + doff:
+                l4_len = doff
+    if l4_len is None:
+        l4 = None
+    return ethertype, (l3 if family else None), family, protocol, l4, l4_len, ip_end
+
+
 def _scan_batches(batches, max_rows: int = 4096):
     import pyarrow as pa
 
-    names = [f.name for f in PACKET_SCHEMA.fields]
+    names = [f.name for f in SCAN_SCHEMA.fields]
+    arrow_schema = pa.schema([
+        ("path", pa.string()), ("packet_no", pa.int64()), ("ts_ns", pa.int64()),
+        ("link_type", pa.int32()), ("cap_len", pa.int32()), ("orig_len", pa.int32()),
+        ("data", pa.binary())] + [(f, pa.int32()) for f in LAYOUT_FIELDS])
     cols = {n: [] for n in names}
 
     def flush():
-        batch = pa.RecordBatch.from_pydict(
-            cols, schema=pa.schema([
-                ("path", pa.string()), ("packet_no", pa.int64()), ("ts_ns", pa.int64()),
-                ("link_type", pa.int32()), ("cap_len", pa.int32()), ("orig_len", pa.int32()),
-                ("data", pa.binary())]))
+        batch = pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
         for n in names:
             cols[n].clear()
         return batch
@@ -115,7 +168,10 @@ def _scan_batches(batches, max_rows: int = 4096):
                 cols["link_type"].append(link_type)
                 cols["cap_len"].append(cap)
                 cols["orig_len"].append(orig)
-                cols["data"].append(bytes(view[start:start + cap]))
+                packet = bytes(view[start:start + cap])
+                cols["data"].append(packet)
+                for name, value in zip(LAYOUT_FIELDS, packet_layout(packet, link_type)):
+                    cols[name].append(value)
                 if len(cols["path"]) >= max_rows:
                     yield flush()
     if cols["path"]:
@@ -135,9 +191,14 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
-def packet_scan(files: DataFrame) -> DataFrame:
-    """One row per whole record of every classic pcap file, in file order per path."""
-    return spread_files(files.select("path", "content")).mapInArrow(_scan_batches, PACKET_SCHEMA)
+def packet_scan(files: DataFrame, with_layout: bool = True) -> DataFrame:
+    """One row per whole record of every classic pcap file, in file order per path.
+
+    With ``with_layout`` the rows also carry the :data:`LAYOUT_FIELDS` columns
+    that :func:`packet_headers` reads.
+    """
+    scanned = spread_files(files.select("path", "content")).mapInArrow(_scan_batches, SCAN_SCHEMA)
+    return scanned if with_layout else scanned.select(*[f.name for f in PACKET_SCHEMA.fields])
 
 
 def _census_batches(batches):
@@ -208,63 +269,35 @@ def _v6(data: Column, off: Column) -> Column:
                               for i in range(8)])
 
 
-ETHERTYPE_IPV4, ETHERTYPE_IPV6, ETHERTYPE_VLAN = 0x0800, 0x86DD, 0x8100
-
-
 def packet_headers(packets: DataFrame) -> DataFrame:
     """Ethernet, IPv4/IPv6 and TCP/UDP header fields of every Ethernet packet.
 
+    ``packets`` are rows of :func:`packet_scan` with their layout columns.
     Fields of a layer whose header is absent, unknown or cut short by the
-    captured length are null.  Transport fields are read only for protocol 6 or
-    17 and, for IPv4, fragment offset 0.  ``payload`` is bounded by the IP length
-    (so Ethernet padding is excluded) and by the captured bytes.
+    captured length are null.  ``payload`` is the transport payload bounded by
+    the IP length (so Ethernet padding is excluded) and by the captured bytes.
     """
     d = F.col("data")
-    cap = F.octet_length(d)
-    eth = F.when(cap >= 14, F.lit(True))
-    outer = _u(d, F.lit(12), 2)
-    vlan = outer == ETHERTYPE_VLAN
-    stage1 = packets.where(F.col("link_type") == 1).select(
-        "path", "packet_no", "ts_ns", "cap_len", "orig_len", "data", cap.alias("cap"),
+    eth = F.octet_length(d) >= 14
+    fam, l3, l4 = F.col("addr_family"), F.col("l3"), F.col("l4")
+    has_l4 = l4.isNotNull()
+    tcp = has_l4 & (F.col("protocol") == 6)
+    start = l4 + F.col("l4_len")
+    end = F.least(F.col("ip_end"), F.octet_length(d))
+    return packets.where(F.col("link_type") == 1).select(
+        "path", "packet_no", "ts_ns",
         F.when(eth, _mac(d, 6)).alias("src_mac"),
         F.when(eth, _mac(d, 0)).alias("dst_mac"),
-        F.when(eth, F.when(vlan, F.when(cap >= 18, _u(d, F.lit(16), 2))).otherwise(outer))
-         .cast("int").alias("ethertype"),
-        F.when(vlan, F.lit(18)).otherwise(F.lit(14)).alias("l3"))
-
-    l3 = F.col("l3")
-    c = F.col("cap")
-    ihl = (_u(d, l3, 1) % 16) * 4
-    is4 = (F.col("ethertype") == ETHERTYPE_IPV4) & (c >= l3 + 20) & (ihl >= 20) & (c >= l3 + ihl)
-    is6 = (F.col("ethertype") == ETHERTYPE_IPV6) & (c >= l3 + 40)
-    stage2 = stage1.select(
-        "*",
-        F.when(is4, F.lit(2)).when(is6, F.lit(10)).alias("addr_family"),
-        F.when(is4, _v4(d, l3 + 12)).when(is6, _v6(d, l3 + 8)).alias("src_ip"),
-        F.when(is4, _v4(d, l3 + 16)).when(is6, _v6(d, l3 + 24)).alias("dst_ip"),
-        F.when(is4, _u(d, l3 + 9, 1)).when(is6, _u(d, l3 + 6, 1)).cast("int").alias("protocol"),
-        F.when(is4, (_u(d, l3 + 6, 2) % 8192) == 0).when(is6, F.lit(True)).alias("first_fragment"),
-        F.when(is4, l3 + ihl).when(is6, l3 + 40).alias("l4"),
-        F.when(is4, l3 + _u(d, l3 + 2, 2)).when(is6, l3 + 40 + _u(d, l3 + 4, 2)).alias("ip_end"))
-
-    l4 = F.col("l4")
-    transport = F.col("first_fragment") & F.col("protocol").isin(6, 17)
-    udp = transport & (F.col("protocol") == 17) & (c >= l4 + 8)
-    doff = F.shiftright(_u(d, l4 + 12, 1), 4) * 4
-    tcp = transport & (F.col("protocol") == 6) & (c >= l4 + 20) & (doff >= 20) & (c >= l4 + doff)
-    has_l4 = F.coalesce(udp | tcp, F.lit(False))
-    start = F.when(udp, l4 + 8).when(tcp, l4 + doff)
-    end = F.least(F.col("ip_end"), c)
-    payload = F.when(has_l4, d.substr(start + 1, F.greatest(end - start, F.lit(0))))
-    return stage2.select(
-        "path", "packet_no", "ts_ns", "src_mac", "dst_mac", "ethertype", "addr_family", "src_ip", "dst_ip",
+        "ethertype", "addr_family",
+        F.when(fam == 2, _v4(d, l3 + 12)).when(fam == 10, _v6(d, l3 + 8)).alias("src_ip"),
+        F.when(fam == 2, _v4(d, l3 + 16)).when(fam == 10, _v6(d, l3 + 24)).alias("dst_ip"),
         "protocol",
         F.when(has_l4, _u(d, l4, 2)).cast("int").alias("src_port"),
         F.when(has_l4, _u(d, l4 + 2, 2)).cast("int").alias("dst_port"),
         F.when(tcp, _u(d, l4 + 4, 4)).alias("tcp_seq"),
         F.when(tcp, _u(d, l4 + 8, 4)).alias("tcp_ack"),
         F.when(tcp, _u(d, l4 + 13, 1)).cast("int").alias("tcp_flags"),
-        payload.alias("payload"),
+        F.when(has_l4, d.substr(start + 1, F.greatest(end - start, F.lit(0)))).alias("payload"),
         "cap_len", "orig_len")
 
 

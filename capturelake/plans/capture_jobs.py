@@ -49,7 +49,7 @@ def capture_scan_job(spark: SparkSession, tables_dir: str, folder: str | None =
 
 
 def packet_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pk.packet_scan(capture_files(spark, tables_dir))
+    return pk.packet_scan(capture_files(spark, tables_dir), with_layout=False)
 
 
 def capture_format_census_job(spark: SparkSession, tables_dir: str) -> DataFrame:
