@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from capturelake.functions.binary import md5_hex
 from capturelake.operators.frames import TRAILER_SEQ, good_frames, message_version
-from capturelake.operators.gaps import absent_runs, running_sum
+from capturelake.operators.gaps import absent_runs, running_aggregates, running_sum
 
 KEY = "transfer_key"
 STATUSES = ("complete", "no_trailer", "short", "surplus", "gapped")
@@ -264,31 +264,35 @@ def transfer_status_summary(frames: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_transfers"), F.sum("received").cast("bigint").alias("n_chunks_received")))
 
 
-def late_frames_after_completion(frames: DataFrame) -> DataFrame:
+def late_frames_after_completion(frames: DataFrame, block_seconds: int = 3600) -> DataFrame:
     """Frames that arrived after their transfer first became complete.
 
     The audit rule is evaluated on every prefix of a transfer's frames in arrival
     order: the running distinct chunk count comes from marking each seq's first
-    arrival, and the declared count from the most recent trailer so far.
-    ``changes_content`` flags frames that would alter the rebuilt file.
+    arrival, and the declared count from the most recent trailer so far.  Running
+    values are computed per hour of message time and stitched across hours, so
+    a hot transfer is not sorted in one task.  ``changes_content`` flags frames
+    that would alter the rebuilt file.
     """
     msgs = (good_frames(frames)
             .groupBy(KEY, "topic", "partition", "offset")
             .agg(F.any_value("seq").alias("seq"), F.any_value("payload").alias("payload"),
                  F.any_value("declared_chunks").alias("declared_chunks"), F.max("timestamp").alias("timestamp")))
     version = message_version()
+    order = ["timestamp", "partition", "offset", "topic"]
     chunk = F.col("seq") != TRAILER_SEQ
-    upto = Window.partitionBy(KEY).orderBy(version).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    first_of_seq = F.row_number().over(Window.partitionBy(KEY, "seq").orderBy(version)) == 1
-    staged = msgs.withColumn("version", version).withColumn("new_seq", chunk & first_of_seq)
-    prefix = staged.select(
-        "*",
-        F.sum(F.col("new_seq").cast("int")).over(upto).alias("received"),
-        F.min(F.when(chunk, F.col("seq"))).over(upto).alias("min_seq"),
-        F.max(F.when(chunk, F.col("seq"))).over(upto).alias("max_seq"),
-        F.last(F.when(~chunk, F.col("declared_chunks")), ignorenulls=True).over(upto).alias("declared"),
-        F.max(F.when(~chunk, F.lit(True))).over(upto).alias("has_trailer"))
-    prefix_status = transfer_status(F.when(F.col("has_trailer"), F.col("declared")),
+    first_of_seq = F.row_number().over(Window.partitionBy(KEY, "seq").orderBy(*order)) == 1
+    micros = F.unix_micros("timestamp")
+    staged = msgs.select("*", version.alias("version"), (chunk & first_of_seq).cast("int").alias("new_seq"),
+                         F.floor(micros / (block_seconds * 1_000_000)).alias("_blk"))
+    prefix = running_aggregates(staged, [KEY], order, "_blk", [
+        ("received", F.col("new_seq"), "sum"),
+        ("min_seq", F.when(chunk, F.col("seq")), "min"),
+        ("max_seq", F.when(chunk, F.col("seq")), "max"),
+        ("declared", F.when(~chunk, F.col("declared_chunks")), "last"),
+        ("has_trailer", F.when(~chunk, F.lit(1)), "max"),
+    ])
+    prefix_status = transfer_status(F.when(F.col("has_trailer") == 1, F.col("declared")),
                                     F.col("received"), F.col("min_seq"), F.col("max_seq"))
     completion = (prefix.where(prefix_status == "complete")
                   .groupBy(KEY).agg(F.min("version").alias("done_at"),

@@ -24,3 +24,18 @@ def test_anomaly_scores_single_out_the_odd_connection(spark):
     hdr = packet_headers(packet_scan(spark.createDataFrame([("cap", blob)], "path string, content binary")))
     scores = connection_anomaly_scores(hdr, k=1).orderBy("anomaly_score", ascending=False).collect()
     assert scores[0]["src_ip"] == "10.9.9.9"
+
+
+def test_late_frames_across_hour_blocks(spark):
+    import datetime as dt
+
+    from capturelake.sources.messages import MESSAGE_SCHEMA
+
+    base = dt.datetime(2026, 2, 2)
+    values = [chunk(0, b"a"), chunk(1, b"b"), trailer(2), chunk(1, b"B"), trailer(2)]
+    hours = [0, 2, 5, 9, 9]
+    rows = [(None, v, "capture-chunks", 0, i, base + dt.timedelta(hours=h), 0)
+            for i, (v, h) in enumerate(zip(values, hours))]
+    frames = decode_frames(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    got = sorted((r["offset"], r["changes_content"]) for r in late_frames_after_completion(frames).collect())
+    assert got == [(3, True), (4, False)]
