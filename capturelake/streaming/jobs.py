@@ -25,7 +25,7 @@ from capturelake.operators import connections as cn
 from capturelake.operators import packets as pk
 from capturelake.operators.delivery import key_id, missing_message_keys
 from capturelake.operators.frames import decode_frames, frame_cells, frame_counts, frame_error, good_frames
-from capturelake.operators.transfers import audit_seq_rows, latest_per_seq
+from capturelake.operators.transfers import transfer_status
 from capturelake.session import checkpoint_root, shared_dir
 from capturelake.sources.cells import CellTable
 from capturelake.sources.messages import CHUNK_TOPICS, MESSAGE_ID, conform_messages, select_topics
@@ -107,30 +107,72 @@ def stream_ingest_cells(messages: DataFrame, table_dir: str, quarantine_dir: str
     return table
 
 
-def stream_transfer_audit(messages: DataFrame, state_dir: str, audit_dir: str, checkpoint: str,
+_AUDIT_STATE = ("declared int, t_ts bigint, t_partition int, t_offset bigint, t_topic string, "
+                "seqs array<int>")
+_AUDIT_OUT = "transfer_key string, declared int, received bigint, min_seq int, max_seq int"
+
+
+def _micros(ts) -> list[int]:
+    import pandas as pd
+
+    return (pd.to_datetime(ts, utc=True).astype("int64") // 1000).tolist()
+
+
+def _audit_state_update(key, batches, state):
+    """Fold new frames into one transfer's (latest trailer, distinct chunk numbers)."""
+    import pandas as pd
+
+    if state.exists:
+        declared, t_ts, t_part, t_off, t_topic, seqs = state.get
+        seqs = set(seqs)
+        latest = (t_ts, t_part, t_off, t_topic) if t_ts is not None else None
+    else:
+        declared, latest, seqs = None, None, set()
+    for pdf in batches:
+        chunk = pdf["seq"] != -1
+        seqs.update(int(x) for x in pdf.loc[chunk, "seq"])
+        trailers = pdf.loc[~chunk]
+        if len(trailers):
+            versions = zip(_micros(trailers["timestamp"]), trailers["partition"], trailers["offset"],
+                           trailers["topic"], trailers["declared_chunks"])
+            for ts, part, off, topic, count in versions:
+                version = (ts, int(part), int(off), topic)
+                if latest is None or version > latest:
+                    latest, declared = version, int(count)
+    ordered = sorted(seqs)
+    t = latest or (None, None, None, None)
+    state.update((declared, *t, ordered))
+    yield pd.DataFrame({"transfer_key": [key[0]], "declared": [declared], "received": [len(ordered)],
+                        "min_seq": [ordered[0] if ordered else None],
+                        "max_seq": [ordered[-1] if ordered else None]})
+
+
+def stream_transfer_audit(messages: DataFrame, audit_dir: str, checkpoint: str,
                           seconds: int | None = None) -> None:
-    """Keep every transfer's audit current; each batch re-audits only the transfers it touched."""
-    spark = messages.sparkSession
-    frames = decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS)))
-    seq_schema = "transfer_key string, seq int, declared_chunks int, len int, version struct<timestamp:timestamp,partition:int,offset:bigint,topic:string>"
+    """Keep every transfer's audit current, with per-transfer state and no expiry.
+
+    The state of a transfer is its latest trailer and its distinct chunk
+    numbers; each micro-batch emits the updated counts of the transfers it
+    touched, and the status rule is applied to them in Spark.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    frames = good_frames(decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS))))
+    updates = (frames.select("transfer_key", "seq", "declared_chunks", "timestamp", "partition", "offset", "topic")
+               .groupBy("transfer_key")
+               .applyInPandasWithState(_audit_state_update, _AUDIT_OUT, _AUDIT_STATE, "update",
+                                       GroupStateTimeout.NoTimeout))
 
     def handle(batch: DataFrame, batch_id: int):
-        good = good_frames(batch)
-        rows = (good.groupBy("transfer_key", "seq")
-                .agg(F.max_by(F.struct("declared_chunks", F.octet_length("payload").alias("len")),
-                              F.struct("timestamp", "partition", "offset", "topic")).alias("v"),
-                     F.max(F.struct("timestamp", "partition", "offset", "topic")).alias("version"))
-                .select("transfer_key", "seq", "v.declared_chunks", "v.len", "version"))
-        write_batch(rows, state_dir, batch_id)
-        state = read_batches(spark, state_dir, seq_schema)
-        touched = rows.select("transfer_key").distinct()
-        latest = (state.join(touched, "transfer_key", "left_semi")
-                  .groupBy("transfer_key", "seq")
-                  .agg(F.max_by(F.struct("declared_chunks", "len"), "version").alias("v"))
-                  .select("transfer_key", "seq", "v.*"))
-        write_batch(audit_seq_rows(latest), audit_dir, batch_id)
+        status = transfer_status(F.col("declared"), F.col("received"), F.col("min_seq"), F.col("max_seq"))
+        write_batch(batch.withColumn("status", status), audit_dir, batch_id)
 
-    run(frames, handle, checkpoint, seconds)
+    writer = (updates.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    if seconds:
+        writer.trigger(processingTime=f"{int(seconds)} seconds").start()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def audit_view(spark: SparkSession, audit_dir: str) -> DataFrame:
@@ -257,7 +299,7 @@ def stream_ingest_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_transfer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _work(spark, "stream-audit")
     stream_transfer_audit(stream_table(spark, table_path(tables_dir, "capture_messages")),
-                          f"{out}/state", f"{out}/audit", f"{out}/ckpt")
+                          f"{out}/audit", f"{out}/ckpt")
     return audit_view(spark, f"{out}/audit")
 
 
@@ -303,55 +345,117 @@ def stream_signature_alerts_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ----------------------------------------------------------------- reassembly on the stream
 
-_FRAME_STATE = ("transfer_key string, seq int, payload binary, declared_chunks int, timestamp timestamp, "
-                "partition int, offset bigint, topic string, error string")
-_EMITTED = ("transfer_key string, status string, declared int, received bigint, n_bytes bigint, "
-            "md5 string, content binary")
-
-
-def stream_reassemble_transfers(messages: DataFrame, state_dir: str, out_dir: str, checkpoint: str,
-                                timeout_seconds: int = 3600, seconds: int | None = None) -> None:
+_REASSEMBLY_STATE = ("declared int, t_ts bigint, t_partition int, t_offset bigint, t_topic string, "
+                     "seqs array<int>, c_ts array<bigint>, c_partition array<int>, c_offset array<bigint>, "
+                     "c_topic array<string>, payloads array<binary>, emitted boolean")
+_REASSEMBLY_OUT = ("transfer_key string, status string, declared int, received bigint, n_bytes bigint, "
+                   "md5 string, content binary")
+
+
+def _transfer_status(declared, seqs) -> str:
+    """The audit rule over a transfer's declared count and distinct chunk numbers."""
+    if declared is None:
+        return "no_trailer"
+    if len(seqs) < declared:
+        return "short"
+    if len(seqs) > declared:
+        return "surplus"
+    if declared == 0 or (min(seqs) == 0 and max(seqs) == declared - 1):
+        return "complete"
+    return "gapped"
+
+
+def _reassembly_update(timeout_ms: int):
+    def update(key, batches, state):
+        import hashlib
+
+        import pandas as pd
+
+        def row(status, declared, received, content=None):
+            return pd.DataFrame({
+                "transfer_key": [key[0]], "status": [status], "declared": [declared], "received": [received],
+                "n_bytes": [None if content is None else len(content)],
+                "md5": [None if content is None else hashlib.md5(content).hexdigest()], "content": [content]})
+
+        empty = (None, None, None, None, None, [], [], [], [], [], [], False)
+        (declared, t_ts, t_part, t_off, t_topic, seqs, c_ts, c_part, c_off, c_topic, payloads,
+         emitted) = state.get if state.exists else empty
+        if state.hasTimedOut:
+            if not emitted:
+                status = _transfer_status(declared, seqs)
+                yield row(f"expired_{status}", declared, len(seqs))
+            state.remove()
+            return
+        chunks = {s: (v, p) for s, v, p in zip(seqs, zip(c_ts, c_part, c_off, c_topic), payloads)}
+        trailer = (t_ts, t_part, t_off, t_topic) if t_ts is not None else None
+        newest = 0
+        for pdf in batches:
+            stamps = _micros(pdf["timestamp"])
+            newest = max([newest, *stamps])
+            if emitted:
+                continue
+            for ts, seq, part, off, topic, payload, count in zip(
+                    stamps, pdf["seq"], pdf["partition"], pdf["offset"], pdf["topic"], pdf["payload"],
+                    pdf["declared_chunks"]):
+                version = (ts, int(part), int(off), topic)
+                if seq == -1:
+                    if trailer is None or version > trailer:
+                        trailer, declared = version, int(count)
+                elif seq not in chunks or version > chunks[seq][0]:
+                    chunks[int(seq)] = (version, bytes(payload))
+        order = sorted(chunks)
+        if not emitted and _transfer_status(declared, order) == "complete":
+            content = b"".join(chunks[s][1] for s in order)
+            yield row("complete", declared, len(order), content)
+            emitted, chunks, order = True, {}, []
+        t = trailer or (None, None, None, None)
+        versions = [chunks[s][0] for s in order]
+        state.update((declared, *t, order, [v[0] for v in versions], [v[1] for v in versions],
+                      [v[2] for v in versions], [v[3] for v in versions], [chunks[s][1] for s in order],
+                      emitted))
+        if newest:
+            state.setTimeoutTimestamp(newest // 1000 + timeout_ms)
+    return update
+
+
+def stream_reassemble_transfers(messages: DataFrame, out_dir: str, checkpoint: str, timeout_seconds: int = 3600,
+                                lateness: str = DEFAULT_LATENESS, seconds: int | None = None) -> None:
     """Emit each transfer once: its file when it becomes complete, or its status when it times out.
 
-    Error-free frames are kept in a batch-partitioned state table.  Each batch
-    re-checks only the transfers it touched and emits those newly complete; a
-    transfer that saw no frame for ``timeout_seconds`` of message time (measured
-    against the newest message seen) is emitted once with its status and no
-    content.  Emitted keys are remembered, so late duplicates never reopen a
-    transfer.
+    Per-transfer state holds the latest trailer and the latest payload of each
+    chunk number.  A transfer that saw no frame for ``timeout_seconds`` of
+    message time (against the watermark) is emitted once as
+    ``expired_<status>`` without content.  After a transfer is emitted its
+    chunks are dropped and a marker stays until the timeout, so late copies do
+    not reopen it.
     """
-    from capturelake.operators.transfers import reassemble_transfers, transfer_audit
+    from pyspark.sql.streaming.state import GroupStateTimeout
 
-    spark = messages.sparkSession
-    frames = decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS)))
+    frames = good_frames(decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS),
+                                                       lateness)))
+    out = (frames.select("transfer_key", "seq", "payload", "declared_chunks", "timestamp", "partition", "offset",
+                         "topic")
+           .groupBy("transfer_key")
+           .applyInPandasWithState(_reassembly_update(int(timeout_seconds) * 1000), _REASSEMBLY_OUT,
+                                   _REASSEMBLY_STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
     def handle(batch: DataFrame, batch_id: int):
-        good = good_frames(batch).select(*[c.split()[0] for c in _FRAME_STATE.split(", ")])
-        write_batch(good, f"{state_dir}/frames", batch_id)
-        state = read_batches(spark, f"{state_dir}/frames", _FRAME_STATE).drop("batch_id")
-        emitted = read_batches(spark, out_dir, _EMITTED).select("transfer_key")
-        open_state = state.join(emitted, "transfer_key", "left_anti")
-        touched = good.select("transfer_key").distinct()
-        candidates = open_state.join(touched, "transfer_key", "left_semi")
-        done = reassemble_transfers(candidates).join(transfer_audit(candidates), "transfer_key")
-        complete = done.select("transfer_key", "status", "declared", "received", "n_bytes", "md5", "content")
-        newest = state.agg(F.max("timestamp")).first()[0]
-        activity = open_state.groupBy("transfer_key").agg(F.max("timestamp").alias("last_seen"))
-        stale = activity.where(F.col("last_seen") < F.lit(newest) - F.expr(f"INTERVAL {int(timeout_seconds)} SECONDS"))
-        expired = (transfer_audit(open_state.join(stale, "transfer_key", "left_semi"))
-                   .join(complete.select("transfer_key"), "transfer_key", "left_anti")
-                   .select("transfer_key", F.concat(F.lit("expired_"), F.col("status")).alias("status"),
-                           "declared", "received", F.lit(None).cast("bigint").alias("n_bytes"),
-                           F.lit(None).cast("string").alias("md5"), F.lit(None).cast("binary").alias("content")))
-        write_batch(complete.unionByName(expired), out_dir, batch_id)
+        write_batch(batch, out_dir, batch_id)
 
-    run(frames, handle, checkpoint, seconds)
+    writer = out.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    if seconds:
+        writer.trigger(processingTime=f"{int(seconds)} seconds").start()
+    else:
+        writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def stream_reassemble_transfers_job(spark: SparkSession, tables_dir: str, timeout_seconds: int = 3600) -> DataFrame:
+def stream_reassemble_transfers_job(spark: SparkSession, tables_dir: str, timeout_seconds: int = 3600,
+                                    lateness: str = "2 hours") -> DataFrame:
+    """Drain the stored log through the stream; the table arrives as one micro-batch, so a
+    short lateness only decides which open transfers have timed out when it is drained."""
     out = _work(spark, "stream-reassembly")
     stream_reassemble_transfers(stream_table(spark, table_path(tables_dir, "capture_messages")),
-                                f"{out}/state", f"{out}/emitted", f"{out}/ckpt", timeout_seconds)
-    return read_batches(spark, f"{out}/emitted", _EMITTED).select(
+                                f"{out}/emitted", f"{out}/ckpt", timeout_seconds, lateness)
+    return read_batches(spark, f"{out}/emitted", _REASSEMBLY_OUT).select(
         F.col("batch_id").cast("bigint").alias("batch_id"), "transfer_key", "status", "declared", "received",
         "n_bytes", "md5")

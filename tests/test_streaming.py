@@ -22,14 +22,14 @@ def test_audit_and_counts_over_batches_with_restart(spark, small_tables):
     folder, msgs = split_log(spark, small_tables)
     work = tempfile.mkdtemp(prefix="stream-test-")
     first = sj.stream_table(spark, folder, max_files_per_trigger=1)
-    sj.stream_transfer_audit(first, f"{work}/state", f"{work}/audit", f"{work}/ckpt")
+    sj.stream_transfer_audit(first, f"{work}/audit", f"{work}/ckpt")
     got = sj.audit_view(spark, f"{work}/audit")
     want = transfer_audit(decode_frames(msgs.where(F.col("topic").startswith("capture-chunks"))))
     cols = list(want.columns)
     assert normalised_rows([r.asDict() for r in got.collect()], cols) == \
         normalised_rows([r.asDict() for r in want.collect()], cols)
     # Restarting from the checkpoint with no new files changes nothing.
-    sj.stream_transfer_audit(sj.stream_table(spark, folder, 1), f"{work}/state", f"{work}/audit", f"{work}/ckpt")
+    sj.stream_transfer_audit(sj.stream_table(spark, folder, 1), f"{work}/audit", f"{work}/ckpt")
     assert sj.audit_view(spark, f"{work}/audit").count() == want.count()
 
     counts_dir = tempfile.mkdtemp(prefix="stream-counts-")
