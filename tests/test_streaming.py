@@ -52,3 +52,18 @@ def test_message_counts_running_total(spark, small_tables):
     totals = [r["running_total"] for r in view]
     assert totals == sorted(totals) and len(set(totals)) == len(totals)
     assert totals[-1] == msgs.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_reassembly_emits_each_transfer_once_across_restart(spark, small_tables):
+    folder, _ = split_log(spark, small_tables)
+    work = tempfile.mkdtemp(prefix="stream-rebuild-")
+    sj.stream_reassemble_transfers(sj.stream_table(spark, folder, 1), f"{work}/out", f"{work}/ckpt",
+                                   timeout_seconds=3600, lateness="2 hours")
+    first = spark.read.parquet(f"{work}/out")
+    n_first = first.count()
+    assert first.select("transfer_key").distinct().count() == n_first > 0
+    sj.stream_reassemble_transfers(sj.stream_table(spark, folder, 1), f"{work}/out", f"{work}/ckpt",
+                                   timeout_seconds=3600, lateness="2 hours")
+    assert spark.read.parquet(f"{work}/out").count() == n_first
+    done = first.where("status = 'complete'").collect()
+    assert all(r["n_bytes"] == len(r["content"]) for r in done)
