@@ -414,7 +414,8 @@ def _reassembly_update(timeout_ms: int):
                       [v[2] for v in versions], [v[3] for v in versions], [chunks[s][1] for s in order],
                       emitted))
         if newest:
-            state.setTimeoutTimestamp(newest // 1000 + timeout_ms)
+            # Frames older than the watermark leave the transfer due at the next batch.
+            state.setTimeoutTimestamp(max(newest // 1000 + timeout_ms, state.getCurrentWatermarkMs() + 1))
     return update
 
 
