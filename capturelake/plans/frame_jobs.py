@@ -109,7 +109,7 @@ def approx_transfer_size_quantiles_job(spark: SparkSession, tables_dir: str) ->
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB).  FRAMES_SQL decodes every distinct chunk-topic message
+# The same results stated in SQL (DuckDB).  FRAMES_SQL decodes every distinct chunk-topic message
 # from hex text, independently of the Spark expressions.
 # --------------------------------------------------------------------------
 
