@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capturelake.operators.connections import DIRECTION, oriented_packets
+from capturelake.operators.connections import CANONICAL, DIRECTION, connection_summary, conversation_packets
 from capturelake.session import checkpoint_root
 
 #: Pattern bytes that may be broadcast to every task in one piece.
@@ -57,8 +57,7 @@ def _match_with_automaton(packets: DataFrame, rules: DataFrame) -> DataFrame:
     spark = packets.sparkSession
     patterns = [(int(r["rule_id"]), bytes(r["pattern"])) for r in rules.select("rule_id", "pattern").collect()]
     shared = spark.sparkContext.broadcast(patterns)
-    key_cols = ["path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port",
-                "packet_no", "ts_ns", "src_port", "dst_port"]
+    key_cols = [*CANONICAL, "packet_no", "ts_ns", "src_port", "dst_port"]
     from pyspark.sql import types as T
 
     out_schema = packets.select(*key_cols).schema.add("rule_id", T.LongType())
@@ -101,10 +100,14 @@ def _match_with_automaton(packets: DataFrame, rules: DataFrame) -> DataFrame:
 def signature_alerts(headers: DataFrame, rules: DataFrame,
                      broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
                      automaton_min_rules: int = AUTOMATON_MIN_RULES) -> DataFrame:
-    """One alert per (connection, rule) whose pattern occurs inside one packet payload."""
-    pk = oriented_packets(headers).where(F.col("plen") > 0).select(
-        "path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port",
-        "packet_no", "ts_ns", "src_port", "dst_port", "payload")
+    """One alert per (connection, rule) whose pattern occurs inside one packet payload.
+
+    Packets are matched where they are read; only the (connection, rule)
+    aggregates of the matches are joined to the connection summary for the
+    connection's orientation, so payload bytes are never shuffled.
+    """
+    conv = conversation_packets(headers)
+    pk = conv.where(F.col("plen") > 0).select(*CANONICAL, "packet_no", "ts_ns", "src_port", "dst_port", "payload")
     good = usable_rules(rules)
     stats = good.agg(F.count(F.lit(1)).alias("n"),
                      F.coalesce(F.sum(F.octet_length("pattern")), F.lit(0)).alias("bytes")).first()
@@ -121,11 +124,11 @@ def signature_alerts(headers: DataFrame, rules: DataFrame,
         matched = parts[0]
         for p in parts[1:]:
             matched = matched.unionByName(p)
-    conn = ["path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port"]
-    return (matched.groupBy(*conn, "rule_id")
-            .agg(F.min("ts_ns").alias("first_ts_ns"), F.count_distinct("packet_no").alias("n_packets_matched"))
-            .select(*[F.col(a).alias(b) for a, b in zip(conn, DIRECTION)], "rule_id",
-                    "first_ts_ns", "n_packets_matched"))
+    per_conn = (matched.groupBy(*CANONICAL, "rule_id")
+                .agg(F.min("ts_ns").alias("first_ts_ns"), F.count_distinct("packet_no").alias("n_packets_matched")))
+    oriented = connection_summary(conv).select(*CANONICAL, *DIRECTION[2:])
+    return per_conn.join(oriented, list(CANONICAL)).select(*DIRECTION, "rule_id", "first_ts_ns",
+                                                           "n_packets_matched")
 
 
 def alert_summary_by_rule(alerts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -106,3 +106,31 @@ def test_alerts_same_with_automaton_and_contains(spark, small_tables):
     fast = sorted(tuple(r) for r in signature_alerts(hdr, rules, automaton_min_rules=1).collect())
     split = sorted(tuple(r) for r in signature_alerts(hdr, rules, broadcast_limit_bytes=40).collect())
     assert plain == fast == split and len(plain) > 0
+
+
+def test_alerts_match_brute_force(spark, small_tables):
+    import os
+
+    from capturelake.operators.alerts import signature_alerts
+    from capturelake.operators.connections import oriented_packets
+
+    files = spark.read.parquet(os.path.join(small_tables, "capture_files.parquet"))
+    rules = spark.read.parquet(os.path.join(small_tables, "signature_rules.parquet")).collect()
+    hdr = packet_headers(packet_scan(files)).checkpoint()
+    got = sorted(tuple(r) for r in signature_alerts(hdr, spark.createDataFrame(rules)).collect())
+    found = {}
+    for p in oriented_packets(hdr).where("plen > 0").collect():
+        for r in rules:
+            pattern = bytes(r["pattern"])
+            if not pattern or pattern not in bytes(p["payload"]):
+                continue
+            if r["protocol"] is not None and r["protocol"] != p["protocol"]:
+                continue
+            if r["service"] is not None and r["service"] not in (p["src_port"], p["dst_port"]):
+                continue
+            key = (p["path"], p["protocol"], p["conn_src_ip"], p["conn_src_port"], p["conn_dst_ip"],
+                   p["conn_dst_port"], r["rule_id"])
+            first, pkts = found.get(key, (p["ts_ns"], set()))
+            found[key] = (min(first, p["ts_ns"]), pkts | {p["packet_no"]})
+    want = sorted((*k, v[0], len(v[1])) for k, v in found.items())
+    assert got == want and len(want) > 0
