@@ -94,3 +94,17 @@ def test_any_order_or_duplication_rebuilds_same_bytes(spark, parts, rnd, drop):
         cut = [f for f in frames if not (f[24:28] == k.to_bytes(4, "big"))]
         status = transfer_audit(decode_frames(messages(spark, cut))).collect()[0]["status"]
         assert status != "complete"
+
+
+def test_ipv6_file_names_and_unpadded_digest(spark):
+    from pyspark.sql import functions as F
+
+    from capturelake.functions.binary import md5_hex
+    from helpers import V6
+
+    rows = reassemble_transfers(decode_frames(messages(spark, [chunk(0, b"a", address=V6), trailer(1, address=V6)])))
+    r = rows.collect()[0]
+    assert r["file_name"] == "1452596778_2001_db8_0_0_0_0_0_1.pcap"
+    assert r["md5"] == "0cc175b9c0f1b6a831c399e269772661"
+    df = spark.createDataFrame([(bytearray(b"a"),)], "b binary")
+    assert df.select(md5_hex(F.col("b"), padded=False)).first()[0] == "cc175b9c0f1b6a831c399e269772661"
