@@ -29,9 +29,14 @@ def key_range(cells: DataFrame, start_key: str | None = None, stop_key: str | No
     return cells
 
 
-def latest_cells(cells: DataFrame, count_versions: bool = False) -> DataFrame:
-    """Newest version of every cell: row_key, family, qualifier, cell_ts, value[, n_versions]."""
-    aggs = [F.max("cell_ts").alias("cell_ts"), F.max_by("value", "cell_ts").alias("value")]
+def latest_cells(cells: DataFrame, count_versions: bool = False, order=("cell_ts",)) -> DataFrame:
+    """Newest version of every cell: row_key, family, qualifier, cell_ts, value[, n_versions].
+
+    ``order`` ranks versions, most significant column first; cells written from
+    messages add ``partition`` and ``offset`` to break equal times.
+    """
+    version = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    aggs = [F.max("cell_ts").alias("cell_ts"), F.max_by("value", version).alias("value")]
     if count_versions:
         aggs.append(F.count(F.lit(1)).alias("n_versions"))
     return cells.groupBy(*CELL_ID).agg(*aggs)
@@ -85,9 +90,9 @@ def _trimmed_count(value: Column) -> Column:
 
 
 def cell_transfer_rows(cells: DataFrame, family: str = "chunks",
-                       trailer_qualifier: str = TRAILER_QUALIFIER) -> DataFrame:
+                       trailer_qualifier: str = TRAILER_QUALIFIER, order=("cell_ts",)) -> DataFrame:
     """Latest cells of a family as transfer rows: row_key, seq (null for the trailer), declared, value."""
-    latest = latest_cells(cells.where(F.col("family") == family))
+    latest = latest_cells(cells.where(F.col("family") == family), order=order)
     is_trailer = F.col("qualifier") == trailer_qualifier
     return latest.select(
         "row_key",
@@ -111,14 +116,14 @@ def cell_transfer_audit(cells: DataFrame, family: str = "chunks",
 
 def rebuild_from_cells(cells: DataFrame, start_key: str | None = None, stop_key: str | None = None,
                        family: str = "chunks", trailer_qualifier: str = TRAILER_QUALIFIER,
-                       strict: bool = True) -> DataFrame:
+                       strict: bool = True, order=("cell_ts",)) -> DataFrame:
     """Rebuild every complete transfer held in a key range of the cell store.
 
     One exchange by row key carries the chunk bytes; the per-cell latest version,
     the audit window and the ordered concatenation reuse it.
     """
     scoped = key_range(cells, start_key, stop_key).where(F.col("family") == family).repartition("row_key")
-    rows = cell_transfer_rows(scoped, family, trailer_qualifier)
+    rows = cell_transfer_rows(scoped, family, trailer_qualifier, order)
     per_key = Window.partitionBy("row_key")
     audited = rows.select(
         "*",

@@ -106,6 +106,22 @@ def rebuild_complete_captures_job(spark: SparkSession, tables_dir: str, start_ke
     return spark.read.parquet(manifest_dir).select("transfer_key", "file_name", "n_chunks", "n_bytes", "md5")
 
 
+def store_then_rebuild_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Ingest the log's frames into a cell table, then rebuild complete captures from the stored cells.
+
+    Trailers are stored under qualifier ``-1`` so no chunk number is shadowed;
+    versions keep their message position, so equal times resolve as on the
+    log.  The result must equal the direct rebuild from the log.
+    """
+    table = CellTable(spark, table_path or shared_dir(spark, "cell-table"))
+    table.create_if_absent()
+    cells = frame_cells(frame_decode(read_table(spark, tables_dir, "capture_messages")), "chunks", "-1")
+    table.write_batch(cells, 1)
+    rebuilt = cl.rebuild_from_cells(table.versions(), trailer_qualifier="-1",
+                                    order=("cell_ts", "partition", "offset"))
+    return rebuilt.drop("content")
+
+
 LATEST_CELL_VIEW_SQL = """
 SELECT row_key, family, qualifier, max(cell_ts) AS cell_ts, arg_max(value, cell_ts) AS value,
        count(*) AS n_versions
