@@ -3,8 +3,8 @@
 Spark computes, per connection direction, each segment's offset in the byte
 stream: its sequence number relative to the first byte (the SYN's sequence
 number plus one, or the first packet's number when no SYN was captured), modulo
-2**32 so streams that wrap around stay in order.  Segments are then hashed by
-(connection, direction) and sorted by offset within partitions, and one Python
+2**32 so streams that wrap around stay in order.  Segments are hashed once by
+connection and sorted by (direction, offset) within partitions, and one Python
 pass per partition walks each stream in order: repeated bytes are skipped, a
 hole ends the stream, and an incremental parser emits every complete request or
 response while buffering only the message in progress.
@@ -14,21 +14,21 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from capturelake.operators.connections import oriented_packets
+from capturelake.operators.connections import CANONICAL, conversation_packets
 
 CONN = ("path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port")
 CONN_OUT = ("path", "protocol", "src_ip", "src_port", "dst_ip", "dst_port")
 
 MESSAGE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType() if "ip" in c or c == "path" else T.IntegerType()) for c in CONN]
-    + [T.StructField("forward", T.BooleanType()), T.StructField("n", T.IntegerType()),
+    + [T.StructField("kind", T.StringType()), T.StructField("n", T.IntegerType()),
        T.StructField("method", T.StringType()), T.StructField("target", T.StringType()),
        T.StructField("host", T.StringType()), T.StructField("status", T.IntegerType()),
-       T.StructField("complete", T.BooleanType()), T.StructField("content", T.BinaryType())])
+       T.StructField("content", T.BinaryType())])
 
 _REQUEST_LINE = re.compile(rb"^(\S+) (\S+) HTTP/1\.[0-9]$")
 _STATUS_LINE = re.compile(rb"^HTTP/1\.[0-9] ([0-9]{3})(?: .*)?$")
@@ -36,18 +36,30 @@ _HEADER_END = b"\r\n\r\n"
 
 
 def stream_segments(headers: DataFrame) -> DataFrame:
-    """TCP payload segments with their stream offset, per connection direction."""
-    pk = oriented_packets(headers).where(F.col("protocol") == 6)
-    syn = (F.col("tcp_flags").bitwiseAND(2) != 0)
-    base = (pk.groupBy(*CONN, "forward").agg(
-        F.max(F.when(syn, F.col("tcp_seq"))).alias("syn_seq"),
-        F.min_by("tcp_seq", F.struct("ts_ns", "packet_no")).alias("first_seq"))
-        .select(*CONN, "forward",
-                F.pmod(F.coalesce(F.col("syn_seq") + 1, F.col("first_seq")), F.lit(1 << 32)).alias("base")))
-    data = pk.where(F.col("plen") > 0).select(*CONN, "forward", "tcp_seq", "payload", "plen")
-    return data.join(base, [*CONN, "forward"]).select(
-        *CONN, "forward", F.pmod(F.col("tcp_seq") - F.col("base"), F.lit(1 << 32)).alias("off"),
-        "payload", "plen")
+    """TCP payload segments with their stream offset, clustered by connection.
+
+    One ``repartition`` by the unordered endpoint pair is the only shuffle: the
+    connection's opener (first packet) and each direction's first sequence
+    number are window aggregates over that partitioning, which keeps every
+    segment of a connection in one partition for the ordered walk.
+    """
+    conv = conversation_packets(headers).where(F.col("protocol") == 6).select(
+        *CANONICAL, "src_ip", "src_port", "dst_ip", "dst_port", "ts_ns", "packet_no", "tcp_seq", "tcp_flags",
+        "payload", "plen").repartition(*CANONICAL)
+    per_conn = Window.partitionBy(*CANONICAL)
+    per_dir = Window.partitionBy(*CANONICAL, "src_ip", "src_port")
+    opener = F.min(F.struct("ts_ns", "packet_no", "src_ip", "src_port", "dst_ip", "dst_port")).over(per_conn)
+    syn = F.col("tcp_flags").bitwiseAND(2) != 0
+    syn_seq = F.max(F.when(syn, F.col("tcp_seq"))).over(per_dir)
+    first_seq = F.min_by("tcp_seq", F.struct("ts_ns", "packet_no")).over(per_dir)
+    base = F.pmod(F.coalesce(syn_seq + 1, first_seq), F.lit(1 << 32))
+    staged = conv.select("*", opener.alias("o"), base.alias("base"))
+    return staged.where(F.col("plen") > 0).select(
+        *CANONICAL,
+        F.col("o.src_ip").alias("conn_src_ip"), F.col("o.src_port").alias("conn_src_port"),
+        F.col("o.dst_ip").alias("conn_dst_ip"), F.col("o.dst_port").alias("conn_dst_port"),
+        ((F.col("src_ip") == F.col("o.src_ip")) & (F.col("src_port") == F.col("o.src_port"))).alias("forward"),
+        F.pmod(F.col("tcp_seq") - F.col("base"), F.lit(1 << 32)).alias("off"), "payload", "plen")
 
 
 def _header_value(block: bytes, name: bytes):
@@ -135,61 +147,88 @@ class _Parser:
 
 
 def _walk_streams(batches):
+    """Walk each connection's client stream, then its server stream, pairing messages by number.
+
+    Rows arrive clustered by connection and sorted client direction first, then
+    by stream offset.  Request lines (small) are kept until the connection ends;
+    response bodies are emitted as soon as they are complete.
+    """
     import pyarrow as pa
 
     names = [f.name for f in MESSAGE_SCHEMA.fields]
     arrow_schema = pa.schema([
         ("path", pa.string()), ("protocol", pa.int32()), ("conn_src_ip", pa.string()),
         ("conn_src_port", pa.int32()), ("conn_dst_ip", pa.string()), ("conn_dst_port", pa.int32()),
-        ("forward", pa.bool_()), ("n", pa.int32()), ("method", pa.string()), ("target", pa.string()),
-        ("host", pa.string()), ("status", pa.int32()), ("complete", pa.bool_()), ("content", pa.binary())])
-    state = {"key": None, "parser": None, "next": 0, "broken": False}
+        ("kind", pa.string()), ("n", pa.int32()), ("method", pa.string()), ("target", pa.string()),
+        ("host", pa.string()), ("status", pa.int32()), ("content", pa.binary())])
     out = {n: [] for n in names}
-
-    def emit(key, msgs):
+    conn = {"key": None, "requests": [], "statuses": {}}
+    stream = {"key": None, "parser": None, "next": 0, "broken": False}
+
+    def emit(key, kind, n, method=None, target=None, host=None, status=None, content=None):
+        for i, c in enumerate(CONN):
+            out[c].append(key[i])
+        for c, v in (("kind", kind), ("n", n), ("method", method), ("target", target), ("host", host),
+                     ("status", status), ("content", content)):
+            out[c].append(v)
+
+    def take(msgs):
+        key = conn["key"]
         for m in msgs:
-            for i, c in enumerate(CONN):
-                out[c].append(key[i])
-            out["forward"].append(key[len(CONN)])
-            for c in ("n", "method", "target", "host", "status", "complete", "content"):
-                out[c].append(m.get(c))
-
-    def close():
-        if state["parser"] is not None:
-            emit(state["key"], state["parser"].finish())
+            if stream["key"][-1]:
+                conn["requests"].append(m)
+                continue
+            conn["statuses"][m["n"]] = m["status"]
+            if m.get("complete"):
+                target = conn["requests"][m["n"]]["target"] if m["n"] < len(conn["requests"]) else None
+                emit(key, "response", m["n"], target=target, status=m["status"], content=m["content"])
+
+    def close_stream():
+        if stream["parser"] is not None:
+            take(stream["parser"].finish())
+        stream.update(key=None, parser=None)
+
+    def close_conn():
+        close_stream()
+        for r in conn["requests"]:
+            emit(conn["key"], "request", r["n"], r["method"], r["target"], r["host"], conn["statuses"].get(r["n"]))
+        conn.update(key=None, requests=[], statuses={})
 
     for batch in batches:
         cols = batch.to_pydict()
         for i in range(batch.num_rows):
-            key = tuple(cols[c][i] for c in CONN) + (cols["forward"][i],)
-            if key != state["key"]:
-                close()
-                state.update(key=key, parser=_Parser(client=key[-1]), next=0, broken=False)
-            if state["broken"]:
+            ckey = tuple(cols[c][i] for c in CONN)
+            skey = ckey + (cols["forward"][i],)
+            if ckey != conn["key"]:
+                close_conn()
+                conn["key"] = ckey
+            if skey != stream["key"]:
+                close_stream()
+                stream.update(key=skey, parser=_Parser(client=skey[-1]), next=0, broken=False)
+            if stream["broken"]:
                 continue
             off, payload = cols["off"][i], cols["payload"][i]
             end = off + len(payload)
-            if off > state["next"]:
-                state["broken"] = True
+            if off > stream["next"]:
+                stream["broken"] = True
                 continue
-            if end <= state["next"]:
+            if end <= stream["next"]:
                 continue
-            fresh = payload[state["next"] - off:]
-            state["next"] = end
-            emit(key, state["parser"].feed(fresh))
+            fresh = payload[stream["next"] - off:]
+            stream["next"] = end
+            take(stream["parser"].feed(fresh))
         if out["path"]:
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
             out = {n: [] for n in names}
-    close()
+    close_conn()
     if out["path"]:
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
 
 def http_messages(headers: DataFrame) -> DataFrame:
-    """Requests (forward direction) and responses (reverse direction) of every TCP connection."""
+    """Requests (with their response status) and complete responses (with their file name)."""
     seg = stream_segments(headers)
-    ordered = (seg.repartition(*CONN, "forward")
-               .sortWithinPartitions(*CONN, "forward", "off", F.col("plen").desc()))
+    ordered = seg.sortWithinPartitions(*CANONICAL, F.col("forward").desc(), "off", F.col("plen").desc())
     return ordered.select(*CONN, "forward", "off", "payload").mapInArrow(_walk_streams, MESSAGE_SCHEMA)
 
 
@@ -201,22 +240,17 @@ def _renamed(df: DataFrame) -> DataFrame:
 def recovered_files(headers: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """Complete HTTP response bodies, named from the matching request's target."""
     msgs = messages if messages is not None else http_messages(headers)
-    resp = msgs.where(~F.col("forward") & F.col("complete")).select(
-        *CONN, F.col("n").alias("response_no"), "content")
-    req = msgs.where(F.col("forward")).select(*CONN, F.col("n").alias("response_no"),
-                                              F.col("target").alias("filename"))
-    files = resp.join(req, [*CONN, "response_no"], "left")
-    return _renamed(files.select(*CONN, "response_no", "filename", "content",
-                                 F.md5("content").alias("md5")))
+    files = msgs.where(F.col("kind") == "response").select(
+        *CONN, F.col("n").alias("response_no"), F.col("target").alias("filename"), "content",
+        F.md5("content").alias("md5"))
+    return _renamed(files)
 
 
 def http_transactions(headers: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """Every HTTP request with method, target, host and the status of the matching response."""
     msgs = messages if messages is not None else http_messages(headers)
-    req = msgs.where(F.col("forward")).select(*CONN, F.col("n").alias("request_no"), "method", "target", "host")
-    resp = msgs.where(~F.col("forward")).select(*CONN, F.col("n").alias("request_no"), "status")
-    return _renamed(req.join(resp, [*CONN, "request_no"], "left").select(
-        *CONN, "request_no", "method", "target", "host", "status"))
+    return _renamed(msgs.where(F.col("kind") == "request").select(
+        *CONN, F.col("n").alias("request_no"), "method", "target", "host", "status"))
 
 
 def recovered_file_digests(files: DataFrame) -> DataFrame:
