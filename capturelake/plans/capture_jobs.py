@@ -176,3 +176,9 @@ def frames_to_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     target = out_dir or shared_dir(spark, "alerts")
     alerts.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+CAPTURE_SCAN_SQL = """
+SELECT path, length, unhex(substr(hex(content), 49)) AS body FROM capture_files"""
+
+CAPTURE_FILE_DIGESTS_SQL = "SELECT path, length, md5(content) AS md5 FROM capture_files"

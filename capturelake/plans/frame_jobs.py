@@ -269,3 +269,31 @@ STREAM_SENDER_VOLUME_WINDOWS_SQL = "WITH " + FRAMES_SQL + """
 SELECT sender, date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start,
        count(*) AS n_frames, coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes
 FROM good GROUP BY 1, 2"""
+
+READ_FRAME_MESSAGES_SQL = r"""
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM capture_messages WHERE regexp_full_match(topic, 'capture-chunks.*')"""
+
+FRAME_CELLS_SQL = "WITH " + FRAMES_SQL + """
+SELECT transfer_key AS row_key, 'chunks' AS family,
+       CASE WHEN seq = -1 THEN '-1' ELSE seq::VARCHAR END AS qualifier,
+       CASE WHEN seq = -1 THEN encode(declared_chunks::VARCHAR) ELSE payload END AS value,
+       "timestamp", "partition", "offset", topic
+FROM good"""
+
+REASSEMBLE_TRANSFERS_SQL = "WITH " + FRAMES_SQL + """,
+built AS (
+  SELECT l.transfer_key, count(*) AS n_chunks, unhex(string_agg(l.payload_hex, '' ORDER BY l.seq)) AS content
+  FROM latest l JOIN audit a USING (transfer_key)
+  WHERE a.status = 'complete' AND l.seq >= 0 AND l.seq < a.declared
+  GROUP BY l.transfer_key
+)
+SELECT a.transfer_key,
+       split_part(a.transfer_key, '|', 1) || '_' ||
+         translate(substr(a.transfer_key, strpos(a.transfer_key, '|') + 1), '.:', '__') || '.pcap' AS file_name,
+       coalesce(b.n_chunks, 0)::INT AS n_chunks,
+       coalesce(octet_length(b.content), 0)::BIGINT AS n_bytes,
+       md5(coalesce(b.content, ''::BLOB)) AS md5,
+       coalesce(b.content, ''::BLOB) AS content
+FROM audit a LEFT JOIN built b USING (transfer_key)
+WHERE a.status = 'complete'"""
