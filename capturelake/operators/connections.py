@@ -23,6 +23,13 @@ CONNECTION_COLUMNS = ("path", "protocol", "src_ip", "src_port", "dst_ip", "dst_p
                       "addr_family", "service", "n_packets", "payload_len")
 
 
+def payload_length(headers: DataFrame) -> Column:
+    """Payload bytes of each packet (0 without payload); uses ``plen`` when already computed."""
+    if "plen" in headers.columns:
+        return F.col("plen")
+    return F.coalesce(F.octet_length("payload"), F.lit(0))
+
+
 def conversation_packets(headers: DataFrame) -> DataFrame:
     """TCP/UDP packets with both ports, tagged with their unordered endpoint pair."""
     a = F.struct(F.col("src_ip").alias("ip"), F.col("src_port").alias("port"))
@@ -30,9 +37,8 @@ def conversation_packets(headers: DataFrame) -> DataFrame:
     lo, hi = F.least(a, b), F.greatest(a, b)
     return (headers.where(F.col("protocol").isin(6, 17) & F.col("src_port").isNotNull()
                           & F.col("dst_port").isNotNull())
-            .select("*", lo.ip.alias("lo_ip"), lo.port.alias("lo_port"),
-                    hi.ip.alias("hi_ip"), hi.port.alias("hi_port"),
-                    F.coalesce(F.octet_length("payload"), F.lit(0)).alias("plen")))
+            .select(*[c for c in headers.columns if c != "plen"], lo.ip.alias("lo_ip"), lo.port.alias("lo_port"),
+                    hi.ip.alias("hi_ip"), hi.port.alias("hi_port"), payload_length(headers).alias("plen")))
 
 
 def directions(conv: DataFrame) -> DataFrame:
@@ -99,7 +105,7 @@ def oriented_packets(headers: DataFrame) -> DataFrame:
         "path", "protocol", F.col("c_src_ip").alias("conn_src_ip"), F.col("c_src_port").alias("conn_src_port"),
         F.col("c_dst_ip").alias("conn_dst_ip"), F.col("c_dst_port").alias("conn_dst_port"),
         forward.alias("forward"), "packet_no", "ts_ns", "src_ip", "src_port", "dst_ip", "dst_port",
-        "tcp_seq", "tcp_flags", "payload", "plen")
+        *[c for c in ("tcp_seq", "tcp_flags", "payload") if c in conv.columns], "plen")
 
 
 def flow_sessions(headers: DataFrame, idle_ns: int = 60 * 1_000_000_000) -> DataFrame:
@@ -148,7 +154,7 @@ def top_talkers(headers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` source addresses that sent the most payload bytes (ties by address text)."""
     per_ip = (headers.where(F.col("src_ip").isNotNull())
               .groupBy("src_ip")
-              .agg(F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).cast("bigint").alias("sent_bytes"),
+              .agg(F.sum(payload_length(headers)).cast("bigint").alias("sent_bytes"),
                    F.count(F.lit(1)).alias("n_packets")))
     top = per_ip.orderBy(F.col("sent_bytes").desc(), F.col("src_ip").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("sent_bytes").desc(), F.col("src_ip").asc()))

@@ -28,20 +28,29 @@ def rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "signature_rules")
 
 
-def packet_table(files: DataFrame) -> DataFrame:
+def packet_table(files: DataFrame, with_payload: bool = True) -> DataFrame:
     """Decoded packets of ``files``, materialised once in the shared checkpoint folder.
 
-    Jobs that read the packets along several branches (connections joined back
-    to their packets, streams per direction) would otherwise walk every capture
-    file again per branch, and the optimizer would copy the header expressions
-    into every pushed-down filter.
+    For jobs that read the packets along several branches (connections joined
+    back to their packets, several output tables), so capture files are walked
+    once.  ``with_payload=False`` keeps only each payload's length, which makes
+    the materialised copy a small fraction of the captures.
     """
     checkpoint_root(files.sparkSession)
-    return pk.packet_headers(pk.packet_scan(files)).checkpoint()
+    decoded = pk.packet_headers(pk.packet_scan(files))
+    if not with_payload:
+        decoded = decoded.withColumn("plen", F.coalesce(F.octet_length("payload"), F.lit(0))).drop("payload")
+    return decoded.checkpoint()
 
 
 def headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return packet_table(capture_files(spark, tables_dir))
+    """Decoded packets for single-pass jobs (not materialised)."""
+    return pk.packet_headers(pk.packet_scan(capture_files(spark, tables_dir)))
+
+
+def shared_headers(spark: SparkSession, tables_dir: str, with_payload: bool = True) -> DataFrame:
+    """Decoded packets for jobs that read them on several branches (materialised)."""
+    return packet_table(capture_files(spark, tables_dir), with_payload)
 
 
 def capture_scan_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -83,7 +92,7 @@ def connection_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flow_sessions_job(spark: SparkSession, tables_dir: str, idle_ns: int = 60 * 1_000_000_000) -> DataFrame:
-    return cn.flow_sessions(headers(spark, tables_dir), idle_ns)
+    return cn.flow_sessions(shared_headers(spark, tables_dir, with_payload=False), idle_ns)
 
 
 def service_hourly_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,12 +128,12 @@ def http_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def signature_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return al.signature_alerts(headers(spark, tables_dir), rules(spark, tables_dir))
+    return al.signature_alerts(shared_headers(spark, tables_dir), rules(spark, tables_dir))
 
 
 def alert_summary_by_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = rules(spark, tables_dir)
-    return al.alert_summary_by_rule(al.signature_alerts(headers(spark, tables_dir), r), r)
+    return al.alert_summary_by_rule(al.signature_alerts(shared_headers(spark, tables_dir), r), r)
 
 
 def analyse_files(spark: SparkSession, files: DataFrame, rule_table: DataFrame, out_dir: str) -> DataFrame:
@@ -167,7 +176,7 @@ def exported_captures(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def frames_to_connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = exported_captures(spark, tables_dir)
-    return cn.connections(packet_table(files))
+    return cn.connections(pk.packet_headers(pk.packet_scan(files)))
 
 
 def frames_to_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
