@@ -104,12 +104,16 @@ def frame_counts(frames: DataFrame) -> DataFrame:
 
 
 def malformed_frames(messages: DataFrame, topics=CHUNK_TOPICS) -> DataFrame:
-    """Messages that cannot be decoded, with the reason, each message once."""
-    chosen = distinct_messages(select_topics(messages, topics))
-    return (chosen.select("topic", "partition", "offset", "timestamp",
-                          frame_error(F.col("value")).alias("reason"),
-                          F.octet_length("value").alias("value_length"), "value")
-            .where(F.col("reason").isNotNull()))
+    """Messages that cannot be decoded, with the reason, each message once.
+
+    Copies of a message are identical, so malformed rows are selected first and
+    only they are deduplicated; well-formed traffic is never shuffled.
+    """
+    bad = (select_topics(messages, topics)
+           .select("topic", "partition", "offset", "timestamp", frame_error(F.col("value")).alias("reason"),
+                   F.octet_length("value").alias("value_length"), "value")
+           .where(F.col("reason").isNotNull()))
+    return distinct_messages(bad)
 
 
 def frame_error(v: Column) -> Column:
