@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from capturelake.session import checkpoint_root, shared_dir
 from capturelake.sources.captures import capture_bodies, export_files, read_capture_folder
 from capturelake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def capture_files(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The capture listing: a folder read with ``binaryFile``, or the stored listing table."""
@@ -57,8 +61,14 @@ def capture_scan_job(spark: SparkSession, tables_dir: str, folder: str | None =
     return capture_bodies(capture_files(spark, tables_dir, folder))
 
 
-def packet_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pk.packet_scan(capture_files(spark, tables_dir), with_layout=False)
+def packet_scan_job(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Packets of every readable capture; files that could not be read go to their own table."""
+    files = capture_files(spark, tables_dir)
+    unreadable = pk.capture_format_census(files).where(F.col("format") != "pcap").select("path", "format")
+    target = report_dir or shared_dir(spark, "unreadable-captures")
+    unreadable.write.mode("overwrite").parquet(target)
+    log.info("unreadable capture files: %d (listed in %s)", spark.read.parquet(target).count(), target)
+    return pk.packet_scan(files, with_layout=False)
 
 
 def capture_format_census_job(spark: SparkSession, tables_dir: str) -> DataFrame:
