@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from capturelake.operators import frames as fr
 from capturelake.operators import transfers as tr
-from capturelake.sources.messages import CHUNK_TOPIC_PATTERN, read_frame_messages
+from capturelake.sources.messages import CHUNK_TOPIC_PATTERN, conform_messages, read_frame_messages
 from capturelake.sources.tables import read_table
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "capture_messages")
+    """The stored message log under the fixed message schema."""
+    return conform_messages(read_table(spark, tables_dir, "capture_messages"))
 
 
 def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
