@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from capturelake.functions.binary import md5_hex
 from capturelake.operators.frames import TRAILER_SEQ, good_frames, message_version
@@ -100,26 +101,32 @@ def complete_transfers(audit: DataFrame, strict: bool = True) -> DataFrame:
     return audit.where(F.col("status").isin(accepted_statuses(strict)))
 
 
-def reassemble_transfers(frames: DataFrame, strict: bool = True) -> DataFrame:
-    """Rebuild every acceptable transfer: chunks 0..declared-1 in numeric order.
+def _rebuild_rows(frames: DataFrame, strict: bool) -> DataFrame:
+    """Latest chunk rows of acceptable transfers after the single exchange by transfer.
 
-    Returns transfer_key, file_name, n_chunks, n_bytes, md5 and content.  Absent
-    chunk numbers (only possible with ``strict=False``) are skipped; a transfer
-    declaring 0 chunks gives empty content.
+    Keeps each transfer's trailer row (so transfers declaring 0 chunks survive)
+    and marks chunks in 0..declared-1 with ``part``; ``size`` is the transfer's
+    rebuilt length.  Rows stay hash-partitioned by transfer and sorted by seq.
     """
     rows = latest_per_seq(good_frames(frames).repartition(KEY), with_payload=True)
     per_key = Window.partitionBy(KEY)
     chunk = F.col("seq") != TRAILER_SEQ
+    declared = F.max(F.when(~chunk, F.col("declared_chunks"))).over(per_key)
+    in_range = chunk & (F.col("seq") >= 0) & (F.col("seq") < declared)
     audited = rows.select(
         "*",
-        F.max(F.when(~chunk, F.col("declared_chunks"))).over(per_key).alias("declared"),
+        declared.alias("declared"),
         F.count(F.when(chunk, True)).over(per_key).alias("received"),
         F.min(F.when(chunk, F.col("seq"))).over(per_key).alias("min_seq"),
-        F.max(F.when(chunk, F.col("seq"))).over(per_key).alias("max_seq"))
+        F.max(F.when(chunk, F.col("seq"))).over(per_key).alias("max_seq"),
+        F.coalesce(F.sum(F.when(in_range, F.col("len"))).over(per_key), F.lit(0)).alias("size"))
     status = transfer_status(F.col("declared"), F.col("received"), F.col("min_seq"), F.col("max_seq"))
-    in_range = chunk & (F.col("seq") >= 0) & (F.col("seq") < F.col("declared"))
-    kept = (audited.where(status.isin(accepted_statuses(strict)) & (in_range | ~chunk))
-            .withColumn("part", F.when(in_range, F.col("payload"))))
+    kept_in_range = (F.col("seq") != TRAILER_SEQ) & (F.col("seq") >= 0) & (F.col("seq") < F.col("declared"))
+    return (audited.where(status.isin(accepted_statuses(strict)) & (kept_in_range | ~chunk))
+            .withColumn("part", F.when(kept_in_range, F.col("payload"))))
+
+
+def _concatenated(kept: DataFrame) -> DataFrame:
     built = kept.groupBy(KEY).agg(
         F.expr("listagg(part, X'') WITHIN GROUP (ORDER BY seq)").alias("content"),
         F.count("part").cast("int").alias("n_chunks"))
@@ -130,9 +137,80 @@ def reassemble_transfers(frames: DataFrame, strict: bool = True) -> DataFrame:
         md5_hex(content).alias("md5"), content.alias("content"))
 
 
-def complete_files(frames: DataFrame) -> DataFrame:
-    """Files that arrived whole, with name, size and digest but without content."""
-    return reassemble_transfers(frames, strict=True).drop("content")
+def reassemble_transfers(frames: DataFrame, strict: bool = True) -> DataFrame:
+    """Rebuild every acceptable transfer: chunks 0..declared-1 in numeric order.
+
+    Returns transfer_key, file_name, n_chunks, n_bytes, md5 and content.  Absent
+    chunk numbers (only possible with ``strict=False``) are skipped; a transfer
+    declaring 0 chunks gives empty content.  Content is one binary value, so a
+    single file is limited to Spark's 2 GiB per value.
+    """
+    return _concatenated(_rebuild_rows(frames, strict))
+
+
+DIGEST_SCHEMA = T.StructType([
+    T.StructField(KEY, T.StringType()), T.StructField("n_chunks", T.IntegerType()),
+    T.StructField("n_bytes", T.LongType()), T.StructField("md5", T.StringType())])
+
+
+def _stream_digests(batches):
+    """MD5, chunk count and length per transfer from rows sorted by (transfer_key, seq)."""
+    import hashlib
+
+    import pyarrow as pa
+
+    schema = pa.schema([(KEY, pa.string()), ("n_chunks", pa.int32()), ("n_bytes", pa.int64()),
+                        ("md5", pa.string())])
+    out = {KEY: [], "n_chunks": [], "n_bytes": [], "md5": []}
+    cur = {"key": None, "md5": None, "n": 0, "size": 0}
+
+    def close():
+        if cur["key"] is not None:
+            out[KEY].append(cur["key"])
+            out["n_chunks"].append(cur["n"])
+            out["n_bytes"].append(cur["size"])
+            out["md5"].append(cur["md5"].hexdigest())
+
+    for batch in batches:
+        keys = batch.column(KEY).to_pylist()
+        parts = batch.column("part")
+        for i, key in enumerate(keys):
+            if key != cur["key"]:
+                close()
+                cur.update(key=key, md5=hashlib.md5(), n=0, size=0)
+            part = parts[i].as_py()
+            if part is not None:
+                cur["md5"].update(part)
+                cur["n"] += 1
+                cur["size"] += len(part)
+        if out[KEY]:
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            out = {KEY: [], "n_chunks": [], "n_bytes": [], "md5": []}
+    close()
+    if out[KEY]:
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+#: Rebuilt size above which a file's digest is computed by streaming its chunks.
+STREAM_DIGEST_BYTES = 64 << 20
+
+
+def complete_files(frames: DataFrame, strict: bool = True, stream_digest_bytes: int = STREAM_DIGEST_BYTES) -> DataFrame:
+    """Files that arrived whole, with name, size and digest but without content.
+
+    Transfers up to ``stream_digest_bytes`` are concatenated and digested in the
+    JVM.  Larger ones - a hot transfer can be most of the log - are digested by
+    one pass over their chunks in numeric order, which holds one chunk at a
+    time, so a file of any size can be checked.  Both share the one exchange.
+    """
+    kept = _rebuild_rows(frames, strict)
+    small = _concatenated(kept.where(F.col("size") <= stream_digest_bytes)).drop("content")
+    large = (kept.where((F.col("size") > stream_digest_bytes) & F.col("part").isNotNull())
+             .select(KEY, "seq", "part")
+             .sortWithinPartitions(KEY, "seq")
+             .mapInArrow(_stream_digests, DIGEST_SCHEMA)
+             .select(KEY, file_name(F.col(KEY)).alias("file_name"), "n_chunks", "n_bytes", "md5"))
+    return small.unionByName(large)
 
 
 def transfer_sizes(frames: DataFrame, strict: bool = True) -> DataFrame:

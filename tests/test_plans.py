@@ -25,7 +25,7 @@ def test_rebuild_shuffles_payloads_once(spark, small_tables):
 
 def test_frame_jobs_stay_in_the_jvm(spark, small_tables):
     for job in (frame_jobs.frame_decode_job, frame_jobs.transfer_audit_job, frame_jobs.frame_counts_job,
-                frame_jobs.complete_files_from_frames_job, cell_jobs.cell_transfer_audit_job,
+                frame_jobs.reassemble_transfers_job, cell_jobs.cell_transfer_audit_job,
                 cell_jobs.latest_cell_view_job):
         plan = plan_text(job(spark, small_tables))
         assert not any(node in plan for node in PYTHON_NODES), job.__name__
@@ -35,3 +35,10 @@ def test_audit_reads_no_key_column(spark, small_tables):
     plan = plan_text(frame_jobs.transfer_audit_job(spark, small_tables))
     assert "ReadSchema: struct<value:binary,topic:string,partition:int,offset:bigint,timestamp:timestamp>" in plan
     assert os.path.basename(small_tables) in plan
+
+
+def test_flagship_branches_share_one_shuffle(spark, small_tables):
+    df = frame_jobs.complete_files_from_frames_job(spark, small_tables)
+    df.collect()
+    final = plan_text(df)
+    assert "isFinalPlan=true" in final and "ReusedExchange" in final

@@ -108,3 +108,13 @@ def test_ipv6_file_names_and_unpadded_digest(spark):
     assert r["md5"] == "0cc175b9c0f1b6a831c399e269772661"
     df = spark.createDataFrame([(bytearray(b"a"),)], "b binary")
     assert df.select(md5_hex(F.col("b"), padded=False)).first()[0] == "cc175b9c0f1b6a831c399e269772661"
+
+
+def test_streamed_digests_equal_concatenated(spark, data_root):
+    from capturelake.operators.transfers import complete_files
+    from capturelake.plans import frame_jobs
+
+    frames = frame_jobs.frames(spark, f"{data_root}/sf0.01")
+    jvm = sorted(tuple(r) for r in complete_files(frames).collect())
+    streamed = sorted(tuple(r) for r in complete_files(frames, stream_digest_bytes=0).collect())
+    assert jvm == streamed and len(jvm) > 0
