@@ -114,35 +114,51 @@ def cell_transfer_audit(cells: DataFrame, family: str = "chunks",
                                                     F.col("min_seq"), F.col("max_seq")))
 
 
-def rebuild_from_cells(cells: DataFrame, start_key: str | None = None, stop_key: str | None = None,
-                       family: str = "chunks", trailer_qualifier: str = TRAILER_QUALIFIER,
-                       strict: bool = True, order=("cell_ts",)) -> DataFrame:
-    """Rebuild every complete transfer held in a key range of the cell store.
-
-    One exchange by row key carries the chunk bytes; the per-cell latest version,
-    the audit window and the ordered concatenation reuse it.
+def rebuild_rows_from_cells(cells: DataFrame, start_key: str | None = None, stop_key: str | None = None,
+                            family: str = "chunks", trailer_qualifier: str = TRAILER_QUALIFIER,
+                            strict: bool = True, order=("cell_ts",)) -> DataFrame:
+    """Chunk rows of every complete transfer in a key range of the cell store.
+
+    Columns: transfer_key, file_name, seq, part (chunk bytes, null for the
+    trailer row), size (the rebuilt length).  One exchange by row key carries
+    the chunk bytes; the per-cell latest version and the audit window reuse it.
     """
     scoped = key_range(cells, start_key, stop_key).where(F.col("family") == family).repartition("row_key")
     rows = cell_transfer_rows(scoped, family, trailer_qualifier, order)
     per_key = Window.partitionBy("row_key")
+    in_range = F.col("seq").isNotNull() & (F.col("seq") >= 0) & (F.col("seq") < F.max("declared").over(per_key))
     audited = rows.select(
         "*",
         F.max("declared").over(per_key).alias("d"),
         F.count("seq").over(per_key).alias("received"),
         F.min("seq").over(per_key).alias("min_seq"),
-        F.max("seq").over(per_key).alias("max_seq"))
+        F.max("seq").over(per_key).alias("max_seq"),
+        F.coalesce(F.sum(F.when(in_range, F.octet_length("value"))).over(per_key), F.lit(0)).alias("size"))
     status = transfer_status(F.col("d"), F.col("received"), F.col("min_seq"), F.col("max_seq"))
     accepted = ["complete"] if strict else ["complete", "gapped"]
-    in_range = F.col("seq").isNotNull() & (F.col("seq") >= 0) & (F.col("seq") < F.col("d"))
-    kept = audited.where(status.isin(accepted)).withColumn("part", F.when(in_range, F.col("value")))
-    built = kept.groupBy("row_key").agg(
+    kept_in_range = F.col("seq").isNotNull() & (F.col("seq") >= 0) & (F.col("seq") < F.col("d"))
+    return (audited.where(status.isin(accepted) & (kept_in_range | F.col("is_trailer")))
+            .select(F.col("row_key").alias("transfer_key"), file_name(F.col("row_key")).alias("file_name"),
+                    "seq", F.when(kept_in_range, F.col("value")).alias("part"), "size"))
+
+
+def concatenate_rows(rows: DataFrame) -> DataFrame:
+    """One row per transfer from chunk rows: file_name, n_chunks, n_bytes, md5 and content."""
+    built = rows.groupBy("transfer_key", "file_name").agg(
         F.expr("listagg(part, X'') WITHIN GROUP (ORDER BY seq)").alias("content"),
         F.count("part").cast("int").alias("n_chunks"))
     content = F.coalesce(F.col("content"), F.lit(bytearray()))
     return built.select(
-        F.col("row_key").alias("transfer_key"), file_name(F.col("row_key")).alias("file_name"), "n_chunks",
-        F.octet_length(content).cast("bigint").alias("n_bytes"), md5_hex(content).alias("md5"),
-        content.alias("content"))
+        "transfer_key", "file_name", "n_chunks", F.octet_length(content).cast("bigint").alias("n_bytes"),
+        md5_hex(content).alias("md5"), content.alias("content"))
+
+
+def rebuild_from_cells(cells: DataFrame, start_key: str | None = None, stop_key: str | None = None,
+                       family: str = "chunks", trailer_qualifier: str = TRAILER_QUALIFIER,
+                       strict: bool = True, order=("cell_ts",)) -> DataFrame:
+    """Rebuild every complete transfer held in a key range of the cell store, content included."""
+    return concatenate_rows(rebuild_rows_from_cells(cells, start_key, stop_key, family, trailer_qualifier,
+                                                    strict, order))
 
 
 def compact_versions(cells: DataFrame, max_versions: int = 1) -> DataFrame:

@@ -137,6 +137,16 @@ def _concatenated(kept: DataFrame) -> DataFrame:
         md5_hex(content).alias("md5"), content.alias("content"))
 
 
+def rebuilt_chunk_rows(frames: DataFrame, strict: bool = True) -> DataFrame:
+    """In-order chunk rows of every acceptable transfer, with its file name and rebuilt size.
+
+    Rows are clustered by transfer (one exchange), for writers that stream a
+    file chunk by chunk instead of building it as one value.
+    """
+    return _rebuild_rows(frames, strict).select(KEY, file_name(F.col(KEY)).alias("file_name"), "seq", "part",
+                                                "size")
+
+
 def reassemble_transfers(frames: DataFrame, strict: bool = True) -> DataFrame:
     """Rebuild every acceptable transfer: chunks 0..declared-1 in numeric order.
 

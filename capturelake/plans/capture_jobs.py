@@ -12,10 +12,9 @@ from capturelake.operators import alerts as al
 from capturelake.operators import connections as cn
 from capturelake.operators import http as hp
 from capturelake.operators import packets as pk
-from capturelake.operators.transfers import reassemble_transfers
 from capturelake.plans.frame_jobs import frames
 from capturelake.session import checkpoint_root, shared_dir
-from capturelake.sources.captures import capture_bodies, export_files, read_capture_folder
+from capturelake.sources.captures import capture_bodies, read_capture_folder
 from capturelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -177,9 +176,12 @@ def exported_captures(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     ``path`` of each listed file is its file name, so results name the transfer.
     """
-    rebuilt = reassemble_transfers(frames(spark, tables_dir), strict=True)
+    from capturelake.plans.export_jobs import export_rebuilt
+    from capturelake.operators.transfers import rebuilt_chunk_rows
+
     folder = out_dir or shared_dir(spark, "rebuilt-captures")
-    export_files(rebuilt, folder).write.mode("overwrite").parquet(f"{folder.rstrip('/')}.manifest")
+    export_rebuilt(rebuilt_chunk_rows(frames(spark, tables_dir)), folder).write.mode("overwrite") \
+        .parquet(f"{folder.rstrip('/')}.manifest")
     listed = read_capture_folder(spark, folder)
     return listed.withColumn("path", F.regexp_extract("path", r"([^/]*)$", 1))
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from capturelake.operators import cells as cl
 from capturelake.operators.frames import frame_cells, frame_decode
 from capturelake.session import shared_dir
-from capturelake.sources.captures import export_files
 from capturelake.sources.cells import CellTable
 from capturelake.sources.tables import read_table
 
@@ -98,9 +97,11 @@ def rebuild_complete_captures_job(spark: SparkSession, tables_dir: str, start_ke
 
     Returns the manifest of files written (read back from disk), keyed by transfer.
     """
-    rebuilt = cl.rebuild_from_cells(chunk_cells(spark, tables_dir), start_key, stop_key)
+    from capturelake.plans.export_jobs import export_rebuilt
+
+    rows = cl.rebuild_rows_from_cells(chunk_cells(spark, tables_dir), start_key, stop_key)
     out_dir = out_dir or shared_dir(spark, "captures")
-    manifest = export_files(rebuilt, out_dir, ("transfer_key", "n_chunks"))
+    manifest = export_rebuilt(rows, out_dir)
     manifest_dir = f"{out_dir.rstrip('/')}.manifest"
     manifest.write.mode("overwrite").parquet(manifest_dir)
     return spark.read.parquet(manifest_dir).select("transfer_key", "file_name", "n_chunks", "n_bytes", "md5")

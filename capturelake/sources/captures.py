@@ -90,3 +90,73 @@ def export_files(rows: DataFrame, out_dir: str, extra_columns: tuple[str, ...] =
             yield frame
 
     return rows.select("file_name", "content", *keep).mapInPandas(write, schema)
+
+
+def export_chunk_rows(rows: DataFrame, out_dir: str, key_col: str = "transfer_key") -> DataFrame:
+    """Write files from chunk rows, streaming; returns the manifest like :func:`export_files`.
+
+    ``rows`` hold (``key_col``, ``file_name``, ``seq``, ``part``) and must be
+    clustered by key; they are sorted by (key, seq) here and each file is
+    written chunk by chunk under a temporary name, renamed into place, and read
+    back for its length and digest.  Memory per task is one chunk, so a file
+    may be larger than any single Spark value.  The manifest carries
+    ``key_col`` and ``n_chunks``.
+    """
+    schema = T.StructType(list(MANIFEST_SCHEMA.fields) + [
+        T.StructField(key_col, T.StringType()), T.StructField("n_chunks", T.IntegerType())])
+
+    def write(batches):
+        import hashlib
+        import uuid
+
+        import pyarrow as pa
+
+        filesystem, root = _filesystem(out_dir)
+        filesystem.create_dir(root, recursive=True)
+        out = {"file_name": [], "n_bytes": [], "md5": [], key_col: [], "n_chunks": []}
+        cur = {"key": None, "name": None, "sink": None, "part": None, "n": 0}
+
+        def close():
+            if cur["sink"] is None:
+                return
+            cur["sink"].close()
+            final = f"{root}/{cur['name']}"
+            filesystem.move(cur["part"], final)
+            digest, size = hashlib.md5(), 0
+            with filesystem.open_input_stream(final, compression=None) as source:
+                while True:
+                    block = source.read(1 << 20)
+                    if not block:
+                        break
+                    digest.update(block)
+                    size += len(block)
+            for k, v in (("file_name", cur["name"]), ("n_bytes", size), ("md5", digest.hexdigest()),
+                         (key_col, cur["key"]), ("n_chunks", cur["n"])):
+                out[k].append(v)
+            cur.update(key=None, name=None, sink=None, part=None, n=0)
+
+        arrow_schema = pa.schema([("file_name", pa.string()), ("n_bytes", pa.int64()), ("md5", pa.string()),
+                                  (key_col, pa.string()), ("n_chunks", pa.int32())])
+        for batch in batches:
+            keys = batch.column(key_col).to_pylist()
+            names = batch.column("file_name").to_pylist()
+            parts = batch.column("part")
+            for i, key in enumerate(keys):
+                if key != cur["key"]:
+                    close()
+                    part_path = f"{root}/.{names[i]}.{uuid.uuid4().hex}.part"
+                    cur.update(key=key, name=names[i], part=part_path, n=0,
+                               sink=filesystem.open_output_stream(part_path, compression=None))
+                chunk = parts[i].as_py()
+                if chunk is not None:
+                    cur["sink"].write(chunk)
+                    cur["n"] += 1
+            if out["file_name"]:
+                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                out = {k: [] for k in out}
+        close()
+        if out["file_name"]:
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+
+    return (rows.select(key_col, "file_name", "seq", "part").sortWithinPartitions(key_col, "seq")
+            .mapInArrow(write, schema))

@@ -118,3 +118,14 @@ def test_streamed_digests_equal_concatenated(spark, data_root):
     jvm = sorted(tuple(r) for r in complete_files(frames).collect())
     streamed = sorted(tuple(r) for r in complete_files(frames, stream_digest_bytes=0).collect())
     assert jvm == streamed and len(jvm) > 0
+
+
+def test_streamed_export_equals_whole_export(spark, data_root, tmp_path):
+    from capturelake.operators.transfers import rebuilt_chunk_rows
+    from capturelake.plans import export_jobs, frame_jobs
+
+    rows = rebuilt_chunk_rows(frame_jobs.frames(spark, f"{data_root}/sf0.001"))
+    whole = sorted(tuple(r)[:3] for r in export_jobs.export_rebuilt(rows, str(tmp_path / "a")).collect())
+    streamed = sorted(tuple(r)[:3] for r in export_jobs.export_rebuilt(rows, str(tmp_path / "b"), 0).collect())
+    assert whole == streamed and len(whole) > 0
+    assert sorted(p.name for p in (tmp_path / "b").iterdir()) == [w[0] for w in whole]
