@@ -7,7 +7,8 @@ number plus one, or the first packet's number when no SYN was captured), modulo
 connection and sorted by (direction, offset) within partitions, and one Python
 pass per partition walks each stream in order: repeated bytes are skipped, a
 hole ends the stream, and an incremental parser emits every complete request or
-response while buffering only the message in progress.
+response while buffering only the message in progress.  Requests and
+responses are then paired by number with a join.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from capturelake.operators.connections import CANONICAL, conversation_packets
+from capturelake.session import checkpoint_root
 
 CONN = ("path", "protocol", "conn_src_ip", "conn_src_port", "conn_dst_ip", "conn_dst_port")
 CONN_OUT = ("path", "protocol", "src_ip", "src_port", "dst_ip", "dst_port")
@@ -147,11 +149,12 @@ class _Parser:
 
 
 def _walk_streams(batches):
-    """Walk each connection's client stream, then its server stream, pairing messages by number.
+    """Walk each connection direction's byte stream in order, emitting messages as they complete.
 
-    Rows arrive clustered by connection and sorted client direction first, then
-    by stream offset.  Request lines (small) are kept until the connection ends;
-    response bodies are emitted as soon as they are complete.
+    Rows arrive clustered by connection and sorted by (direction, offset).  A
+    request row carries method, target and host; a response row its status and,
+    when its whole body arrived, the body.  Only the message in progress is
+    buffered.
     """
     import pyarrow as pa
 
@@ -162,46 +165,26 @@ def _walk_streams(batches):
         ("kind", pa.string()), ("n", pa.int32()), ("method", pa.string()), ("target", pa.string()),
         ("host", pa.string()), ("status", pa.int32()), ("content", pa.binary())])
     out = {n: [] for n in names}
-    conn = {"key": None, "requests": [], "statuses": {}}
     stream = {"key": None, "parser": None, "next": 0, "broken": False}
 
-    def emit(key, kind, n, method=None, target=None, host=None, status=None, content=None):
-        for i, c in enumerate(CONN):
-            out[c].append(key[i])
-        for c, v in (("kind", kind), ("n", n), ("method", method), ("target", target), ("host", host),
-                     ("status", status), ("content", content)):
-            out[c].append(v)
-
     def take(msgs):
-        key = conn["key"]
+        key = stream["key"]
         for m in msgs:
-            if stream["key"][-1]:
-                conn["requests"].append(m)
-                continue
-            conn["statuses"][m["n"]] = m["status"]
-            if m.get("complete"):
-                target = conn["requests"][m["n"]]["target"] if m["n"] < len(conn["requests"]) else None
-                emit(key, "response", m["n"], target=target, status=m["status"], content=m["content"])
+            for i, c in enumerate(CONN):
+                out[c].append(key[i])
+            out["kind"].append("request" if key[-1] else "response")
+            out["n"].append(m["n"])
+            for c in ("method", "target", "host", "status", "content"):
+                out[c].append(m.get(c))
 
     def close_stream():
         if stream["parser"] is not None:
             take(stream["parser"].finish())
-        stream.update(key=None, parser=None)
-
-    def close_conn():
-        close_stream()
-        for r in conn["requests"]:
-            emit(conn["key"], "request", r["n"], r["method"], r["target"], r["host"], conn["statuses"].get(r["n"]))
-        conn.update(key=None, requests=[], statuses={})
 
     for batch in batches:
         cols = batch.to_pydict()
         for i in range(batch.num_rows):
-            ckey = tuple(cols[c][i] for c in CONN)
-            skey = ckey + (cols["forward"][i],)
-            if ckey != conn["key"]:
-                close_conn()
-                conn["key"] = ckey
+            skey = tuple(cols[c][i] for c in CONN) + (cols["forward"][i],)
             if skey != stream["key"]:
                 close_stream()
                 stream.update(key=skey, parser=_Parser(client=skey[-1]), next=0, broken=False)
@@ -220,16 +203,22 @@ def _walk_streams(batches):
         if out["path"]:
             yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
             out = {n: [] for n in names}
-    close_conn()
+    close_stream()
     if out["path"]:
         yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
 
 def http_messages(headers: DataFrame) -> DataFrame:
-    """Requests (with their response status) and complete responses (with their file name)."""
+    """Requests and responses of every TCP connection, materialised once.
+
+    Requests and responses are paired by number in Spark (a join), so the walk
+    itself never holds more than the message in progress; the walk's output is
+    checkpointed so that both sides of that join read it once.
+    """
+    checkpoint_root(headers.sparkSession)
     seg = stream_segments(headers)
-    ordered = seg.sortWithinPartitions(*CANONICAL, F.col("forward").desc(), "off", F.col("plen").desc())
-    return ordered.select(*CONN, "forward", "off", "payload").mapInArrow(_walk_streams, MESSAGE_SCHEMA)
+    ordered = seg.sortWithinPartitions(*CANONICAL, "forward", "off", F.col("plen").desc())
+    return ordered.select(*CONN, "forward", "off", "payload").mapInArrow(_walk_streams, MESSAGE_SCHEMA).checkpoint()
 
 
 def _renamed(df: DataFrame) -> DataFrame:
@@ -240,17 +229,22 @@ def _renamed(df: DataFrame) -> DataFrame:
 def recovered_files(headers: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """Complete HTTP response bodies, named from the matching request's target."""
     msgs = messages if messages is not None else http_messages(headers)
-    files = msgs.where(F.col("kind") == "response").select(
-        *CONN, F.col("n").alias("response_no"), F.col("target").alias("filename"), "content",
-        F.md5("content").alias("md5"))
-    return _renamed(files)
+    resp = msgs.where((F.col("kind") == "response") & F.col("content").isNotNull()).select(
+        *CONN, F.col("n").alias("response_no"), "content")
+    req = msgs.where(F.col("kind") == "request").select(*CONN, F.col("n").alias("response_no"),
+                                                         F.col("target").alias("filename"))
+    files = resp.join(req, [*CONN, "response_no"], "left")
+    return _renamed(files.select(*CONN, "response_no", "filename", "content", F.md5("content").alias("md5")))
 
 
 def http_transactions(headers: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """Every HTTP request with method, target, host and the status of the matching response."""
     msgs = messages if messages is not None else http_messages(headers)
-    return _renamed(msgs.where(F.col("kind") == "request").select(
-        *CONN, F.col("n").alias("request_no"), "method", "target", "host", "status"))
+    req = msgs.where(F.col("kind") == "request").select(
+        *CONN, F.col("n").alias("request_no"), "method", "target", "host")
+    resp = msgs.where(F.col("kind") == "response").select(*CONN, F.col("n").alias("request_no"), "status")
+    return _renamed(req.join(resp, [*CONN, "request_no"], "left").select(
+        *CONN, "request_no", "method", "target", "host", "status"))
 
 
 def recovered_file_digests(files: DataFrame) -> DataFrame:
