@@ -27,12 +27,6 @@ def be_unsigned(b: Column, start: int, length: int) -> Column:
     return F.conv(F.hex(byte_slice(b, start, length)), 16, 10).cast("bigint")
 
 
-def le_unsigned(b: Column, start: int, length: int) -> Column:
-    """Unsigned little-endian integer of ``length`` (1..7) bytes at ``start``, as bigint."""
-    h = F.hex(byte_slice(b, start, length))
-    swapped = F.concat(*[F.substring(h, 2 * i + 1, 2) for i in reversed(range(length))])
-    return F.conv(swapped, 16, 10).cast("bigint")
-
 
 def be_int32(b: Column, start: int) -> Column:
     """Signed big-endian int32 at ``start``."""
@@ -60,10 +54,6 @@ def ipv6_text(b: Column, start: int) -> Column:
     return F.concat_ws(":", *groups)
 
 
-def mac_text(b: Column, start: int) -> Column:
-    """Lower-case colon-separated hex of the six bytes at ``start``."""
-    return F.concat_ws(":", *[F.lower(F.hex(byte_slice(b, start + i, 1))) for i in range(6)])
-
 
 def md5_hex(b: Column, padded: bool = True) -> Column:
     """MD5 of ``b`` as lower-case hex; ``padded=False`` drops leading zeros ('0' if all zero)."""
@@ -73,13 +63,3 @@ def md5_hex(b: Column, padded: bool = True) -> Column:
     stripped = F.regexp_replace(digest, "^0+", "")
     return F.when(stripped == "", F.lit("0")).otherwise(stripped)
 
-
-def decimal_text_bytes(i: Column) -> Column:
-    """ASCII decimal text of an integer, as binary ('12', '-3')."""
-    return F.encode(i.cast("string"), "UTF-8")
-
-
-def parse_decimal(text: Column, trim: bool = False) -> Column:
-    """Read decimal text as int: optional sign and ASCII digits only, else null."""
-    t = F.trim(text) if trim else text
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))

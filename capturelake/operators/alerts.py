@@ -28,9 +28,6 @@ DEFAULT_BROADCAST_LIMIT = 64 << 20
 #: Above this many rules, packets are scanned once with a multi-pattern automaton.
 AUTOMATON_MIN_RULES = 32
 
-ALERT_COLUMNS = ("path", "protocol", "src_ip", "src_port", "dst_ip", "dst_port", "rule_id",
-                 "first_ts_ns", "n_packets_matched")
-
 
 def usable_rules(rules: DataFrame) -> DataFrame:
     return (rules.where(F.col("pattern").isNotNull() & (F.octet_length("pattern") > 0))

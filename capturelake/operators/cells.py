@@ -184,20 +184,3 @@ def value_counts(cells: DataFrame, start_key: str | None = None, stop_key: str |
         (F.col("family") == family) & (F.col("qualifier") == qualifier))
     latest = scoped.groupBy("row_key").agg(F.max_by("value", "cell_ts").alias("value"))
     return latest.groupBy("value").agg(F.count(F.lit(1)).alias("n_rows"))
-
-
-def upsert_view(existing: DataFrame, new_cells: DataFrame) -> DataFrame:
-    """Read view after applying ``new_cells`` (frame cells) on top of ``existing`` cells.
-
-    The newest version wins: greater time first; on equal times a new cell beats
-    an existing one, and among new cells the greater (partition, offset).
-    """
-    old = existing.select(*CELL_ID, "value", F.col("cell_ts").alias("version_ts"),
-                          F.lit(0).alias("fresh"), F.lit(None).cast("int").alias("partition"),
-                          F.lit(None).cast("bigint").alias("offset"))
-    new = new_cells.select(*CELL_ID, "value", F.col("timestamp").alias("version_ts"),
-                           F.lit(1).alias("fresh"), "partition", "offset")
-    version = F.struct("version_ts", "fresh", "partition", "offset")
-    return (old.unionByName(new).groupBy(*CELL_ID)
-            .agg(F.max_by(F.struct("value", "version_ts"), version).alias("v"))
-            .select(*CELL_ID, "v.value", "v.version_ts"))

@@ -25,7 +25,6 @@ from capturelake.operators.frames import TRAILER_SEQ, good_frames, message_versi
 from capturelake.operators.gaps import absent_runs, running_aggregates, running_sum
 
 KEY = "transfer_key"
-STATUSES = ("complete", "no_trailer", "short", "surplus", "gapped")
 
 AUDIT_COLUMNS = ("transfer_key", "declared", "received", "min_seq", "max_seq", "status")
 

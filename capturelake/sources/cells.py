@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 CELL_ID = ("row_key", "family", "qualifier")
-STORE_COLUMNS = ("row_key", "family", "qualifier", "cell_ts", "value", "partition", "offset")
 
 
 def as_store_rows(cells: DataFrame) -> DataFrame:

@@ -67,16 +67,6 @@ def read_frame_messages(df: DataFrame, topics: Sequence[str] | None = None,
     return distinct_messages(select_topics(conform_messages(df), topics, pattern))
 
 
-def read_message_table(spark: SparkSession, path: str, stream: bool = False,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet export of the log (a file or folder) as batch or stream."""
-    if not stream:
-        return conform_messages(spark.read.parquet(path))
-    reader = spark.readStream.schema(_file_schema(spark, path))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform_messages(reader.parquet(path))
-
 
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str] | None = None,
                pattern: str | None = None, stream: bool = True,
@@ -95,9 +85,6 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str
     return conform_messages(reader.load())
 
 
-def _file_schema(spark: SparkSession, path: str) -> T.StructType:
-    return spark.read.parquet(path).schema
-
 
 def publish_messages(df: DataFrame, topic: str, key_col: str, value_col: str,
                      bootstrap_servers: str | None = None, log_path: str | None = None,
