@@ -67,3 +67,25 @@ def test_reassembly_emits_each_transfer_once_across_restart(spark, small_tables)
     assert spark.read.parquet(f"{work}/out").count() == n_first
     done = first.where("status = 'complete'").collect()
     assert all(r["n_bytes"] == len(r["content"]) for r in done)
+
+
+def test_ingest_and_windows_over_batches_match_sql(spark, small_tables):
+    from capturelake.plans.frame_jobs import STREAM_INGEST_CELLS_SQL, STREAM_SENDER_VOLUME_WINDOWS_SQL
+    from capturelake.testing import compare, duckdb_connection
+
+    folder, _ = split_log(spark, small_tables)
+    work = tempfile.mkdtemp(prefix="stream-ingest-")
+    for _ in range(2):
+        table = sj.stream_ingest_cells(sj.stream_table(spark, folder, 1), f"{work}/cells", f"{work}/quarantine",
+                                       f"{work}/ckpt")
+    view = table.read_view(order=("cell_ts", "partition", "offset", "batch")).select(
+        "row_key", "family", "qualifier", "value")
+    con = duckdb_connection(small_tables)
+    ok, msg = compare(view, con, STREAM_INGEST_CELLS_SQL)
+    assert ok, msg
+    assert spark.read.parquet(f"{work}/quarantine").count() > 0
+
+    windows = tempfile.mkdtemp(prefix="stream-windows-")
+    sj.stream_sender_volume_windows(sj.stream_table(spark, folder, 1), f"{windows}/rows", f"{windows}/ckpt")
+    ok, msg = compare(sj.window_view(spark, f"{windows}/rows"), con, STREAM_SENDER_VOLUME_WINDOWS_SQL)
+    assert ok, msg
