@@ -57,6 +57,7 @@ def shared_headers(spark: SparkSession, tables_dir: str, with_payload: bool = Tr
 
 
 def capture_scan_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """path, length and the body after the 24-byte file header (empty when too short)."""
     return capture_bodies(capture_files(spark, tables_dir, folder))
 
 
@@ -71,16 +72,19 @@ def packet_scan_job(spark: SparkSession, tables_dir: str, report_dir: str | None
 
 
 def capture_format_census_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Format, byte order, precision, snap length, link type, records and truncation per file."""
     return pk.capture_format_census(capture_files(spark, tables_dir))
 
 
 def capture_file_digests_job(spark: SparkSession, tables_dir: str, padded: bool = True) -> DataFrame:
+    """MD5 and length of every capture file, empty ones included (``padded=False``: no leading zeros)."""
     files = capture_files(spark, tables_dir)
     return files.select("path", F.col("length").cast("bigint").alias("length"),
                         md5_hex(F.col("content"), padded).alias("md5"))
 
 
 def packet_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ethernet, IPv4/IPv6 and TCP/UDP header fields of every Ethernet packet."""
     return pk.packet_headers(pk.packet_scan(capture_files(spark, tables_dir))).select(*pk.PACKET_HEADER_COLUMNS)
 
 
@@ -93,54 +97,67 @@ def list_capture_packets_job(spark: SparkSession, tables_dir: str, n: int = 5) -
 
 
 def connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First time, endpoints, protocol, service, packets and payload bytes per connection."""
     return cn.connections(headers(spark, tables_dir))
 
 
 def connection_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duration and per-direction packets and bytes of every connection."""
     return cn.connection_flows(headers(spark, tables_dir))
 
 
 def flow_sessions_job(spark: SparkSession, tables_dir: str, idle_ns: int = 60 * 1_000_000_000) -> DataFrame:
+    """Sessions of each connection separated by idle gaps longer than ``idle_ns``."""
     return cn.flow_sessions(shared_headers(spark, tables_dir, with_payload=False), idle_ns)
 
 
 def service_hourly_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections, packets and payload bytes per hour, protocol and service."""
     return cn.service_hourly_traffic(headers(spark, tables_dir))
 
 
 def top_talkers_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` source addresses that sent the most payload bytes (ties by address text)."""
     return cn.top_talkers(headers(spark, tables_dir), k)
 
 
 def packet_protocol_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Packets, original and captured bytes per capture, EtherType and IP protocol."""
     return cn.packet_protocol_mix(headers(spark, tables_dir))
 
 
 def host_contact_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected components of the address graph, labelled by the least address text."""
     return cn.contact_components(headers(spark, tables_dir))
 
 
 def approx_heavy_connections_job(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Connections carrying at least ``share`` of all conversation packets, with their counts."""
     return cn.heavy_connections(headers(spark, tables_dir), share)
 
 
 def recovered_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete HTTP response bodies, named from the matching request's target."""
     return hp.recovered_files(headers(spark, tables_dir))
 
 
 def recovered_file_digests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recovered files grouped by digest: size, copies, captures and distinct names."""
     return hp.recovered_file_digests(hp.recovered_files(headers(spark, tables_dir)))
 
 
 def http_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every HTTP request with method, target, host and the status of the matching response."""
     return hp.http_transactions(headers(spark, tables_dir))
 
 
 def signature_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per (connection, rule) whose pattern occurs inside one packet payload."""
     return al.signature_alerts(shared_headers(spark, tables_dir), rules(spark, tables_dir))
 
 
 def alert_summary_by_rule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts, captures, sources and first time per rule, rules that never fired included."""
     r = rules(spark, tables_dir)
     return al.alert_summary_by_rule(al.signature_alerts(shared_headers(spark, tables_dir), r), r)
 
@@ -167,6 +184,7 @@ def analyse_files(spark: SparkSession, files: DataFrame, rule_table: DataFrame,
 
 def analyse_captures_job(spark: SparkSession, tables_dir: str, folder: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
+    """Write connection, recovered-file and alert tables for ``files``; return a per-file summary."""
     out = out_dir or shared_dir(spark, "analysis")
     return analyse_files(spark, capture_files(spark, tables_dir, folder), rules(spark, tables_dir), out)
 
@@ -187,11 +205,13 @@ def exported_captures(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def frames_to_connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First time, endpoints, protocol, service, packets and payload bytes per connection."""
     files = exported_captures(spark, tables_dir)
     return cn.connections(pk.packet_headers(pk.packet_scan(files)))
 
 
 def frames_to_alerts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild whole captures from the log, export them, and write the signature alerts found in them."""
     files = exported_captures(spark, tables_dir)
     alerts = al.signature_alerts(packet_table(files), rules(spark, tables_dir))
     target = out_dir or shared_dir(spark, "alerts")

@@ -21,6 +21,7 @@ def chunk_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_cell_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest version of every cell: row_key, family, qualifier, cell_ts, value[, n_versions]."""
     return cl.latest_cells(chunk_cells(spark, tables_dir), count_versions=True).select(
         "row_key", "family", "qualifier", "cell_ts", "value", "n_versions")
 
@@ -28,6 +29,7 @@ def latest_cell_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_range_scan_job(spark: SparkSession, tables_dir: str, start_key: str = "1770",
                        stop_key: str = "1771", family: str | None = None,
                        qualifier: str | None = None) -> DataFrame:
+    """Latest cells of rows in a half-open key range, optionally one family or one column."""
     return cl.key_range_scan(chunk_cells(spark, tables_dir), start_key, stop_key, family, qualifier)
 
 
@@ -42,10 +44,12 @@ def wide_rows_job(spark: SparkSession, tables_dir: str, family: str = "chunks")
 
 def reassemble_partial_job(spark: SparkSession, tables_dir: str, family: str = "chunks",
                            first_seq: int = 1) -> DataFrame:
+    """The older combiner: values of qualifiers first_seq..n_cells-1 concatenated in numeric order."""
     return cl.reassemble_partial(chunk_cells(spark, tables_dir), family, first_seq)
 
 
 def cell_transfer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against received chunks per stored transfer, with a status."""
     return cl.cell_transfer_audit(chunk_cells(spark, tables_dir))
 
 

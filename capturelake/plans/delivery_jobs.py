@@ -10,18 +10,22 @@ from capturelake.sources.tables import read_table
 
 def missing_message_keys_job(spark: SparkSession, tables_dir: str, n: int | None = None,
                              topics=None) -> DataFrame:
+    """Every id in [0, n) that no counting key marks."""
     return dl.missing_message_keys(read_table(spark, tables_dir, "delivery_messages"), n, topics)
 
 
 def delivery_duplicate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids delivered by two or more distinct messages, and how many values they carried."""
     return dl.delivery_duplicate_keys(read_table(spark, tables_dir, "delivery_messages"))
 
 
 def delivery_partition_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages, offset range, unreadable keys and distinct ids per topic partition."""
     return dl.delivery_partition_summary(read_table(spark, tables_dir, "delivery_messages"))
 
 
 def partition_offset_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of offsets absent between the least and greatest offset of each topic partition."""
     return dl.partition_offset_gaps(read_table(spark, tables_dir, "capture_messages"))
 
 

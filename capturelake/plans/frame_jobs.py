@@ -28,39 +28,48 @@ def frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_frame_messages_job(spark: SparkSession, tables_dir: str, topics=None,
                             pattern: str = CHUNK_TOPIC_PATTERN) -> DataFrame:
+    """Messages of the chosen topics under the fixed schema, each message once."""
     return read_frame_messages(messages(spark, tables_dir), topics=topics, pattern=pattern)
 
 
 def frame_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames of the chosen topics, one row per distinct message (topic, partition, offset)."""
     return fr.frame_decode(messages(spark, tables_dir))
 
 
 def frame_cells_job(spark: SparkSession, tables_dir: str, family: str = "chunks",
                     trailer_qualifier: str = "-1") -> DataFrame:
+    """Cell-store rows of error-free frames, versioned by the message that carried them."""
     return fr.frame_cells(fr.frame_decode(messages(spark, tables_dir)), family, trailer_qualifier)
 
 
 def frame_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages received per transfer, counting each distinct message once."""
     return fr.frame_counts(frames(spark, tables_dir))
 
 
 def transfer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against received chunks per transfer, with a status."""
     return tr.transfer_audit(frames(spark, tables_dir))
 
 
 def complete_transfers_job(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
+    """Audit rows of transfers that may be rebuilt."""
     return tr.complete_transfers(tr.transfer_audit(frames(spark, tables_dir)), strict)
 
 
 def reassemble_transfers_job(spark: SparkSession, tables_dir: str, strict: bool = True) -> DataFrame:
+    """Rebuild every acceptable transfer: chunks 0..declared-1 in numeric order."""
     return tr.reassemble_transfers(frames(spark, tables_dir), strict)
 
 
 def complete_files_from_frames_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that arrived whole, with name, size and digest but without content."""
     return tr.complete_files(frames(spark, tables_dir))
 
 
 def ordered_chunks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each transfer's frames by ascending signed seq, keeping the earliest copy per seq."""
     return tr.ordered_chunks(frames(spark, tables_dir))
 
 
@@ -74,38 +83,47 @@ def malformed_frame_quarantine_job(spark: SparkSession, tables_dir: str, out_dir
 
 
 def duplicate_chunk_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunks carried by two or more distinct messages, and whether their bytes differ."""
     return tr.duplicate_chunk_conflicts(frames(spark, tables_dir))
 
 
 def missing_chunk_ranges_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of chunk numbers in 0..declared-1 that no chunk carries, per transfer."""
     return tr.missing_chunk_ranges(frames(spark, tables_dir))
 
 
 def transfer_chunk_size_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunk count and payload length spread per transfer, from the latest chunk copies."""
     return tr.transfer_chunk_size_profile(frames(spark, tables_dir))
 
 
 def transfer_arrival_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from capture time to first frame, and spread from first to last frame."""
     return tr.transfer_arrival_latency(frames(spark, tables_dir))
 
 
 def sender_hourly_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames, chunk bytes and transfers per sender and hour of message time."""
     return tr.sender_hourly_volume(frames(spark, tables_dir))
 
 
 def transfer_status_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transfers and received chunks per sender, capture day and status."""
     return tr.transfer_status_summary(frames(spark, tables_dir))
 
 
 def late_frames_after_completion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames that arrived after their transfer first became complete."""
     return tr.late_frames_after_completion(frames(spark, tables_dir))
 
 
 def approx_distinct_senders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimates of distinct senders and transfers per capture day."""
     return tr.approx_distinct_senders(frames(spark, tables_dir))
 
 
 def approx_transfer_size_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of rebuilt file sizes (rank error about 1/accuracy)."""
     return tr.approx_transfer_size_quantiles(frames(spark, tables_dir))
 
 

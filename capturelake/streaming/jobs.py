@@ -282,6 +282,7 @@ def _work(spark: SparkSession, name: str) -> str:
 
 
 def stream_frame_counts_job(spark: SparkSession, tables_dir: str, seconds: int | None = None) -> DataFrame:
+    """Stream the stored log and count each transfer's messages per micro-batch; returns all batches."""
     out = _work(spark, "stream-frame-counts")
     stream_frame_counts(stream_table(spark, table_path(tables_dir, "capture_messages")), out, f"{out}.ckpt", seconds)
     rows = read_batches(spark, out, "transfer_key string, n_frames bigint")
@@ -289,6 +290,7 @@ def stream_frame_counts_job(spark: SparkSession, tables_dir: str, seconds: int |
 
 
 def stream_ingest_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored log into a cell table (malformed messages quarantined); returns its read view."""
     out = _work(spark, "stream-cells")
     table = stream_ingest_cells(stream_table(spark, table_path(tables_dir, "capture_messages")),
                                 f"{out}/cells", f"{out}/quarantine", f"{out}/ckpt")
@@ -297,6 +299,7 @@ def stream_ingest_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_transfer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the transfer audit current while streaming the stored log; returns each transfer's last audit."""
     out = _work(spark, "stream-audit")
     stream_transfer_audit(stream_table(spark, table_path(tables_dir, "capture_messages")),
                           f"{out}/audit", f"{out}/ckpt")
@@ -304,6 +307,7 @@ def stream_transfer_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_sender_volume_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frames and chunk bytes per sender and one-minute window of message time, on the stream."""
     out = _work(spark, "stream-windows")
     stream_sender_volume_windows(stream_table(spark, table_path(tables_dir, "capture_messages")),
                                  f"{out}/rows", f"{out}/ckpt")
@@ -311,6 +315,7 @@ def stream_sender_volume_windows_job(spark: SparkSession, tables_dir: str) -> Da
 
 
 def stream_message_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per micro-batch and their running total on the delivery-check stream."""
     out = _work(spark, "stream-message-counts")
     stream_message_counts(stream_table(spark, table_path(tables_dir, "delivery_messages")),
                           f"{out}/rows", f"{out}/ckpt")
@@ -318,6 +323,7 @@ def stream_message_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_delivery_check_job(spark: SparkSession, tables_dir: str, n: int | None = None) -> DataFrame:
+    """Numbers still missing once the delivery-check stream is drained."""
     out = _work(spark, "stream-delivery")
     stream_delivery_check(stream_table(spark, table_path(tables_dir, "delivery_messages")),
                           f"{out}/seen", f"{out}/ckpt")
@@ -325,6 +331,7 @@ def stream_delivery_check_job(spark: SparkSession, tables_dir: str, n: int | Non
 
 
 def stream_connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections of capture files as they arrive on a stream; returns all connections written."""
     out = _work(spark, "stream-captures")
     stream_capture_analysis(stream_table(spark, table_path(tables_dir, "capture_files")), None,
                             out, f"{out}/ckpt")
@@ -334,6 +341,7 @@ def stream_connections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_signature_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signature alerts of capture files as they arrive on a stream, each alert once."""
     out = _work(spark, "stream-alerts")
     rules = spark.read.parquet(table_path(tables_dir, "signature_rules"))
     stream_capture_analysis(stream_table(spark, table_path(tables_dir, "capture_files")), rules,
