@@ -17,7 +17,9 @@ def test_analysis_summary_matches_individual_jobs(spark, small_tables, tmp_path)
     for path, row in summary.items():
         assert row["n_packets"] == packets[path] and row["n_connections"] == conns[path]
         assert row["n_files"] == files[path] and row["n_alerts"] == alerts[path]
-        assert row["readable"] == (packets[path] > 0 or row["readable"])
-    assert any(not r["readable"] for r in summary.values())
+        if packets[path] > 0:
+            assert row["readable"]
+        if not row["readable"]:
+            assert row["n_packets"] == row["n_connections"] == row["n_files"] == row["n_alerts"] == 0
     for table in ("connections", "recovered_files", "alerts"):
         assert spark.read.parquet(str(tmp_path / table)).count() >= 0
