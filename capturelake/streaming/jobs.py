@@ -108,7 +108,7 @@ def stream_ingest_cells(messages: DataFrame, table_dir: str, quarantine_dir: str
 
 
 _AUDIT_STATE = ("declared int, t_ts bigint, t_partition int, t_offset bigint, t_topic string, "
-                "seqs array<int>")
+                "run_lo array<int>, run_hi array<int>")
 _AUDIT_OUT = "transfer_key string, declared int, received bigint, min_seq int, max_seq int"
 
 
@@ -118,19 +118,35 @@ def _micros(ts) -> list[int]:
     return (pd.to_datetime(ts, utc=True).astype("int64") // 1000).tolist()
 
 
+def merge_runs(runs: list[tuple[int, int]], values) -> list[tuple[int, int]]:
+    """Union of sorted disjoint runs ``[lo, hi]`` with ``values``, as sorted disjoint runs.
+
+    Adjacent runs are joined, so a transfer whose chunks all arrived is one run
+    however many chunks it has.
+    """
+    merged = []
+    for lo, hi in sorted(list(runs) + [(v, v) for v in set(values)]):
+        if merged and lo <= merged[-1][1] + 1:
+            if hi > merged[-1][1]:
+                merged[-1] = (merged[-1][0], hi)
+        else:
+            merged.append((lo, hi))
+    return merged
+
+
 def _audit_state_update(key, batches, state):
-    """Fold new frames into one transfer's (latest trailer, distinct chunk numbers)."""
+    """Fold new frames into one transfer's latest trailer and runs of chunk numbers."""
     import pandas as pd
 
     if state.exists:
-        declared, t_ts, t_part, t_off, t_topic, seqs = state.get
-        seqs = set(seqs)
+        declared, t_ts, t_part, t_off, t_topic, run_lo, run_hi = state.get
+        runs = list(zip(run_lo, run_hi))
         latest = (t_ts, t_part, t_off, t_topic) if t_ts is not None else None
     else:
-        declared, latest, seqs = None, None, set()
+        declared, latest, runs = None, None, []
     for pdf in batches:
         chunk = pdf["seq"] != -1
-        seqs.update(int(x) for x in pdf.loc[chunk, "seq"])
+        runs = merge_runs(runs, (int(x) for x in pdf.loc[chunk, "seq"]))
         trailers = pdf.loc[~chunk]
         if len(trailers):
             versions = zip(_micros(trailers["timestamp"]), trailers["partition"], trailers["offset"],
@@ -139,12 +155,12 @@ def _audit_state_update(key, batches, state):
                 version = (ts, int(part), int(off), topic)
                 if latest is None or version > latest:
                     latest, declared = version, int(count)
-    ordered = sorted(seqs)
     t = latest or (None, None, None, None)
-    state.update((declared, *t, ordered))
-    yield pd.DataFrame({"transfer_key": [key[0]], "declared": [declared], "received": [len(ordered)],
-                        "min_seq": [ordered[0] if ordered else None],
-                        "max_seq": [ordered[-1] if ordered else None]})
+    state.update((declared, *t, [lo for lo, _ in runs], [hi for _, hi in runs]))
+    received = sum(hi - lo + 1 for lo, hi in runs)
+    yield pd.DataFrame({"transfer_key": [key[0]], "declared": [declared], "received": [received],
+                        "min_seq": [runs[0][0] if runs else None],
+                        "max_seq": [runs[-1][1] if runs else None]})
 
 
 def stream_transfer_audit(messages: DataFrame, audit_dir: str, checkpoint: str,
@@ -152,8 +168,9 @@ def stream_transfer_audit(messages: DataFrame, audit_dir: str, checkpoint: str,
     """Keep every transfer's audit current, with per-transfer state and no expiry.
 
     The state of a transfer is its latest trailer and its distinct chunk
-    numbers; each micro-batch emits the updated counts of the transfers it
-    touched, and the status rule is applied to them in Spark.
+    numbers kept as runs, so a transfer that arrives whole is one run however
+    many chunks it has; each micro-batch emits the updated counts of the
+    transfers it touched, and the status rule is applied to them in Spark.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 

@@ -89,3 +89,17 @@ def test_ingest_and_windows_over_batches_match_sql(spark, small_tables):
     sj.stream_sender_volume_windows(sj.stream_table(spark, folder, 1), f"{windows}/rows", f"{windows}/ckpt")
     ok, msg = compare(sj.window_view(spark, f"{windows}/rows"), con, STREAM_SENDER_VOLUME_WINDOWS_SQL)
     assert ok, msg
+
+
+def test_merge_runs_matches_sets():
+    import random
+
+    rnd = random.Random(9)
+    runs, seen = [], set()
+    for _ in range(50):
+        batch = [rnd.randint(-5, 60) for _ in range(rnd.randint(0, 8))]
+        runs = sj.merge_runs(runs, batch)
+        seen.update(batch)
+        expanded = [v for lo, hi in runs for v in range(lo, hi + 1)]
+        assert expanded == sorted(seen)
+        assert all(b[0] > a[1] + 1 for a, b in zip(runs, runs[1:]))
