@@ -42,3 +42,16 @@ def test_flagship_branches_share_one_shuffle(spark, small_tables):
     df.collect()
     final = plan_text(df)
     assert "isFinalPlan=true" in final and "ReusedExchange" in final
+
+
+def test_ordered_scans_window_per_block(spark, small_tables):
+    import re
+
+    for job in (frame_jobs.ordered_chunks_job, frame_jobs.late_frames_after_completion_job,
+                frame_jobs.missing_chunk_ranges_job):
+        plan = plan_text(job(spark, small_tables))
+        windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+        assert windows, job.__name__
+        # A window over a whole transfer is allowed only over block summaries (ordered by block).
+        whole = [(p, o) for p, o in windows if "transfer_key" in p and "blk" not in p and "seq" not in p]
+        assert all("blk" in o for _, o in whole), (job.__name__, whole)
