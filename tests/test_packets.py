@@ -134,3 +134,31 @@ def test_alerts_match_brute_force(spark, small_tables):
             found[key] = (min(first, p["ts_ns"]), pkts | {p["packet_no"]})
     want = sorted((*k, v[0], len(v[1])) for k, v in found.items())
     assert got == want and len(want) > 0
+
+
+def test_header_edge_cases(spark):
+    eth = bytes.fromhex("020000000002020000000001")
+    udp = struct.pack(">HHHH", 1234, 53, 8 + 3, 0) + b"xyz"
+    ip4 = struct.pack(">BBHHHBBH4s4s", 0x45, 0, 20 + len(udp), 1, 0, 64, 17, 0, bytes([10, 0, 0, 1]),
+                      bytes([10, 0, 0, 2]))
+    vlan = eth + b"\x81\x00\x00\x05\x08\x00" + ip4 + udp
+    frag = eth + b"\x08\x00" + ip4[:6] + struct.pack(">H", 0x0004) + ip4[8:] + udp
+    tcp6 = struct.pack(">HHIIBBHHH", 443, 50000, 7, 9, 7 << 4, 0x18, 1, 0, 0) + b"\x01\x01\x08\x0a" + b"\x00" * 4 + b"hi"
+    ip6 = struct.pack(">IHBB16s16s", 0x60000000, len(tcp6), 6, 64, bytes.fromhex("20010db8" + "0" * 23 + "1"),
+                      bytes.fromhex("fe80" + "0" * 27 + "2")) + tcp6
+    v6 = eth + b"\x86\xdd" + ip6
+    arp = eth + b"\x08\x06" + b"\x00" * 28
+    whole = eth + b"\x08\x00" + ip4 + udp
+    blob = FILE_HEADER + b"".join(record(p, frac=i)
+                                  for i, p in enumerate([vlan, frag, v6, arp, whole[:44], whole[:40]]))
+    rows = {r["packet_no"]: r for r in packet_headers(packet_scan(
+        spark.createDataFrame([("edge", blob)], "path string, content binary"))).collect()}
+    assert rows[0]["ethertype"] == 0x0800 and rows[0]["dst_port"] == 53 and bytes(rows[0]["payload"]) == b"xyz"
+    assert rows[1]["protocol"] == 17 and rows[1]["src_port"] is None and rows[1]["payload"] is None
+    assert (rows[2]["addr_family"], rows[2]["src_ip"], rows[2]["dst_ip"]) == (10, "2001:db8:0:0:0:0:0:1", "fe80:0:0:0:0:0:0:2")
+    assert (rows[2]["src_port"], rows[2]["tcp_seq"], rows[2]["tcp_ack"], rows[2]["tcp_flags"]) == (443, 7, 9, 0x18)
+    assert bytes(rows[2]["payload"]) == b"hi"
+    assert rows[3]["ethertype"] == 0x0806 and rows[3]["protocol"] is None and rows[3]["src_ip"] is None
+    assert rows[3]["src_mac"] == "02:00:00:00:00:01"
+    assert rows[4]["src_ip"] == "10.0.0.1" and bytes(rows[4]["payload"]) == b"xy"
+    assert rows[5]["src_ip"] == "10.0.0.1" and rows[5]["src_port"] is None and rows[5]["payload"] is None
