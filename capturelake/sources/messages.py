@@ -54,8 +54,18 @@ def select_topics(df: DataFrame, topics: Sequence[str] | None = None,
     return df
 
 
-def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per message id; a re-read stretch of the log repeats rows verbatim."""
+#: Allowed lateness of message time when a stream drops repeated messages.
+DEFAULT_LATENESS = "30 days"
+
+
+def distinct_messages(df: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """One row per message id; a re-read stretch of the log repeats rows verbatim.
+
+    On a stream, copies are dropped within a watermark on message time (copies
+    share their timestamp), so the state of seen ids stays bounded.
+    """
+    if df.isStreaming:
+        return df.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
     return df.dropDuplicates(list(MESSAGE_ID))
 
 

@@ -28,11 +28,10 @@ from capturelake.operators.frames import decode_frames, frame_cells, frame_count
 from capturelake.operators.transfers import transfer_status
 from capturelake.session import checkpoint_root, shared_dir
 from capturelake.sources.cells import CellTable
-from capturelake.sources.messages import CHUNK_TOPICS, MESSAGE_ID, conform_messages, select_topics
+from capturelake.sources.messages import (CHUNK_TOPICS, DEFAULT_LATENESS, MESSAGE_ID, conform_messages,
+                                          distinct_messages, select_topics)
 from capturelake.sources.tables import table_path
 
-#: Default allowed lateness of message time; longer than the span of one capture campaign.
-DEFAULT_LATENESS = "30 days"
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,8 +48,8 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def unique_messages(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each log message once across micro-batches."""
-    return stream.withWatermark("timestamp", lateness).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+    """Each log message once across micro-batches (state bounded by the watermark)."""
+    return distinct_messages(stream, lateness)
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:

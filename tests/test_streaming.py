@@ -103,3 +103,21 @@ def test_merge_runs_matches_sets():
         expanded = [v for lo, hi in runs for v in range(lo, hi + 1)]
         assert expanded == sorted(seen)
         assert all(b[0] > a[1] + 1 for a, b in zip(runs, runs[1:]))
+
+
+def test_frame_decode_on_a_stream_keeps_bounded_state(spark, small_tables):
+    from capturelake.operators.frames import frame_decode
+
+    folder, msgs = split_log(spark, small_tables)
+    stream = frame_decode(sj.stream_table(spark, folder, 1))
+    assert stream.isStreaming
+    plan = stream._jdf.queryExecution().logical().toString()
+    assert "DeduplicateWithinWatermark" in plan and "EventTimeWatermark" in plan
+    work = tempfile.mkdtemp(prefix="stream-decode-")
+    rows = []
+    q = (stream.writeStream.foreachBatch(lambda df, _: rows.append(df.count()))
+         .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    want = msgs.where(F.col("topic").isin("capture-chunks", "capture-chunks-replay")) \\
+        .dropDuplicates(["topic", "partition", "offset"]).count()
+    assert sum(rows) == want
