@@ -118,6 +118,6 @@ def test_frame_decode_on_a_stream_keeps_bounded_state(spark, small_tables):
     q = (stream.writeStream.foreachBatch(lambda df, _: rows.append(df.count()))
          .option("checkpointLocation", f"{work}/ckpt").trigger(availableNow=True).start())
     q.awaitTermination()
-    want = msgs.where(F.col("topic").isin("capture-chunks", "capture-chunks-replay")) \\
-        .dropDuplicates(["topic", "partition", "offset"]).count()
+    chunk_topics = msgs.where(F.col("topic").isin("capture-chunks", "capture-chunks-replay"))
+    want = chunk_topics.dropDuplicates(["topic", "partition", "offset"]).count()
     assert sum(rows) == want
