@@ -87,7 +87,6 @@ def key_range_value_counts_job(spark: SparkSession, tables_dir: str, start_key:
     counts = cl.value_counts(read_table(spark, tables_dir, "record_cells"), start_key, stop_key,
                              family, qualifier)
     table = CellTable(spark, table_path or shared_dir(spark, "value-counts"))
-    table.create_if_absent()
     cells = counts.select(F.col("value").cast("string").alias("row_key"), F.lit(family).alias("family"),
                           F.lit("count").alias("qualifier"), F.current_timestamp().alias("cell_ts"),
                           F.encode(F.col("n_rows").cast("string"), "UTF-8").alias("value"))
