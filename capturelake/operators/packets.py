@@ -135,7 +135,7 @@ def packet_layout(data: bytes, link_type: int) -> tuple:
     return ethertype, (l3 if family else None), family, protocol, l4, l4_len, ip_end
 
 
-def _scan_batches(batches, max_rows: int = 4096):
+def _scan_batches(batches, max_rows: int = 4096, per_file: int | None = None):
     import pyarrow as pa
 
     names = [f.name for f in SCAN_SCHEMA.fields]
@@ -162,6 +162,8 @@ def _scan_batches(batches, max_rows: int = 4096):
             order, precision, _, link_type = header
             view = memoryview(blob)
             for no, (ts, cap, orig, start) in enumerate(pcap_records(blob, order, precision)):
+                if per_file is not None and no >= per_file:
+                    break
                 cols["path"].append(path)
                 cols["packet_no"].append(no)
                 cols["ts_ns"].append(ts)
@@ -191,13 +193,17 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
-def packet_scan(files: DataFrame, with_layout: bool = True) -> DataFrame:
+def packet_scan(files: DataFrame, with_layout: bool = True, per_file: int | None = None) -> DataFrame:
     """One row per whole record of every classic pcap file, in file order per path.
 
     With ``with_layout`` the rows also carry the :data:`LAYOUT_FIELDS` columns
-    that :func:`packet_headers` reads.
+    that :func:`packet_headers` reads.  ``per_file`` stops each file's walk
+    after that many records, for listings of the first packets.
     """
-    scanned = spread_files(files.select("path", "content")).mapInArrow(_scan_batches, SCAN_SCHEMA)
+    def scan(batches):
+        return _scan_batches(batches, per_file=per_file)
+
+    scanned = spread_files(files.select("path", "content")).mapInArrow(scan, SCAN_SCHEMA)
     return scanned if with_layout else scanned.select(*[f.name for f in PACKET_SCHEMA.fields])
 
 

@@ -89,8 +89,8 @@ def packet_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_capture_packets_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    """The first ``n`` packets of each capture; the limit is applied before decoding headers."""
-    first = pk.packet_scan(capture_files(spark, tables_dir)).where(F.col("packet_no") < n)
+    """The first ``n`` packets of each capture; each file's walk stops after ``n`` records."""
+    first = pk.packet_scan(capture_files(spark, tables_dir), per_file=n)
     return pk.packet_headers(first).select(
         "path", "packet_no", "ts_ns", "cap_len", "orig_len", "src_ip", "dst_ip", "protocol",
         "src_port", "dst_port")

@@ -162,3 +162,14 @@ def test_header_edge_cases(spark):
     assert rows[3]["src_mac"] == "02:00:00:00:00:01"
     assert rows[4]["src_ip"] == "10.0.0.1" and bytes(rows[4]["payload"]) == b"xy"
     assert rows[5]["src_ip"] == "10.0.0.1" and rows[5]["src_port"] is None and rows[5]["payload"] is None
+
+
+def test_listing_stops_each_walk_after_n(spark, small_tables):
+    import os
+
+    from capturelake.plans import capture_jobs
+
+    files = spark.read.parquet(os.path.join(small_tables, "capture_files.parquet"))
+    full = packet_headers(packet_scan(files)).where("packet_no < 3").select("path", "packet_no", "src_ip").collect()
+    listed = capture_jobs.list_capture_packets_job(spark, small_tables, 3).select("path", "packet_no", "src_ip")
+    assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, full))
