@@ -33,13 +33,28 @@ def key_range_scan_job(spark: SparkSession, tables_dir: str, start_key: str = "1
     return cl.key_range_scan(chunk_cells(spark, tables_dir), start_key, stop_key, family, qualifier)
 
 
+_OBSERVED: dict[str, Observation] = {}
+
+
 def wide_rows_job(spark: SparkSession, tables_dir: str, family: str = "chunks") -> DataFrame:
-    """Wide rows with an observed side count of rows returned (logged once computed)."""
+    """Wide rows of one family, with the number of rows returned observed in the same pass.
+
+    The count is available from :func:`rows_scanned` once the rows have been computed.
+    """
     seen = Observation("wide_rows_scanned")
-    rows = cl.wide_rows(chunk_cells(spark, tables_dir), family).observe(
+    _OBSERVED["wide_rows"] = seen
+    return cl.wide_rows(chunk_cells(spark, tables_dir), family).observe(
         seen, F.count(F.lit(1)).alias("rows_scanned"))
-    wide_rows_job.last_observation = seen
-    return rows
+
+
+def rows_scanned() -> int | None:
+    """Rows returned by the last computed :func:`wide_rows_job`, or None before it ran."""
+    seen = _OBSERVED.get("wide_rows")
+    if seen is None:
+        return None
+    count = seen.get.get("rows_scanned")
+    log.info("wide rows scanned: %s", count)
+    return count
 
 
 def reassemble_partial_job(spark: SparkSession, tables_dir: str, family: str = "chunks",

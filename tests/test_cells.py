@@ -41,3 +41,11 @@ def test_value_counts_take_latest_value(spark):
             ("3", "cf", "title", 0, b"t"), ("4", "raw", "so", 0, b"portal")]
     got = sorted((bytes(r["value"]), r["n_rows"]) for r in value_counts(cells(spark, rows)).collect())
     assert got == [(b"Portal", 1), (b"portal", 1)]
+
+
+def test_wide_rows_report_rows_scanned(spark, small_tables):
+    from capturelake.plans import cell_jobs
+
+    rows = cell_jobs.wide_rows_job(spark, small_tables).collect()
+    assert cell_jobs.rows_scanned() == len(rows) > 0
+    assert all(r["n_cells"] == len(r["columns"]) for r in rows)
