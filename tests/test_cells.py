@@ -49,3 +49,27 @@ def test_wide_rows_report_rows_scanned(spark, small_tables):
     rows = cell_jobs.wide_rows_job(spark, small_tables).collect()
     assert cell_jobs.rows_scanned() == len(rows) > 0
     assert all(r["n_cells"] == len(r["columns"]) for r in rows)
+
+
+def test_incremental_export_runs_and_restart(spark, tmp_path):
+    import hashlib
+
+    from capturelake.plans.export_jobs import incremental_rebuild_export
+
+    rows = [
+        ("1|a", "chunks", "0", 0, b"A0"), ("1|a", "chunks", "65535", 0, b"1"),
+        ("2|b", "chunks", "0", 0, b"B0"), ("2|b", "chunks", "65535", 0, b"1"), ("2|b", "chunks", "1", 20, b"x"),
+        ("3|c", "chunks", "0", 0, b"C0"), ("3|c", "chunks", "65535", 20, b"1"),
+        ("4|d", "chunks", "0", 0, b"D0"), ("4|d", "chunks", "65535", 0, b"1"), ("4|d", "chunks", "0", 20, b"D1"),
+    ]
+    df = cells(spark, rows)
+    base = dt.datetime(2026, 2, 2)
+    cutoffs = [base + dt.timedelta(seconds=10), base + dt.timedelta(seconds=30)]
+    state, out = str(tmp_path / "state"), str(tmp_path / "files")
+    first = {r["transfer_key"]: r["md5"] for r in incremental_rebuild_export(spark, df, cutoffs, state, out).collect()}
+    md5 = lambda b: hashlib.md5(b).hexdigest()
+    assert first == {"1|a": md5(b"A0"), "3|c": md5(b"C0"), "4|d": md5(b"D1")}
+    manifest_rows = spark.read.parquet(f"{state}/manifest").count()
+    again = {r["transfer_key"]: r["md5"] for r in incremental_rebuild_export(spark, df, cutoffs, state, out).collect()}
+    assert again == first and spark.read.parquet(f"{state}/manifest").count() == manifest_rows
+    assert (tmp_path / "files" / "4_d.pcap").read_bytes() == b"D1"
