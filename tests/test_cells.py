@@ -73,3 +73,18 @@ def test_incremental_export_runs_and_restart(spark, tmp_path):
     again = {r["transfer_key"]: r["md5"] for r in incremental_rebuild_export(spark, df, cutoffs, state, out).collect()}
     assert again == first and spark.read.parquet(f"{state}/manifest").count() == manifest_rows
     assert (tmp_path / "files" / "4_d.pcap").read_bytes() == b"D1"
+
+
+def test_compaction_keeps_newest_versions_and_swaps_table(spark, tmp_path):
+    from capturelake.operators.cells import compact_versions, latest_cells
+    from capturelake.sources.cells import CellTable
+
+    rows = [("k", "cf", "q", s, bytes([s])) for s in (1, 5, 3, 9)] + [("j", "cf", "q", 2, b"j")]
+    table = CellTable(spark, str(tmp_path / "cells"))
+    table.write_batch(cells(spark, rows), 0)
+    before = sorted(tuple(r) for r in latest_cells(table.versions()).collect())
+    table.replace_with(compact_versions(table.versions().drop("batch"), 2))
+    kept = sorted((r["row_key"], r["cell_ts"].second) for r in table.versions().collect())
+    assert kept == [("j", 2), ("k", 5), ("k", 9)]
+    assert sorted(tuple(r) for r in latest_cells(table.versions()).collect()) == before
+    assert any(p.name.startswith("cells.retired-") for p in tmp_path.iterdir())
