@@ -69,7 +69,7 @@ def site_quality(documents: DataFrame, labels: DataFrame, site: str = "source",
     taught = VectorAssembler(inputCols=list(MEASURES), outputCol="features").transform(rows.join(known, "doc_id"))
     n, good = taught.agg(F.count("*"), F.sum("quality")).first()
     share = (good or 0) / n if n else 0.5
-    if 0 < share < 1:
+    if n and 0 < share < 1:
         model = LogisticRegression(labelCol="quality", regParam=0.001).fit(taught)
         weights = zip(MEASURES, model.coefficients.toArray().tolist())
         evidence = sum((F.col(name) * w for name, w in weights), F.lit(float(model.intercept) - log(share / (1 - share))))

@@ -134,6 +134,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
 
     row = (features.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", F.size("features")).select("toxic", "features")
            .mapInArrow(run, "features array<bigint>, weights array<double>, bias double").first())
+    if row is None:
+        return fit([], np.zeros(0), training)
     return Model(np.array(row["features"], np.int64).view(np.uint64), np.array(row["weights"], float), row["bias"])
 
 
