@@ -3,9 +3,9 @@
 Every sink here is a Parquet table partitioned by ``batch_id``; each
 micro-batch overwrites only its own partition, so a batch replayed after a
 failure (or after a restart from the checkpoint) replaces its earlier output
-instead of doubling it.  Copies of one log message (a re-read stretch) are
-dropped across batches with ``dropDuplicatesWithinWatermark`` on the message
-id; copies share their timestamp, so state is bounded by the allowed lateness.
+instead of doubling it.  No message is dropped for being late: the ingest and the audit give the
+same result however often a message is read, and the counting streams remember the
+offsets they have read as runs.  Only event-time windows have a lateness.
 
 Stateful views that Spark's streaming aggregations cannot chain (the transfer
 audit needs distinct sequence numbers per transfer) keep their state as a
@@ -52,6 +52,25 @@ def unique_messages(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> Data
     return distinct_messages(stream, lateness)
 
 
+def first_read(batch: DataFrame, seen_dir: str, batch_id: int) -> DataFrame:
+    """The messages of a micro-batch that no earlier one held, each once, however late they are.
+
+    The offsets read are kept per batch as runs within blocks of 65,536 offsets of a topic
+    partition, so a log read in order costs one row per block and no window spans a partition.
+    """
+    block = ["topic", "partition", "block"]
+    ids = batch.dropDuplicates(list(MESSAGE_ID)).withColumn("block", F.floor(F.col("offset") / 65536))
+    seen = read_batches(batch.sparkSession, seen_dir, "topic string, partition int, block bigint, low bigint, high bigint")
+    seen = seen.where(F.col("batch_id") < batch_id).select(*[F.col(c).alias(f"seen_{c}") for c in block], "low", "high")
+    known = [F.col(c) == F.col(f"seen_{c}") for c in block]
+    new = ids.join(seen, [*known, F.col("offset").between(F.col("low"), F.col("high"))], "left_anti")
+    position = F.row_number().over(Window.partitionBy(*block).orderBy("offset"))
+    runs = new.select(*block, "offset", (F.col("offset") - position).alias("run")).groupBy(*block, "run").agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high")).drop("run")
+    write_batch(runs, seen_dir, batch_id)
+    return new.drop("block")
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of ``table_dir`` with ``df``."""
     df.write.mode("overwrite").parquet(f"{table_dir}/batch_id={int(batch_id)}")
@@ -66,7 +85,11 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 
 
 def run(stream: DataFrame, handle, checkpoint: str, seconds: int | None = None):
-    """Run ``handle(batch_df, batch_id)`` per micro-batch; drain and stop without ``seconds``."""
+    """Run ``handle(batch_df, batch_id)`` per micro-batch and return the query.
+
+    Without ``seconds`` the available input is drained first; with it the query goes on at that
+    interval until the caller stops it.
+    """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if seconds:
         return writer.trigger(processingTime=f"{int(seconds)} seconds").start()
@@ -77,14 +100,14 @@ def run(stream: DataFrame, handle, checkpoint: str, seconds: int | None = None):
 
 # ----------------------------------------------------------------- message log
 
-def stream_frame_counts(messages: DataFrame, out_dir: str, checkpoint: str, seconds: int | None = None) -> None:
-    """Messages per transfer in each micro-batch (counts reset every batch)."""
-    frames = decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS)))
+def stream_frame_counts(messages: DataFrame, out_dir: str, checkpoint: str, seconds: int | None = None):
+    """Messages per transfer in each micro-batch (counts reset every batch); returns the query."""
+    chosen = select_topics(conform_messages(messages), CHUNK_TOPICS)
 
     def handle(batch: DataFrame, batch_id: int):
-        write_batch(frame_counts(batch), out_dir, batch_id)
+        write_batch(frame_counts(decode_frames(first_read(batch, f"{out_dir}.seen", batch_id))), out_dir, batch_id)
 
-    run(frames, handle, checkpoint, seconds)
+    return run(chosen, handle, checkpoint, seconds)
 
 
 def stream_ingest_cells(messages: DataFrame, table_dir: str, quarantine_dir: str, checkpoint: str,
@@ -92,10 +115,10 @@ def stream_ingest_cells(messages: DataFrame, table_dir: str, quarantine_dir: str
     """Decode frames continuously and upsert their cells; malformed messages are quarantined."""
     table = CellTable(messages.sparkSession, table_dir)
     table.create_if_absent()
-    chosen = unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS))
+    chosen = select_topics(conform_messages(messages), CHUNK_TOPICS)
 
     def handle(batch: DataFrame, batch_id: int):
-        batch = batch.persist()
+        batch = batch.dropDuplicates(list(MESSAGE_ID)).persist()
         bad = batch.select(*MESSAGE_ID, "timestamp", frame_error(F.col("value")).alias("reason"),
                            F.octet_length("value").alias("value_length"), "value").where(F.col("reason").isNotNull())
         write_batch(bad, quarantine_dir, batch_id)
@@ -173,7 +196,7 @@ def stream_transfer_audit(messages: DataFrame, audit_dir: str, checkpoint: str,
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    frames = good_frames(decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS))))
+    frames = good_frames(decode_frames(select_topics(conform_messages(messages), CHUNK_TOPICS)))
     updates = (frames.select("transfer_key", "seq", "declared_chunks", "timestamp", "partition", "offset", "topic")
                .groupBy("transfer_key")
                .applyInPandasWithState(_audit_state_update, _AUDIT_OUT, _AUDIT_STATE, "update",
@@ -231,17 +254,17 @@ def window_view(spark: SparkSession, out_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- delivery check
 
 def stream_message_counts(messages: DataFrame, out_dir: str, checkpoint: str, topics=None,
-                          seconds: int | None = None) -> None:
-    """Messages first read in each non-empty micro-batch."""
-    chosen = unique_messages(select_topics(conform_messages_delivery(messages), topics))
+                          seconds: int | None = None):
+    """Messages first read in each non-empty micro-batch; returns the query."""
+    chosen = select_topics(conform_messages_delivery(messages), topics)
 
     def handle(batch: DataFrame, batch_id: int):
-        n = batch.count()
+        n = first_read(batch, f"{out_dir}.seen", batch_id).count()
         if n:
             write_batch(batch.sparkSession.range(1).select(F.lit(n).cast("bigint").alias("n_messages")),
                         out_dir, batch_id)
 
-    run(chosen, handle, checkpoint, seconds)
+    return run(chosen, handle, checkpoint, seconds)
 
 
 def conform_messages_delivery(messages: DataFrame) -> DataFrame:
@@ -298,9 +321,15 @@ def _work(spark: SparkSession, name: str) -> str:
 
 
 def stream_frame_counts_job(spark: SparkSession, tables_dir: str, seconds: int | None = None) -> DataFrame:
-    """Stream the stored log and count each transfer's messages per micro-batch; returns all batches."""
+    """Stream the stored log and count each transfer's messages per micro-batch; returns all batches.
+
+    With ``seconds``, batches start at that interval until the stored log is read.
+    """
     out = _work(spark, "stream-frame-counts")
-    stream_frame_counts(stream_table(spark, table_path(tables_dir, "capture_messages")), out, f"{out}.ckpt", seconds)
+    query = stream_frame_counts(stream_table(spark, table_path(tables_dir, "capture_messages")), out, f"{out}.ckpt", seconds)
+    if seconds:
+        query.processAllAvailable()
+        query.stop()
     rows = read_batches(spark, out, "transfer_key string, n_frames bigint")
     return rows.select(F.col("batch_id").cast("bigint").alias("batch_id"), "transfer_key", "n_frames")
 

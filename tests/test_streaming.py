@@ -121,3 +121,30 @@ def test_frame_decode_on_a_stream_keeps_bounded_state(spark, small_tables):
     chunk_topics = msgs.where(F.col("topic").isin("capture-chunks", "capture-chunks-replay"))
     want = chunk_topics.dropDuplicates(["topic", "partition", "offset"]).count()
     assert sum(rows) == want
+
+
+def test_late_messages_count_like_all_others(spark):
+    from helpers import chunk, messages, trailer
+
+    log = messages(spark, [chunk(0, b"a"), trailer(2)])
+    late = messages(spark, [chunk(1, b"b"), chunk(1, b"b")], start=2).withColumn(
+        "timestamp", F.col("timestamp") - F.expr("interval 40 days"))
+    folder = tempfile.mkdtemp(prefix="late-log-")
+    work = tempfile.mkdtemp(prefix="late-out-")
+    for part in (log, late, log):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        read = lambda: sj.stream_table(spark, folder, 1)
+        sj.stream_frame_counts(read(), f"{work}/counts", f"{work}/c1")
+        sj.stream_message_counts(read(), f"{work}/messages", f"{work}/c2")
+        sj.stream_transfer_audit(read(), f"{work}/audit", f"{work}/c3")
+        table = sj.stream_ingest_cells(read(), f"{work}/cells", f"{work}/bad", f"{work}/c4")
+    assert spark.read.parquet(f"{work}/counts").agg(F.sum("n_frames")).first()[0] == 4
+    assert [r["running_total"] for r in sj.message_count_view(spark, f"{work}/messages").orderBy("batch_id").collect()] == [2, 4]
+    assert [r["status"] for r in sj.audit_view(spark, f"{work}/audit").collect()] == ["complete"]
+    assert table.read_view().count() == 3
+
+
+def test_interval_run_reads_the_whole_log(spark, small_tables):
+    timed, drained = (sj.stream_frame_counts_job(spark, small_tables, seconds) for seconds in (1, None))
+    total = lambda rows: rows.agg(F.sum("n_frames")).first()[0]
+    assert total(timed) == total(drained) > 0
