@@ -64,7 +64,7 @@ def wide_rows(cells: DataFrame, family: str = "chunks") -> DataFrame:
 
 
 def _qualifier_number(q: Column) -> Column:
-    return F.when(q.rlike(r"^-?[0-9]+$"), q.try_cast("int"))
+    return F.when(q.rlike(r"^-?[0-9]+\z"), q.try_cast("int"))
 
 
 def reassemble_partial(cells: DataFrame, family: str = "chunks", first_seq: int = 1) -> DataFrame:
@@ -86,7 +86,7 @@ def reassemble_partial(cells: DataFrame, family: str = "chunks", first_seq: int
 
 def _trimmed_count(value: Column) -> Column:
     text = F.regexp_replace(value.cast("string"), r"^\s+|\s+$", "")
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def cell_transfer_rows(cells: DataFrame, family: str = "chunks",
@@ -161,14 +161,18 @@ def rebuild_from_cells(cells: DataFrame, start_key: str | None = None, stop_key:
                                                     strict, order))
 
 
-def compact_versions(cells: DataFrame, max_versions: int = 1) -> DataFrame:
-    """Keep the ``max_versions`` newest versions of every cell, all columns unchanged."""
+def compact_versions(cells: DataFrame, max_versions: int = 1, order: tuple[str, ...] = ("cell_ts",)) -> DataFrame:
+    """Keep the ``max_versions`` newest versions of every cell, all columns unchanged.
+
+    ``order`` ranks versions, most significant column first; use the order of the read view that
+    must stay the same.
+    """
     if max_versions < 1:
         raise ValueError("max_versions must be at least 1")
     if max_versions == 1:
-        newest = cells.groupBy(*CELL_ID).agg(F.max_by(F.struct(*cells.columns), "cell_ts").alias("r"))
+        newest = cells.groupBy(*CELL_ID).agg(F.max_by(F.struct(*cells.columns), F.struct(*order)).alias("r"))
         return newest.select("r.*")
-    rank = F.row_number().over(Window.partitionBy(*CELL_ID).orderBy(F.col("cell_ts").desc()))
+    rank = F.row_number().over(Window.partitionBy(*CELL_ID).orderBy(*[F.col(c).desc() for c in order]))
     return cells.withColumn("_rank", rank).where(F.col("_rank") <= max_versions).drop("_rank")
 
 

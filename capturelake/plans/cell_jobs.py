@@ -76,7 +76,7 @@ def cell_version_compaction_job(spark: SparkSession, tables_dir: str, max_versio
         table.write_batch(chunk_cells(spark, tables_dir), 0)
     else:
         table = CellTable(spark, table_path)
-    compacted = cl.compact_versions(table.versions().drop("batch"), max_versions)
+    compacted = cl.compact_versions(table.versions(), max_versions, ("cell_ts", "batch", "partition", "offset"))
     table.replace_with(compacted)
     return table.versions().select("row_key", "family", "qualifier", "cell_ts", "value")
 
@@ -84,28 +84,36 @@ def cell_version_compaction_job(spark: SparkSession, tables_dir: str, max_versio
 def cell_upsert_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the frame cells of the message log onto the stored cells and return the read view.
 
-    The table is created if absent; stored cells are batch 0 and the decoded
-    frames (older layout, trailer under qualifier 65535) batch 1.
+    A table that is absent is created from the stored cells; the cells of an existing one stay.
+    The decoded frames (older layout, trailer under qualifier 65535) become a batch of their own.
     """
     table = CellTable(spark, table_path or shared_dir(spark, "cell-table"))
-    table.create_if_absent()
-    table.write_batch(chunk_cells(spark, tables_dir), 0)
+    if not table.exists():
+        table.write_batch(chunk_cells(spark, tables_dir), 0)
     new = frame_cells(frame_decode(read_table(spark, tables_dir, "capture_messages")), "chunks", "65535")
-    table.write_batch(new, 1)
+    table.append(new)
     return table.read_view()
 
 
 def key_range_value_counts_job(spark: SparkSession, tables_dir: str, start_key: str | None = None,
                                stop_key: str | None = None, family: str = "cf", qualifier: str = "so",
                                table_path: str | None = None) -> DataFrame:
-    """Counts per value over a key range, also stored as cells (value, cf, count)."""
+    """Counts per value over a key range, also stored as cells (value, cf, count).
+
+    A value that is not UTF-8 text is stored under ``\\x`` and its bytes in hex, so different
+    values never share a cell.  Counts of earlier runs stay in the table.
+    """
     counts = cl.value_counts(read_table(spark, tables_dir, "record_cells"), start_key, stop_key,
                              family, qualifier)
     table = CellTable(spark, table_path or shared_dir(spark, "value-counts"))
-    cells = counts.select(F.col("value").cast("string").alias("row_key"), F.lit(family).alias("family"),
+    text = F.col("value").cast("string")
+    plain = F.is_valid_utf8(text) & ~text.startswith("\\x")
+    key = F.when(plain, text).otherwise(F.concat(F.lit("\\x"), F.hex("value")))
+    cells = counts.select(key.alias("row_key"), F.lit(family).alias("family"),
                           F.lit("count").alias("qualifier"), F.current_timestamp().alias("cell_ts"),
                           F.encode(F.col("n_rows").cast("string"), "UTF-8").alias("value"))
-    table.write_batch(cells, 1)
+    table.create_if_absent()
+    table.append(cells)
     return counts
 
 

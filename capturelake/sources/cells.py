@@ -9,23 +9,24 @@ then the later message.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 CELL_ID = ("row_key", "family", "qualifier")
 
+#: Names of compacted copies beside the table, and of the marker that makes one current.
+_COPY, _CURRENT = ".copy-", ".current"
+
 
-def as_store_rows(cells: DataFrame) -> DataFrame:
+def as_store_rows(cells: DataFrame, *more: str) -> DataFrame:
     """Cells as store rows; frame cells use their message time as ``cell_ts``."""
     cols = set(cells.columns)
     ts = F.col("cell_ts") if "cell_ts" in cols else F.col("timestamp")
     part = F.col("partition") if "partition" in cols else F.lit(None)
     off = F.col("offset") if "offset" in cols else F.lit(None)
     return cells.select(*CELL_ID, ts.cast("timestamp").alias("cell_ts"), F.col("value").cast("binary"),
-                        part.cast("int").alias("partition"), off.cast("bigint").alias("offset"))
+                        part.cast("int").alias("partition"), off.cast("bigint").alias("offset"), *more)
 
 
 class CellTable:
@@ -37,7 +38,7 @@ class CellTable:
 
     def exists(self) -> bool:
         try:
-            self.spark.read.parquet(self.path).schema
+            self.versions().schema
             return True
         except AnalysisException:
             return False
@@ -48,15 +49,20 @@ class CellTable:
             empty = self.spark.createDataFrame(
                 [], "row_key string, family string, qualifier string, cell_ts timestamp, value binary, "
                     "partition int, offset bigint")
-            empty.write.mode("overwrite").parquet(f"{self.path}/batch=0")
+            empty.write.mode("overwrite").parquet(f"{self._current()}/batch=0")
 
     def write_batch(self, cells: DataFrame, batch_id: int) -> None:
         """Write (or rewrite) batch ``batch_id``; rows are sorted by key for range pruning."""
         rows = as_store_rows(cells).sortWithinPartitions("row_key")
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        rows.write.mode("overwrite").parquet(f"{self._current()}/batch={int(batch_id)}")
+
+    def append(self, cells: DataFrame) -> None:
+        """Add cells as a batch of their own, after all earlier ones."""
+        last = self.versions().agg(F.max("batch")).first()[0]
+        self.write_batch(cells, 1 if last is None else last + 1)
 
     def versions(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.spark.read.parquet(self._current())
 
     def read_view(self, order=("cell_ts", "batch", "partition", "offset")) -> DataFrame:
         """Newest value of every cell, with its time as ``version_ts``.
@@ -69,22 +75,32 @@ class CellTable:
                 .select(*CELL_ID, "v.value", F.col("v.cell_ts").alias("version_ts")))
 
     def replace_with(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows`` (written as batch 0) with directory renames.
+        """Replace the whole table by ``rows``, which keep their column ``batch``, in one step.
 
-        The new copy is written completely beside the table first; the swap is two
-        renames, so a reader sees either the old table or the new one.
+        The new copy is written completely beside the current one.  Creating one empty marker
+        file then makes it current, so a reader sees either the old table or the new one.
+        The old copy stays until it is deleted by hand.
         """
-        staged = f"{self.path}.staged-{uuid.uuid4().hex[:8]}"
-        as_store_rows(rows).sortWithinPartitions("row_key").write.parquet(f"{staged}/batch=0")
-        retired = f"{self.path}.retired-{uuid.uuid4().hex[:8]}"
-        _rename(self.spark, self.path, retired)
-        _rename(self.spark, staged, self.path)
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src_path = jvm.org.apache.hadoop.fs.Path(src)
-    fs = src_path.getFileSystem(conf)
-    if not fs.rename(src_path, jvm.org.apache.hadoop.fs.Path(dst)):
-        raise OSError(f"rename {src} -> {dst} failed")
+        number = self._copies()[-1] + 1
+        folder = f"{self.path}{_COPY}{number}"
+        batch = F.col("batch") if "batch" in rows.columns else F.lit(0)
+        stored = as_store_rows(rows.withColumn("_batch", batch), "_batch").withColumnRenamed("_batch", "batch")
+        stored.sortWithinPartitions("batch", "row_key").write.mode("overwrite").partitionBy("batch").parquet(folder)
+        if not self._file_system().createNewFile(self._hadoop_path(f"{self.path}{_COPY}{number}{_CURRENT}")):
+            raise OSError(f"copy {number} of {self.path} was made current by another writer")
+
+    def _current(self) -> str:
+        number = self._copies()[-1]
+        return f"{self.path}{_COPY}{number}" if number else self.path
+
+    def _copies(self) -> list[int]:
+        """Numbers of the copies that were made current, in order; 0 is the table's own folder."""
+        found = self._file_system().globStatus(self._hadoop_path(f"{self.path}{_COPY}*{_CURRENT}")) or []
+        names = [f.getPath().getName() for f in found]
+        return sorted([0, *(int(n.rsplit(_COPY, 1)[1].removesuffix(_CURRENT)) for n in names)])
+
+    def _hadoop_path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _file_system(self):
+        return self._hadoop_path(self.path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -87,4 +87,44 @@ def test_compaction_keeps_newest_versions_and_swaps_table(spark, tmp_path):
     kept = sorted((r["row_key"], r["cell_ts"].second) for r in table.versions().collect())
     assert kept == [("j", 2), ("k", 5), ("k", 9)]
     assert sorted(tuple(r) for r in latest_cells(table.versions()).collect()) == before
-    assert any(p.name.startswith("cells.retired-") for p in tmp_path.iterdir())
+    table.append(cells(spark, [("k", "cf", "q", 20, b"new")]))
+    assert {bytes(r["value"]) for r in table.read_view().collect()} == {b"new", b"j"}
+
+
+def test_compaction_keeps_the_read_view_when_times_are_equal(spark, tmp_path):
+    from capturelake.plans.cell_jobs import cell_version_compaction_job
+    from capturelake.sources.cells import CellTable
+
+    table = CellTable(spark, str(tmp_path / "cells"))
+    for batch in range(3):
+        table.write_batch(cells(spark, [(f"k{i}", "cf", "q", 7, b"%d" % batch) for i in range(20)]), batch)
+    cell_version_compaction_job(spark, "", table_path=table.path)
+    assert {bytes(r["value"]) for r in table.read_view().collect()} == {b"2"}
+
+
+def test_upsert_and_counts_keep_what_a_table_holds(spark, small_tables, tmp_path):
+    from capturelake.plans.cell_jobs import cell_upsert_job, key_range_value_counts_job
+    from capturelake.sources.cells import CellTable
+
+    table = CellTable(spark, str(tmp_path / "cells"))
+    table.write_batch(cells(spark, [("only here", "cf", "q", 0, b"x")]), 0)
+    view = cell_upsert_job(spark, small_tables, table.path)
+    assert view.where("row_key = 'only here'").count() == 1 and view.count() > 1
+
+    counts = str(tmp_path / "counts")
+    first = key_range_value_counts_job(spark, small_tables, None, "5", table_path=counts).count()
+    key_range_value_counts_job(spark, small_tables, "5", None, table_path=counts)
+    assert CellTable(spark, counts).versions().where("batch = 1").count() == first > 0
+    assert CellTable(spark, counts).versions().select("batch").distinct().count() == 2
+
+
+def test_export_stopped_before_its_marker_is_repeated_whole(spark, tmp_path):
+    import shutil
+
+    from capturelake.plans.export_jobs import incremental_rebuild_export
+
+    df = cells(spark, [("1|a", "chunks", "0", 0, b"A0"), ("1|a", "chunks", "65535", 0, b"1")])
+    cut, state, out = [dt.datetime(2026, 2, 3)], str(tmp_path / "state"), str(tmp_path / "files")
+    assert incremental_rebuild_export(spark, df, cut, state, out).count() == 1
+    shutil.rmtree(tmp_path / "state" / "runs")
+    assert incremental_rebuild_export(spark, df, cut, state, out).count() == 1
