@@ -52,7 +52,7 @@ def stream_segments(headers: DataFrame) -> DataFrame:
     per_dir = Window.partitionBy(*CANONICAL, "src_ip", "src_port")
     opener = F.min(F.struct("ts_ns", "packet_no", "src_ip", "src_port", "dst_ip", "dst_port")).over(per_conn)
     syn = F.col("tcp_flags").bitwiseAND(2) != 0
-    syn_seq = F.max(F.when(syn, F.col("tcp_seq"))).over(per_dir)
+    syn_seq = F.min_by("tcp_seq", F.when(syn, F.struct("ts_ns", "packet_no"))).over(per_dir)
     first_seq = F.min_by("tcp_seq", F.struct("ts_ns", "packet_no")).over(per_dir)
     base = F.pmod(F.coalesce(syn_seq + 1, first_seq), F.lit(1 << 32))
     staged = conv.select("*", opener.alias("o"), base.alias("base"))
@@ -77,10 +77,14 @@ def _text(b: bytes) -> str:
 
 
 class _Parser:
-    """Incremental HTTP/1.x parser for one direction of one connection."""
+    """Incremental HTTP/1.x parser for one direction of one connection.
 
-    def __init__(self, client: bool):
-        self.client = client
+    The first bytes tell whether the direction carries responses or requests, since either side
+    may have sent the first packet of a capture.
+    """
+
+    def __init__(self):
+        self.client = None
         self.buf = bytearray()
         self.n = 0
         self.body_left = None
@@ -90,6 +94,10 @@ class _Parser:
     def feed(self, data: bytes):
         self.buf += data
         out = []
+        if self.client is None:
+            if len(self.buf) < 7:
+                return out
+            self.client = self.buf[:7] != b"HTTP/1."
         while not self.dead:
             if self.body_left is not None:
                 if len(self.buf) < self.body_left:
@@ -127,11 +135,14 @@ class _Parser:
                     break
                 length = _header_value(block, b"content-length")
                 try:
-                    size = int(length) if length is not None else 0
+                    size = int(length) if length is not None else None
                 except ValueError:
                     size = -1
                 msg = dict(n=self.n, status=int(m.group(1)), complete=False, content=None)
                 self.n += 1
+                if size is None:  # where the body ends is unknown, so there is no file
+                    out.append(msg)
+                    continue
                 if size < 0:
                     out.append(msg)
                     self.dead = True
@@ -145,6 +156,9 @@ class _Parser:
         if self.pending is not None:
             p, self.pending = self.pending, None
             return [p]
+        line, end, _ = bytes(self.buf).partition(b"\r\n")
+        if self.client is False and not self.dead and end and (m := _STATUS_LINE.match(line)):
+            return [dict(n=self.n, status=int(m.group(1)))]  # the headers are cut off, the status is not
         return []
 
 
@@ -172,7 +186,7 @@ def _walk_streams(batches):
         for m in msgs:
             for i, c in enumerate(CONN):
                 out[c].append(key[i])
-            out["kind"].append("request" if key[-1] else "response")
+            out["kind"].append("request" if stream["parser"].client else "response")
             out["n"].append(m["n"])
             for c in ("method", "target", "host", "status", "content"):
                 out[c].append(m.get(c))
@@ -187,7 +201,7 @@ def _walk_streams(batches):
             skey = tuple(cols[c][i] for c in CONN) + (cols["forward"][i],)
             if skey != stream["key"]:
                 close_stream()
-                stream.update(key=skey, parser=_Parser(client=skey[-1]), next=0, broken=False)
+                stream.update(key=skey, parser=_Parser(), next=0, broken=False)
             if stream["broken"]:
                 continue
             off, payload = cols["off"][i], cols["payload"][i]
