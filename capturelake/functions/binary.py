@@ -18,7 +18,7 @@ _TWO_31 = 1 << 31
 def byte_slice(b: Column, start: int, length: int | None = None) -> Column:
     """Bytes ``[start, start + length)`` of ``b`` (to the end when length is None)."""
     if length is None:
-        return F.substring(b, start + 1, 1 << 30)
+        return F.substring(b, start + 1, (1 << 31) - 1)
     return F.substring(b, start + 1, length)
 
 

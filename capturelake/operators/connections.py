@@ -137,8 +137,8 @@ def flow_sessions(headers: DataFrame, idle_ns: int = 60 * 1_000_000_000) -> Data
 
 
 def _hour_of_ns(ts_ns: Column) -> Column:
-    micros = F.floor(ts_ns / 1000)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    whole_hours = ts_ns - F.pmod(ts_ns, F.lit(3_600_000_000_000))
+    return F.timestamp_seconds((whole_hours / 1_000_000_000).cast("bigint"))
 
 
 def service_hourly_traffic(headers: DataFrame) -> DataFrame:

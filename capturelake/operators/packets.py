@@ -65,20 +65,22 @@ def pcap_header(content: bytes):
     import struct
 
     order, precision = kind
-    snaplen, link_type = struct.unpack_from(order + "II", content, 16)
+    snaplen, link_type = struct.unpack_from(order + "Ii", content, 16)
     return order, precision, snaplen, link_type
 
 
 def pcap_records(content: bytes, order: str, precision: str):
     """Yield (ts_ns, cap_len, orig_len, start) for every whole record; also the end offset.
 
+    Original lengths, like link types, are read as signed 32-bit, so any header value fits its column.
+
     Iteration stops at the first record whose header or data runs past the end of
     the file; the generator's return value is the offset where whole records end.
     """
     import struct
 
     scale = 1000 if precision == "us" else 1
-    head = struct.Struct(order + "IIII")
+    head = struct.Struct(order + "IIIi")
     pos, size = 24, len(content)
     while pos + 16 <= size:
         sec, frac, cap, orig = head.unpack_from(content, pos)

@@ -140,7 +140,7 @@ def record_text(df: DataFrame) -> DataFrame:
 
 def dump_text(df: DataFrame, out_dir: str) -> None:
     """Write :func:`record_text` lines as text files (each record ends with an empty line)."""
-    record_text(df).select(F.regexp_replace("text", "\n$", "").alias("value")).write.mode("append").text(out_dir)
+    record_text(df).select(F.regexp_replace("text", r"\n\z", "").alias("value")).write.mode("append").text(out_dir)
 
 
 # ------------------------------------------------------------------ schema audit
@@ -155,6 +155,9 @@ _PARQUET_TYPE = {
     T.BinaryType: ("BYTE_ARRAY", None),
 }
 
+#: Logical types that say no more than the physical type.
+_PLAIN_LOGICAL = (None, "Int(bitWidth=32, isSigned=true)", "Int(bitWidth=64, isSigned=true)")
+
 AUDIT_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()),
     T.StructField("matches", T.BooleanType()),
@@ -200,7 +203,8 @@ def _audit_batches(declared):
                 for f, d in zip(found, declared):
                     if f[0] != d[0]:
                         continue
-                    if f[1] != d[1] or (d[2] is not None and (f[2] or "") .find(d[2]) < 0):
+                    same = f[2] in _PLAIN_LOGICAL if d[2] is None else d[2] in (f[2] or "")
+                    if f[1] != d[1] or not same:
                         problems.append(f"{f[0]}: type {f[1]}/{f[2]} != {d[1]}/{d[2]}")
                     if f[3] != d[3]:
                         problems.append(f"{f[0]}: {f[3].lower()} != {d[3].lower()}")

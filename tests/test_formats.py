@@ -9,22 +9,22 @@ from capturelake.sources import parquet_io as pio
 
 
 def users(spark):
-    return spark.createDataFrame([("Ben", 7, None), ("Bob", 8, "pink"), ("Ann", None, " Teal "), (None, 3, "x")],
+    return spark.createDataFrame([("Ida", 12, None), ("Uwe", 13, "plum"), ("Mio", None, " Grey "), (None, 3, "x")],
                                  "name string, favorite_number int, favorite_color string")
 
 
 def test_avro_datum_bytes():
-    assert avro.encode_record(avro.USER_AVRO_SCHEMA, {"name": "Ben", "favorite_number": 7}) == \
-        bytes.fromhex("06 42656E 00 0E 02".replace(" ", ""))
-    assert avro.encode_record(avro.USER_AVRO_SCHEMA, {"name": "Bob", "favorite_number": 8,
-                                                      "favorite_color": "pink"}) == \
-        bytes.fromhex("06426F62 00 10 00 08 70696E6B".replace(" ", ""))
+    assert avro.encode_record(avro.USER_AVRO_SCHEMA, {"name": "Ida", "favorite_number": 12}) == \
+        bytes.fromhex("06 496461 00 18 02".replace(" ", ""))
+    assert avro.encode_record(avro.USER_AVRO_SCHEMA, {"name": "Uwe", "favorite_number": 13,
+                                                      "favorite_color": "plum"}) == \
+        bytes.fromhex("06557765 00 1A 00 08 706C756D".replace(" ", ""))
 
 
 @pytest.mark.parametrize("codec", ["null", "deflate"])
 def test_avro_container_round_trip(codec):
-    rows = [{"name": "Ben", "favorite_number": 7, "favorite_color": None},
-            {"name": "Øyström-ñ", "favorite_number": -(1 << 31), "favorite_color": "pink"}] * 3000
+    rows = [{"name": "Ida", "favorite_number": 12, "favorite_color": None},
+            {"name": "Øyström-ñ", "favorite_number": -(1 << 31), "favorite_color": "plum"}] * 3000
     schema, recs = avro.read_container(avro.container_bytes(avro.USER_AVRO_SCHEMA, rows, codec, block_records=1000))
     assert schema == avro.USER_AVRO_SCHEMA and list(recs) == rows
 
@@ -34,13 +34,13 @@ def test_avro_spark_round_trip_and_promotion(spark):
     named = users(spark).where("name is not null")
     avro.write_avro(named.repartition(2), out).collect()
     back = sorted(r["json"] for r in avro.records_as_json(avro.read_avro(spark, out)).collect())
-    assert '{"name":"Ben","favorite_number":7,"favorite_color":null}' in back and len(back) == 3
+    assert '{"name":"Ida","favorite_number":12,"favorite_color":null}' in back and len(back) == 3
     reader = {"type": "record", "name": "User",
               "fields": [{"name": "name", "type": "string"}, {"name": "favorite_number", "type": ["long", "null"]}]}
     widened = avro.read_avro(spark, out, reader)
     assert widened.schema["favorite_number"].dataType.typeName() == "long"
     assert sorted((r["name"], r["favorite_number"]) for r in widened.collect()) == [
-        ("Ann", None), ("Ben", 7), ("Bob", 8)]
+        ("Ida", 12), ("Mio", None), ("Uwe", 13)]
 
 
 def test_write_records_fail_and_quarantine(spark):
@@ -72,7 +72,7 @@ def test_scan_recompress_text_and_audit(spark):
     assert all(pq.ParquetFile(f"{base}/gz/{f}").metadata.row_group(0).column(0).compression == "GZIP"
                for f in files)
     text = sorted(r["text"] for r in pio.record_text(users(spark)).collect())
-    assert "name: Ben\nfavorite_number: 7\n\n" in text and "favorite_number: 3\nfavorite_color: x\n\n" in text
+    assert "name: Ida\nfavorite_number: 12\n\n" in text and "favorite_number: 3\nfavorite_color: x\n\n" in text
     pio.conform(users(spark).where("name is not null")).write.parquet(f"{base}/audit")
     users(spark).coalesce(1).write.mode("append").parquet(f"{base}/audit")
     audit = pio.schema_audit(spark, f"{base}/audit").collect()
@@ -91,3 +91,18 @@ def test_avro_mixed_schemas_need_a_reader_schema(spark):
     reader = {"type": "record", "name": "User",
               "fields": [{"name": "name", "type": "string"}, {"name": "favorite_number", "type": ["long", "null"]}]}
     assert avro.read_avro(spark, out, reader).count() == 6
+
+
+def test_text_files_end_each_record_with_a_blank_line(spark, tmp_path):
+    rows = spark.createDataFrame([("x", 1), ("y", None)], "name string, n int").coalesce(1)
+    pio.dump_text(rows, str(tmp_path / "text"))
+    written = "".join(p.read_text() for p in (tmp_path / "text").glob("part-*"))
+    assert written == "name: x\nn: 1\n\nname: y\n\n"
+
+
+def test_audit_reports_a_date_in_place_of_a_number(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    spark.sql("select date'2026-02-02' as day").coalesce(1).write.parquet(str(tmp_path / "dates"))
+    declared = T.StructType([T.StructField("day", T.IntegerType())])
+    assert [r["matches"] for r in pio.schema_audit(spark, str(tmp_path / "dates"), declared).collect()] == [False]

@@ -173,3 +173,52 @@ def test_listing_stops_each_walk_after_n(spark, small_tables):
     full = packet_headers(packet_scan(files)).where("packet_no < 3").select("path", "packet_no", "src_ip").collect()
     listed = capture_jobs.list_capture_packets_job(spark, small_tables, 3).select("path", "packet_no", "src_ip")
     assert sorted(map(tuple, listed.collect())) == sorted(map(tuple, full))
+
+
+def test_header_values_beyond_31_bits_are_read_signed(spark):
+    odd = FILE_HEADER[:20] + b"\xff\xff\xff\xff"
+    blob = odd + struct.pack("<IIII", 1, 0, 4, 1 << 31) + b"abcd"
+    row = packet_scan(files(spark, {"odd": blob})).collect()[0]
+    assert (row["link_type"], row["orig_len"]) == (-1, -(1 << 31))
+
+
+def http_capture(spark, *packets):
+    """Decoded packets of one capture; each packet is (from client?, sequence number, flags, payload)."""
+    ends = ([10, 0, 0, 1], 40000), ([10, 0, 0, 2], 80)
+    made = [eth_ip_tcp(*(e[0] for e in (ends if up else ends[::-1])), *(e[1] for e in (ends if up else ends[::-1])), seq, flags, data)
+            for up, seq, flags, data in packets]
+    return packet_headers(packet_scan(files(spark, {"c": FILE_HEADER + b"".join(record(p, frac=i) for i, p in enumerate(made))})))
+
+
+GET = b"GET /a HTTP/1.1\r\nHost: h\r\n\r\n"
+FOUND = b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nhi"
+
+
+def test_reused_ports_keep_the_first_file(spark):
+    headers = http_capture(spark, (True, 100, 2, b""), (False, 200, 2, b""), (True, 101, 24, GET), (False, 201, 24, FOUND),
+                           (True, 900000, 2, b""), (False, 800000, 2, b""), (False, 800001, 24, FOUND.replace(b"hi", b"no")))
+    assert bytes(recovered_files(headers).collect()[0]["content"]) == b"hi"
+
+
+def test_capture_that_begins_with_the_response(spark):
+    headers = http_capture(spark, (False, 201, 24, FOUND), (True, 101, 24, GET))
+    row = recovered_files(headers).collect()[0]
+    assert (row["filename"], bytes(row["content"]), row["src_port"]) == ("/a", b"hi", 80)
+
+
+def test_response_of_unknown_length_is_no_file(spark):
+    headers = http_capture(spark, (True, 101, 24, GET), (False, 201, 24, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n0\r\n\r\n"))
+    assert recovered_files(headers).count() == 0
+    assert [r["status"] for r in http_transactions(headers).collect()] == [200]
+
+
+def test_status_is_known_when_the_headers_are_cut_off(spark):
+    headers = http_capture(spark, (True, 101, 24, GET), (False, 201, 24, b"HTTP/1.1 404 Not Found\r\nContent-Le"))
+    assert [r["status"] for r in http_transactions(headers).collect()] == [404]
+
+
+def test_traffic_just_before_the_hour_stays_in_it(spark):
+    from capturelake.operators.connections import _hour_of_ns
+
+    df = spark.createDataFrame([(1770001200000000000 - 100,)], "t bigint")
+    assert df.select(_hour_of_ns(df["t"]).cast("bigint")).first()[0] == 1770001200 - 3600

@@ -66,11 +66,10 @@ def test_chunk_65535_is_an_ordinary_chunk(spark):
 
 
 def test_ordered_chunks_keep_first_arrival(spark):
-    values = [chunk(39956457, b"tt"), chunk(97956545, b"aa"), chunk(-15674, b"bb"),
-              chunk(6357455, b"sa"), chunk(5897455, b"sa"), chunk(6357455, b"zz"), trailer(1)]
+    values = [chunk(2, b"late"), trailer(3), chunk(0, b"first"), chunk(-7, b"below zero"), chunk(0, b"again")]
     rows = sorted(ordered_chunks(decode_frames(messages(spark, values))).collect(), key=lambda r: r["position"])
-    assert [r["seq"] for r in rows] == [-15674, -1, 5897455, 6357455, 39956457, 97956545]
-    assert bytes([r for r in rows if r["seq"] == 6357455][0]["payload"]) == b"sa"
+    assert [r["seq"] for r in rows] == [-7, -1, 0, 2]
+    assert bytes(rows[2]["payload"]) == b"first"
 
 
 def test_missing_chunk_ranges(spark):
