@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from capturelake.operators.frames import decode_frames
 from capturelake.operators.transfers import transfer_audit
 from capturelake.streaming import jobs as sj
-from capturelake.testing import normalised_rows
+from sql_compare import normalised_rows
 
 
 def split_log(spark, tables, parts=3):
@@ -71,7 +71,7 @@ def test_reassembly_emits_each_transfer_once_across_restart(spark, small_tables)
 
 def test_ingest_and_windows_over_batches_match_sql(spark, small_tables):
     from capturelake.plans.frame_jobs import STREAM_INGEST_CELLS_SQL, STREAM_SENDER_VOLUME_WINDOWS_SQL
-    from capturelake.testing import compare, duckdb_connection
+    from sql_compare import compare, duckdb_connection
 
     folder, _ = split_log(spark, small_tables)
     work = tempfile.mkdtemp(prefix="stream-ingest-")
