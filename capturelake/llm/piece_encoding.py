@@ -26,7 +26,7 @@ from capturelake.sources.tables import read_table
 SPACE = "▁"
 RESULT = "struct<tokens:array<int>,restored:boolean>"
 #: Characters of text that are encoded together.
-SLICE_CHARS = 4 << 20
+SLICE_CHARS = 2 << 20
 _CACHE_BITS = 22
 #: Words whose tokens a task remembers; beyond it, it starts afresh.
 _KEPT_WORDS = 500_000
