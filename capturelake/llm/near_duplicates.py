@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from capturelake.llm.stored import stored
-from capturelake.llm.texts import WHITE_SPACE, Words, column, lists, map_texts, mix
+from capturelake.llm.texts import WHITE_SPACE, Words, column, free_name, lists, map_texts, mix
 from capturelake.operators.graphs import connected_components
 from capturelake.sources.tables import read_table
 
@@ -265,7 +265,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     grouped = groups.join(sets, F.col("node") == F.col("set_id")).select("set_id", "component", "first", "copies", "size")
     sizes = grouped.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("total") / BLOCK_SHINGLES))
-    known = grouped.join(sizes, "component").withColumn("n_blocks", blocks).drop("size", "n", "total")
+    # Written first, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
+    known = stored(grouped.join(sizes, "component").withColumn("n_blocks", blocks).drop("node", "size", "n", "total"), "grouped-sets")
     read = rows.join(known, F.col("doc_id") == F.col("first"))
     listed = map_texts(read, "text", "found", StructType.fromDDL("r struct<id:bigint,shingles:array<bigint>>")[0].dataType,
                        lambda: _shingle_lists, keep=["set_id", "component", "copies", "n_blocks"])
@@ -303,8 +304,12 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
 
     Rows without id stay, and of rows that repeat both id and text one stays.
     """
-    spare = near_duplicates(documents).where("class_id != doc_id").select(F.col("doc_id").alias("spare_id")).distinct()
-    kept = documents.join(spare, documents["doc_id"] == F.col("spare_id"), "left_anti")
-    repeated = documents.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
-    once = kept.join(repeated, kept["doc_id"] == F.col("again"), "left_anti")
-    return once.unionByName(kept.join(repeated, kept["doc_id"] == F.col("again"), "left_semi").dropDuplicates(["doc_id", "text"]))
+    marked_id = free_name(documents, "marked_id")
+    marked = near_duplicates(documents).where("doc_id is not null").groupBy("doc_id").agg(
+        F.max(F.col("class_id") != F.col("doc_id")).alias("spare"), (F.count("*") > 1).alias("repeated"))
+    # Written first, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
+    marked = stored(marked.where("spare or repeated").withColumnRenamed("doc_id", marked_id), "spare-documents")
+    same_id = documents["doc_id"] == marked[marked_id]
+    once = documents.join(marked, same_id, "left_anti")
+    repeated = documents.join(marked.where("repeated and not spare"), same_id, "left_semi")
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
