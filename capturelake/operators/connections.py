@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capturelake.operators.gaps import previous_value, running_sum
+from capturelake.operators.graphs import connected_components
 from capturelake.session import checkpoint_root
 
 #: Well-known service ports that label a connection (FTP, SMTP, HTTP, POP3, IMAP).
@@ -186,26 +187,10 @@ def heavy_connections(headers: DataFrame, share: float = 0.01) -> DataFrame:
 def contact_components(headers: DataFrame) -> DataFrame:
     """Connected components of the address graph, labelled by the least address text.
 
-    Label propagation: every round each address takes the least label among
-    itself and its neighbours (a combinable ``min`` per address, so a hub does not
-    overload one task); labels are checkpointed each round to cut lineage.  Labels
-    only decrease, so the loop ends once a round changes nothing.
+    The number of rounds grows with the logarithm of the longest chain of hosts.
     """
     checkpoint_root(headers.sparkSession)
-    conns = connections(headers).select("src_ip", "dst_ip")
-    edges = (conns.select(F.col("src_ip").alias("a"), F.col("dst_ip").alias("b"))
-             .unionByName(conns.select(F.col("dst_ip").alias("a"), F.col("src_ip").alias("b")))
-             .distinct()).checkpoint()
-    labels = edges.select(F.col("a").alias("ip")).distinct().withColumn("label", F.col("ip")).checkpoint()
-    while True:
-        proposals = (edges.join(labels.withColumnRenamed("ip", "b"), "b")
-                     .select(F.col("a").alias("ip"), "label")
-                     .unionByName(labels))
-        new = proposals.groupBy("ip").agg(F.min("label").alias("label")).checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "ip")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("ip", F.col("label").alias("component"), "component_size")
+    contacts = connections(headers).select(F.col("src_ip").alias("a"), F.col("dst_ip").alias("b"))
+    labels = connected_components(contacts).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("ip"), "component", "component_size")

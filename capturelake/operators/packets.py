@@ -249,6 +249,15 @@ def _census_batches(batches):
             ("n_records", pa.int64()), ("truncated", pa.bool_())]))
 
 
+def capture_formats(files: DataFrame) -> DataFrame:
+    """path and format (``pcap``, ``pcapng``, ``empty``, ``unknown``) per file, from its size and first bytes."""
+    size = F.coalesce(F.octet_length("content"), F.lit(0))
+    magic = F.hex(F.col("content").substr(1, 4))
+    return files.select("path", F.when(size == 0, "empty")
+                        .when((size >= 24) & magic.isin([m.hex().upper() for m in PCAP_MAGIC]), "pcap")
+                        .when(magic == PCAPNG_MAGIC.hex().upper(), "pcapng").otherwise("unknown").alias("format"))
+
+
 def capture_format_census(files: DataFrame) -> DataFrame:
     """Format, byte order, precision, snap length, link type, records and truncation per file."""
     return spread_files(files.select("path", "content")).mapInArrow(_census_batches, CENSUS_SCHEMA)

@@ -64,7 +64,7 @@ def capture_scan_job(spark: SparkSession, tables_dir: str, folder: str | None =
 def packet_scan_job(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
     """Packets of every readable capture; files that could not be read go to their own table."""
     files = capture_files(spark, tables_dir)
-    unreadable = pk.capture_format_census(files).where(F.col("format") != "pcap").select("path", "format")
+    unreadable = pk.capture_formats(files).where(F.col("format") != "pcap")
     target = report_dir or shared_dir(spark, "unreadable-captures")
     unreadable.write.mode("overwrite").parquet(target)
     log.info("unreadable capture files: %d (listed in %s)", spark.read.parquet(target).count(), target)

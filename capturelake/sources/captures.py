@@ -37,9 +37,20 @@ def capture_bodies(files: DataFrame) -> DataFrame:
                         byte_slice(F.col("content"), FILE_HEADER_BYTES).alias("body"))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark itself would add, so tasks write where Spark reads."""
+    context = spark.sparkContext
+    found = context._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(found).toString()
+
+
 def _filesystem(out_dir: str):
+    """The Arrow file system of a location, and the path in it; Spark's ``s3a`` and ``s3n`` are Arrow's ``s3``."""
     from pyarrow import fs as pafs
 
+    for scheme in ("s3a://", "s3n://"):
+        if out_dir.startswith(scheme):
+            out_dir = "s3://" + out_dir.removeprefix(scheme)
     if "://" in out_dir:
         return pafs.FileSystem.from_uri(out_dir)
     return pafs.LocalFileSystem(), out_dir.removeprefix("file:")
@@ -56,6 +67,7 @@ def export_files(rows: DataFrame, out_dir: str, extra_columns: tuple[str, ...] =
     fields = list(MANIFEST_SCHEMA.fields) + [rows.schema[c] for c in extra_columns]
     schema = T.StructType(fields)
     keep = list(extra_columns)
+    target = qualified_path(rows.sparkSession, out_dir)
 
     def write(batches):
         import hashlib
@@ -63,7 +75,7 @@ def export_files(rows: DataFrame, out_dir: str, extra_columns: tuple[str, ...] =
 
         import pandas as pd
 
-        filesystem, root = _filesystem(out_dir)
+        filesystem, root = _filesystem(target)
         filesystem.create_dir(root, recursive=True)
         for pdf in batches:
             out = {"file_name": [], "n_bytes": [], "md5": []}
@@ -104,6 +116,7 @@ def export_chunk_rows(rows: DataFrame, out_dir: str, key_col: str = "transfer_ke
     """
     schema = T.StructType(list(MANIFEST_SCHEMA.fields) + [
         T.StructField(key_col, T.StringType()), T.StructField("n_chunks", T.IntegerType())])
+    target = qualified_path(rows.sparkSession, out_dir)
 
     def write(batches):
         import hashlib
@@ -111,7 +124,7 @@ def export_chunk_rows(rows: DataFrame, out_dir: str, key_col: str = "transfer_ke
 
         import pyarrow as pa
 
-        filesystem, root = _filesystem(out_dir)
+        filesystem, root = _filesystem(target)
         filesystem.create_dir(root, recursive=True)
         out = {"file_name": [], "n_bytes": [], "md5": [], key_col: [], "n_chunks": []}
         cur = {"key": None, "name": None, "sink": None, "part": None, "n": 0}

@@ -3,6 +3,7 @@
 from collections import Counter
 
 from capturelake.plans import capture_jobs
+from capturelake.sources.captures import qualified_path
 
 
 def test_analysis_summary_matches_individual_jobs(spark, small_tables, tmp_path):
@@ -23,3 +24,15 @@ def test_analysis_summary_matches_individual_jobs(spark, small_tables, tmp_path)
             assert row["n_packets"] == row["n_connections"] == row["n_files"] == row["n_alerts"] == 0
     for table in ("connections", "recovered_files", "alerts"):
         assert spark.read.parquet(str(tmp_path / table)).count() >= 0
+
+
+def test_exports_go_to_the_storage_that_spark_reads(spark):
+    assert qualified_path(spark, "/exports/captures") == "file:/exports/captures"
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    before = settings.get("fs.defaultFS")
+    settings.set("fs.defaultFS", "viewfs://store/")
+    settings.set("fs.viewfs.mounttable.store.link./exports", "file:///tmp")
+    try:
+        assert qualified_path(spark, "/exports/captures") == "viewfs://store/exports/captures"
+    finally:
+        settings.set("fs.defaultFS", before)

@@ -3,7 +3,7 @@ import struct
 
 from capturelake.operators.connections import connections
 from capturelake.operators.http import http_transactions, recovered_files
-from capturelake.operators.packets import capture_format_census, packet_headers, packet_scan
+from capturelake.operators.packets import capture_format_census, capture_formats, packet_headers, packet_scan
 
 FILE_HEADER = bytes.fromhex("D4C3B2A1020004000000000000000000FFFF000001000000")
 UDP_PACKET = bytes.fromhex(
@@ -59,6 +59,7 @@ def test_byte_orders_precisions_and_truncation(spark):
     assert census["big"]["byte_order"] == "big" and census["nano"]["precision"] == "ns"
     assert census["head"]["n_records"] == 0 and census["ng"]["format"] == "pcapng"
     assert census["text"]["format"] == "unknown"
+    assert {r["path"]: r["format"] for r in capture_formats(df).collect()} == {p: r["format"] for p, r in census.items()}
 
 
 def eth_ip_tcp(src, dst, sport, dport, seq, flags, payload=b"", options=b""):
