@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from capturelake.operators.alerts import alert_summary_by_rule
+from capturelake.operators.http import recovered_file_digests
 from capturelake.plans import capture_jobs
 from capturelake.sources.captures import qualified_path
 
@@ -36,3 +38,18 @@ def test_exports_go_to_the_storage_that_spark_reads(spark):
         assert qualified_path(spark, "/exports/captures") == "viewfs://store/exports/captures"
     finally:
         settings.set("fs.defaultFS", before)
+
+
+def test_alert_summary_counts_silent_rules_too(spark):
+    alerts = spark.createDataFrame([("a", "10.0.0.1", 1, 50), ("a", "10.0.0.2", 1, 40), ("b", "10.0.0.1", 1, 60), ("b", "10.0.0.3", 2, 70)],
+                                   "path string, src_ip string, rule_id bigint, first_ts_ns bigint")
+    rules = spark.createDataFrame([(1,), (2,), (3,)], "rule_id int")
+    found = sorted(tuple(r) for r in alert_summary_by_rule(alerts, rules).collect())
+    assert found == [(1, 3, 2, 2, 40), (2, 1, 1, 1, 70), (3, 0, 0, 0, None)]
+
+
+def test_recovered_files_grouped_by_digest(spark):
+    files = spark.createDataFrame([("a", "x", b"one", "m1"), ("a", "x", b"one", "m1"), ("b", "w", b"one", "m1"), ("b", None, b"", "m2")],
+                                  "path string, filename string, content binary, md5 string")
+    found = sorted(tuple(r) for r in recovered_file_digests(files).collect())
+    assert found == [("m1", 3, 3, 2, ["w", "x"]), ("m2", 0, 1, 1, [])]
