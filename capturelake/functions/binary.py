@@ -39,6 +39,12 @@ def be_int64(b: Column, start: int) -> Column:
     return F.conv(F.hex(byte_slice(b, start, 8)), 16, -10).cast("bigint")
 
 
+def le_int32(number: Column) -> Column:
+    """The lower four bytes of an integer, lowest first."""
+    digits = F.lpad(F.hex(number.cast("bigint")), 16, "0")
+    return F.unhex(F.concat(*[F.substring(digits, at, 2) for at in (15, 13, 11, 9)]))
+
+
 def ipv4_text(b: Column, start: int) -> Column:
     """Dotted decimal text of the four bytes at ``start``."""
     return F.concat_ws(".", *[F.conv(F.hex(byte_slice(b, start + i, 1)), 16, 10) for i in range(4)])

@@ -84,7 +84,7 @@ def reassemble_partial(cells: DataFrame, family: str = "chunks", first_seq: int
     return built.select("row_key", "n_cells", F.coalesce("content", F.lit(bytearray())).alias("content"))
 
 
-def _trimmed_count(value: Column) -> Column:
+def trimmed_count(value: Column) -> Column:
     text = F.regexp_replace(value.cast("string"), r"^\s+|\s+$", "")
     return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
@@ -97,7 +97,7 @@ def cell_transfer_rows(cells: DataFrame, family: str = "chunks",
     return latest.select(
         "row_key",
         F.when(~is_trailer, _qualifier_number(F.col("qualifier"))).alias("seq"),
-        F.when(is_trailer, _trimmed_count(F.col("value"))).alias("declared"),
+        F.when(is_trailer, trimmed_count(F.col("value"))).alias("declared"),
         is_trailer.alias("is_trailer"), "value")
 
 

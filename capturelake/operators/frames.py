@@ -40,14 +40,18 @@ def message_version() -> Column:
     return F.struct("timestamp", "partition", "offset", "topic")
 
 
+def frame_sender(v: Column) -> Column:
+    """Text of the sender address at the start of a frame."""
+    return F.when(F.hex(byte_slice(v, 0, 1)) == "00", ipv4_text(v, 12)).otherwise(ipv6_text(v, 0))
+
+
 def decode_frames(messages: DataFrame) -> DataFrame:
     """Decode each message value into frame columns (one output row per input row)."""
     v = F.col("value")
     n = F.octet_length(v)
     has_key = v.isNotNull() & (n >= 24)
     has_seq = v.isNotNull() & (n >= 28)
-    sender = F.when(has_key, F.when(F.hex(byte_slice(v, 0, 1)) == "00", ipv4_text(v, 12))
-                    .otherwise(ipv6_text(v, 0)))
+    sender = F.when(has_key, frame_sender(v))
     capture_ts = F.when(has_key, be_int64(v, 16))
     seq = F.when(has_seq, be_int32(v, 24))
     is_trailer = seq == TRAILER_SEQ

@@ -286,13 +286,14 @@ def _v6(data: Column, off: Column) -> Column:
                               for i in range(8)])
 
 
-def packet_headers(packets: DataFrame) -> DataFrame:
+def packet_headers(packets: DataFrame, with_data: bool = False) -> DataFrame:
     """Ethernet, IPv4/IPv6 and TCP/UDP header fields of every Ethernet packet.
 
     ``packets`` are rows of :func:`packet_scan` with their layout columns.
     Fields of a layer whose header is absent, unknown or cut short by the
     captured length are null.  ``payload`` is the transport payload bounded by
     the IP length (so Ethernet padding is excluded) and by the captured bytes.
+    ``with_data`` keeps the whole captured packet too.
     """
     d = F.col("data")
     eth = F.octet_length(d) >= 14
@@ -315,7 +316,7 @@ def packet_headers(packets: DataFrame) -> DataFrame:
         F.when(tcp, _u(d, l4 + 8, 4)).alias("tcp_ack"),
         F.when(tcp, _u(d, l4 + 13, 1)).cast("int").alias("tcp_flags"),
         F.when(has_l4, d.substr(start + 1, F.greatest(end - start, F.lit(0)))).alias("payload"),
-        "cap_len", "orig_len")
+        "cap_len", "orig_len", *(["data"] if with_data else []))
 
 
 PACKET_HEADER_COLUMNS = ("path", "packet_no", "ts_ns", "src_mac", "dst_mac", "ethertype", "addr_family",

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from capturelake.operators import cells as cl
 from capturelake.operators.frames import frame_cells, frame_decode
-from capturelake.session import shared_dir
+from capturelake.operators.replay import frames_of_cells
+from capturelake.session import checkpoint_root, shared_dir
+from capturelake.functions.binary import be_int32
 from capturelake.sources.cells import CellTable
+from capturelake.sources.messages import conform_messages, publish_messages
 from capturelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -33,6 +36,32 @@ def key_range_scan_job(spark: SparkSession, tables_dir: str, start_key: str = "1
     return cl.key_range_scan(chunk_cells(spark, tables_dir), start_key, stop_key, family, qualifier)
 
 
+def replay_stored_transfers_job(spark: SparkSession, tables_dir: str, start_key: str | None = None, stop_key: str | None = None,
+                                topic: str = "capture-chunks-replay", bootstrap_servers: str | None = None,
+                                out_dir: str | None = None) -> DataFrame:
+    """Publish the stored chunks of a key range again as frame messages; returns what was published.
+
+    Messages go to the topic of a Kafka cluster, or else to the table ``out_dir/messages``.  Cells
+    that no frame can stand for go to ``out_dir/set_aside``.
+    """
+    checkpoint_root(spark)
+    out = out_dir or shared_dir(spark, "replay")
+    found = frames_of_cells(chunk_cells(spark, tables_dir), start_key, stop_key).checkpoint()
+    found.where("value is null").select("row_key", "qualifier", "cell_ts", "cell").write.mode("overwrite").parquet(f"{out}/set_aside")
+    framed = found.where("value is not null")
+    if bootstrap_servers:
+        publish_messages(framed, topic, "row_key", "value", bootstrap_servers)
+        return framed.select("row_key", "seq", F.lit(topic).alias("topic"), "value")
+    # An id holds the number of the task and that of the row in it, which serve as partition and offset.
+    place = framed.withColumn("id", F.monotonically_increasing_id())
+    conform_messages(place.select(
+        F.col("row_key").alias("key"), "value", F.lit(topic).alias("topic"), F.shiftright("id", 33).alias("partition"),
+        F.col("id").bitwiseAND((1 << 33) - 1).alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"))).write.mode("overwrite").parquet(f"{out}/messages")
+    return spark.read.parquet(f"{out}/messages").select(
+        F.col("key").cast("string").alias("row_key"), be_int32(F.col("value"), 24).alias("seq"), "topic", "value")
+
+
 _OBSERVED: dict[str, Observation] = {}
 
 
