@@ -26,10 +26,12 @@ from capturelake.sources.tables import read_table
 SPACE = "▁"
 RESULT = "struct<tokens:array<int>,restored:boolean>"
 #: Characters of text that are encoded together.
-SLICE_CHARS = 2 << 20
-_CACHE_BITS = 22
+SLICE_CHARS = 1 << 20
+#: New words that are indexed together.
+_INDEXED_WORDS = 40_000
+_CACHE_BITS = 21
 #: Words whose tokens a task remembers; beyond it, it starts afresh.
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 250_000
 
 
 @dataclass
@@ -203,9 +205,7 @@ class Encoder:
         return self.tokens[piece[order]], np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(ends)))])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words that were not seen lately and keep their tokens."""
-        if len(self.place) + len(words) > _KEPT_WORDS:
-            self.place, self.bounds, self.stored = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
+        """Encode words and keep their tokens."""
         spelled = [w for w in words if w[0] in self.code]
         other = [w.encode("utf-8", "surrogatepass") for w in words if w[0] not in self.code]
         tokens, bounds = self.encode_words(spelled) if spelled else (np.zeros(0, np.int32), np.zeros(1, np.int64))
@@ -223,8 +223,9 @@ class Encoder:
         new = [w for w in words if w not in self.place]
         if len(self.place) + len(new) > _KEPT_WORDS:
             new = list(words)
-        if new:
-            self._learn(new)
+            self.place, self.bounds, self.stored = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
+        for start in range(0, len(new), _INDEXED_WORDS):
+            self._learn(new[start:start + _INDEXED_WORDS])
         number = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rows)), np.int64, sum(map(len, rows)))
         count = self.bounds[number + 1] - self.bounds[number]
         ends = np.concatenate([[0], np.cumsum(count)])

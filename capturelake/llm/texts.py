@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -16,6 +17,9 @@ WHITE_SPACE = b"\t\n\x0b\x0c\r "
 #: Texts are hashed in slices of about this many bytes, so memory follows the slice, not the batch.
 SLICE_BYTES = 1 << 20
 
+#: Results are handed to Spark each time about this many bytes of text are done.
+PART_BYTES = 4 << 20
+
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _steps = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -51,12 +55,21 @@ def map_texts(rows: DataFrame, text: str, name: str, result: DataType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = prepare()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], function(batch.column(at))],
-                                             names=[*(f"c{i}" for i in range(len(keep))), "result"])
+            for part in _parts(batch, at):
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], function(part.column(at))],
+                                                 names=[*(f"c{i}" for i in range(len(keep))), "result"])
 
     return source.mapInArrow(run, StructType([*fields, StructField("result", result)])).toDF(*keep, name)
 
 
+def _parts(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``PART_BYTES`` of text each."""
+    run = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(), dtype=np.int64) // PART_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(batch)]
+    for start, stop in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(start, stop - start)
+
+
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each begins and ends (null: empty)."""
     texts = texts.fill_null("").cast(pa.large_binary())
