@@ -18,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -249,11 +249,25 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     A null or empty text is similar to nothing.  Rows without an id cannot be named: they have a
     null class and no links.  Rows that repeat an id count as documents of their own.
     """
-    rows = documents.select(column(doc_id).alias("doc_id"), column(text).cast("string").alias("text"))
+    return _classes(documents, doc_id, text).select("doc_id", F.col("lowest.doc_id").alias("class_id"), "n_links", "n_copies")
+
+
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
+def _classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, text_hash, lowest, n_links, n_copies) for each document.
+
+    An id may stand on several texts, so ``lowest`` names the first row of the class by both: (doc_id, text_hash).
+    """
+    rows = documents.select(column(doc_id).alias("doc_id"), _text_hash(column(text)).alias("text_hash"), column(text).cast("string").alias("text"))
     kind = StructType.fromDDL("r struct<set_id:bigint,size:int,bands:array<bigint>,signature:binary>")[0].dataType
-    sketches = stored(map_texts(rows, "text", "s", kind, lambda: _sketches, keep=["doc_id"]).select("doc_id", "s.*"), "sketches")
+    sketches = stored(map_texts(rows, "text", "s", kind, lambda: _sketches, keep=["doc_id", "text_hash"]).select("doc_id", "text_hash", "s.*"), "sketches")
     named = sketches.where("doc_id is not null and set_id is not null")
-    sets = named.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"))
+    texts = named.groupBy("set_id", "doc_id", "text_hash").agg(F.count("*").alias("n"), F.first("size").alias("size"))
+    sets = texts.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min_by("n", F.struct("doc_id", "text_hash")).alias("repeats"),
+                                       F.sum("n").alias("copies"), F.first("size").alias("size"))
 
     bands = named.groupBy("set_id").agg(F.first("bands").alias("bands")).select("set_id", F.explode("bands").alias("band"))
     buckets = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -262,12 +276,16 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     candidates = _in_blocks(members.join(marks, "set_id"), "band", F.ceil(F.col("n") / BLOCK_SETS))
     groups = connected_components(candidates.mapInArrow(_link_candidates, "a bigint, b bigint"))
 
-    grouped = groups.join(sets, F.col("node") == F.col("set_id")).select("set_id", "component", "first", "copies", "size")
+    grouped = groups.join(sets, F.col("node") == F.col("set_id")).select("set_id", "component", "first", "repeats", "copies", "size")
     sizes = grouped.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("total") / BLOCK_SHINGLES))
     # Written first, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
-    known = stored(grouped.join(sizes, "component").withColumn("n_blocks", blocks).drop("node", "size", "n", "total"), "grouped-sets")
-    read = rows.join(known, F.col("doc_id") == F.col("first"))
+    known = stored(grouped.join(sizes, "component").withColumn("n_blocks", blocks)
+                   .select("set_id", "component", "copies", "n_blocks", "repeats", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "grouped-sets")
+    texts_of = lambda sets: rows.join(sets, (F.col("doc_id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+    read = texts_of(known)
+    if not known.where("repeats > 1").isEmpty():  # rows that repeat id and text are read as one
+        read = texts_of(known.where("repeats = 1")).unionByName(texts_of(known.where("repeats > 1")).dropDuplicates(["set_id"]))
     listed = map_texts(read, "text", "found", StructType.fromDDL("r struct<id:bigint,shingles:array<bigint>>")[0].dataType,
                        lambda: _shingle_lists, keep=["set_id", "component", "copies", "n_blocks"])
     listed = listed.where("found.id = set_id").select("set_id", "component", "copies", "n_blocks", F.col("found.shingles").alias("shingles"))
@@ -279,10 +297,10 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     names = linked.groupBy("component").agg(F.min("first").alias("class"))
     linked = linked.join(names, "component").select("set_id", "links", "class")
     result = sets.join(linked, "set_id", "left").select(
-        "set_id", F.coalesce("class", "first").alias("class_id"),
+        "set_id", F.coalesce("class", "first").alias("lowest"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), (F.col("copies") - 1).alias("n_copies"))
-    out = sketches.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id")).join(result, "set_id", "left")
-    return out.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+    out = sketches.select("doc_id", "text_hash", F.when(F.col("doc_id").isNotNull(), F.col("set_id")).alias("set_id")).join(result, "set_id", "left")
+    return out.select("doc_id", "text_hash", F.coalesce("lowest", F.struct("doc_id", "text_hash")).alias("lowest"),
                       F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                       F.coalesce("n_copies", F.lit(0)).cast("long").alias("n_copies"))
 
@@ -302,14 +320,15 @@ def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate class, with its columns: the one with the lowest id.
 
-    Rows without id stay, and of rows that repeat both id and text one stays.
+    Rows without id stay, and of rows that repeat both id and text one stays.  Rows that share only
+    their id are judged each by its own text.
     """
-    marked_id = free_name(documents, "marked_id")
-    marked = near_duplicates(documents).where("doc_id is not null").groupBy("doc_id").agg(
-        F.max(F.col("class_id") != F.col("doc_id")).alias("spare"), (F.count("*") > 1).alias("repeated"))
+    marked_id, marked_hash = free_name(documents, "marked_id"), free_name(documents, "marked_hash")
+    marked = _classes(documents).where("doc_id is not null").groupBy("doc_id", "text_hash").agg(
+        F.max(F.col("lowest") != F.struct("doc_id", "text_hash")).alias("spare"), (F.count("*") > 1).alias("repeated"))
     # Written first, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
-    marked = stored(marked.where("spare or repeated").withColumnRenamed("doc_id", marked_id), "spare-documents")
-    same_id = documents["doc_id"] == marked[marked_id]
-    once = documents.join(marked, same_id, "left_anti")
-    repeated = documents.join(marked.where("repeated and not spare"), same_id, "left_semi")
+    marked = stored(marked.where("spare or repeated").withColumnsRenamed({"doc_id": marked_id, "text_hash": marked_hash}), "spare-documents")
+    same_row = (documents["doc_id"] == marked[marked_id]) & (_text_hash(documents["text"]) == marked[marked_hash])
+    once = documents.join(marked, same_row, "left_anti")
+    repeated = documents.join(marked.where("repeated and not spare"), same_row, "left_semi")
     return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))

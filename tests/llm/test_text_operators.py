@@ -67,6 +67,18 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_near_duplicates_under_repeated_ids(spark):
+    base = WORDS[:60]
+    near, other, alone = (" ".join(w) for w in (base[:-1] + ["x"], base[:-1] + ["y"], WORDS[100:160]))
+    rows = spark.createDataFrame([(3, " ".join(base)), (5, near), (5, alone), (6, near), (7, other), (7, other), (8, alone + " z"), (9, near), (9, other)],
+                                 "doc_id bigint, text string")
+    assert sorted(map(tuple, near_duplicates.without_near_duplicates(rows).collect())) == [(3, " ".join(base)), (5, alone)]
+    twice = spark.createDataFrame([(5, near), (5, near), (6, other), (7, alone), (7, near)], "doc_id bigint, text string")
+    assert sorted((r["doc_id"], r["n_links"]) for r in near_duplicates.near_duplicates(twice).collect()) == [(5, 3), (5, 3), (6, 3), (7, 0), (7, 3)]
+    same_id = spark.createDataFrame([(1, near), (1, other)], "doc_id bigint, text string")
+    assert near_duplicates.without_near_duplicates(same_id).count() == 1
+
+
 def test_pruning_keeps_pairs_that_may_reach_the_threshold():
     limits = [near_duplicates.least_matches(n) for n in (25, 50, 100, 150)]
     assert limits == sorted(limits) and all(m < 0.8 * n for m, n in zip(limits, (25, 50, 100, 150))) and limits[-1] > 90
