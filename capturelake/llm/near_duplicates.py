@@ -31,8 +31,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: 30 bands of 5 values miss a pair at the threshold once in 150,000.
 BANDS, ROWS = 30, 5
-#: Pairs are dropped once they reach the threshold with less than this probability.
-TOLERANCE = 1e-4
+#: Pairs are dropped once they reach the threshold with less than this probability.  As this is asked at
+#: several steps, it is far below what banding misses: pruning loses one pair at the threshold in 1.3 million.
+TOLERANCE = 1e-7
 #: MinHash values compared between two decisions.
 STEP = 25
 #: Sets, and shingles, in a block of a bucket or group.

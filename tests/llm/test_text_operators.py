@@ -2,6 +2,7 @@
 
 import re
 import zlib
+from math import comb
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +85,19 @@ def test_pruning_keeps_pairs_that_may_reach_the_threshold():
     assert limits == sorted(limits) and all(m < 0.8 * n for m, n in zip(limits, (25, 50, 100, 150))) and limits[-1] > 90
 
 
+def test_pruning_misses_fewer_pairs_than_banding():
+    step, rate, missed, left = near_duplicates.STEP, near_duplicates.SIMILARITY, 0.0, {0: 1.0}
+    for compared in range(step, near_duplicates.BANDS * near_duplicates.ROWS + 1, step):
+        after: dict[int, float] = {}
+        for same, chance in left.items():
+            for m in range(step + 1):
+                after[same + m] = after.get(same + m, 0.0) + chance * comb(step, m) * rate ** m * (1 - rate) ** (step - m)
+        least = near_duplicates.least_matches(compared)
+        missed += sum(chance for same, chance in after.items() if same < least)
+        left = {same: chance for same, chance in after.items() if same >= least}
+    assert missed < (1 - rate ** near_duplicates.ROWS) ** near_duplicates.BANDS
+
+
 PERSONAL = [  # invented addresses and numbers
     "write to a.b+c@mail.example.org_x@y.example or 10.0.0.300, 10.0.0.30.", "card 4111 1111 1111 1111, not 4111 1111 1111 1112",
     "call +1 (202) 555-0143 now", "account GB82 WEST 1234 5698 7654 32 and GB82 WEST 1234 5698 7654 33", "ssn 123-45-6789; part 123-45-6789" + " " * 60,
