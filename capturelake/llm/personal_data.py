@@ -1,6 +1,6 @@
 """Find and mask personal data with patterns, checksums and context words, in built-in expressions only.
 
-A pattern proposes spans, a check of the matched characters confirms them, and words shortly before
+A pattern proposes spans, a check of the matched characters confirms them, and words close to
 the span raise its score.  Kinds that a pattern and its check settle are always reported.  The
 others need a score of at least ``LEAST_SCORE``.
 """
@@ -17,8 +17,15 @@ from capturelake.llm.texts import column, free_name
 from capturelake.sources.tables import read_table
 
 LEAST_SCORE = 0.7
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count.
 CONTEXT = 40
+#: Countries by the length of their account numbers (IBAN), so that a number ends where its country's do.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -45,6 +52,12 @@ def passes_mod97(value: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(moved)), F.lit(0), add) == 1
 
 
+def iban_pattern() -> str:
+    """A country code, two check digits and as many more characters as the country has, with or without spaces."""
+    numbers = "|".join(rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?:{numbers})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data.
@@ -69,7 +82,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9][0-9 -]{11}",
          lambda v: F.when(F.length(digits_of(v)).between(13, 19), passes_luhn(digits_of(v))).otherwise(False)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda v: F.length(digits_of(v)).between(9, 15)),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", passes_mod97, 0.9, "iban|account|konto|compte|cuenta"),
+    Kind("iban", iban_pattern(), "[A-Z]{2}[0-9]{2}", passes_mod97, 0.9, "iban|account|konto|compte|cuenta"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]",
          lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$"), 0.4, "ssn|social security|tax id|national id"),
 )
@@ -89,8 +102,9 @@ def spans_of(text: Column, kind: Kind) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
         end = start + F.length(pair["value"])
-        before = F.lower(F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT))))
-        score = F.when(before.rlike(kind.context), 1.0).otherwise(kind.score) if kind.context else F.lit(kind.score)
+        before = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
+        around = F.lower(F.concat(before, F.lit("\n"), F.substring(text, end + 1, F.lit(CONTEXT))))
+        score = F.when(around.rlike(kind.context), 1.0).otherwise(kind.score) if kind.context else F.lit(kind.score)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.cast("double").alias("score"))
         good = pair["value"].isNotNull() & kind.confirm(pair["value"])
         good = good & (score >= LEAST_SCORE) if kind.context else good

@@ -117,6 +117,16 @@ def test_personal_data_spans_and_masks(spark):
     assert masked[2]["text"] == "call <phone> now" and masked[8]["text"] is None and masked[0]["personal_data"] == "p"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    texts = [  # invented letters with well-known sample numbers
+        "IBAN GB82WEST12345698765432 Please pay", "DE89 3704 0044 0532 0130 00 BIC COBADEFF", "to DE89 3704 0044 0532 0130 00 2024",
+        "123-45-6789 is my SSN", "123-45-6789 is a part", "NO93 8601 1117 947 AND MORE", "GB82WEST123456987654321"]
+    found = by_id(personal_data.with_personal_data(documents(spark, texts), "found"))
+    spans = [[texts[i][s["start"]:s["end"]] for s in found[i]["found"] if s["kind"] in ("iban", "national_id")] for i in range(len(texts))]
+    german = "DE89 3704 0044 0532 0130 00"
+    assert spans == [["GB82WEST12345698765432"], [german], [german], ["123-45-6789"], [], ["NO93 8601 1117 947"], []]
+
+
 def test_one_more_shard_only_takes_rows(spark):
     docs = documents(spark, [f"text {i}" for i in range(500)]).union(documents(spark, [None, "é", "é"])).union(documents(spark, [None]))
     rows = sharding.shard_slots(docs, 7).collect()
