@@ -54,3 +54,38 @@ def test_licences_come_from_the_nearest_directory(spark):
     found = sorted((r["path"] or "", r["licence"], r["licence_from"]) for r in with_licences(spark.createDataFrame(rows, "path string, text string")).collect())
     assert found == [("", None, None), ("q/none.c", None, None), ("r/LICENSE", "MIT", "r/LICENSE"), ("r/a/b/LICENSE.txt", "Apache-2.0", "r/a/b/LICENSE.txt"),
                      ("r/a/b/c/z.c", "Apache-2.0", "r/a/b"), ("r/a/b/own.c", "MIT", "r/a/b/own.c"), ("r/a/y.c", "MIT", "r"), ("r/x.c", "MIT", "r"), ("r/x.c", "MIT", "r")]
+
+
+BSD = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ * 1. Redistributions of source code must retain the above copyright notice,
+ *    this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+{} *
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+ * AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+GNU = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version."""
+NOTICES = [
+    ("BSD-3-Clause", "// SPDX-License-Identifier: BSD-3-Clause"), ("GPL-3.0", "# SPDX-License-Identifier: GPL-3.0-or-later"), ("MPL-2.0", "/* SPDX-License-Identifier: MPL-2.0 */"),
+    ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0"), ("Zlib", "// SPDX-License-Identifier: Zlib"), ("MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0"),
+    ("GPL-2.0", GNU.format("General Public License", 2)), ("GPL-3.0", GNU.format("General Public License", 3)), ("AGPL-3.0", GNU.format("Affero General Public License", 3)),
+    ("LGPL-2.1", GNU.format("Lesser General Public License", 2.1)), ("LGPL-3.0", GNU.format("Lesser General Public License", 3)),
+    ("BSD-2-Clause", BSD.format("")), ("BSD-3-Clause", BSD.format(" * 3. Neither the name of the copyright holder nor the names of its\n *    contributors may be used to endorse or promote products derived from\n"
+                                                                 " *    this software without specific prior written permission.\n")),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software without restriction"),
+    ("MPL-2.0", " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License."),
+    ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc."),
+    (None, "Released under the Example License"), (None, "Copyright 2020 A. Writer. All rights reserved.")]
+
+
+def test_usual_forms_of_notices_name_their_licence(spark):
+    rows = [(f"{i:02}/x.c", f"/*\n{text}\n */\nint x;") for i, (_, text) in enumerate(NOTICES)]
+    found = sorted((r["path"], r["licence"]) for r in with_licences(spark.createDataFrame(rows, "path string, text string")).collect())
+    assert found == [(path, licence) for (path, _), (licence, _) in zip(rows, NOTICES)]
