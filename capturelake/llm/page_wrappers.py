@@ -38,6 +38,10 @@ AROUND_TAGS = frozenset("nav footer aside form button dialog menu head".split())
 AROUND_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu "
                          "nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsored subscribe widget".split())
 ARTICLE_TAGS = ("article", "main")
+#: Elements that hold articles whatever their class says, as in <body class="has-sidebar">.
+NEVER_AROUND = frozenset(("", "html", "body", *ARTICLE_TAGS))
+#: Text that is more than separators and entities.
+WORDED = re.compile(r"(?:&#?\w+;|[\W_])*+\w")
 
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(?P<unseen>{UNSEEN})\b[^>]*+>.*?(?:</(?P=unseen)\s*>|\Z)"
                    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*+)(?P<rest>(?:[^<>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*+>|(?P<text>[^<]++|<)",
@@ -55,7 +59,7 @@ class Element:
         words = re.findall(r"[a-z]+", names.lower())
         self.label = ".".join([tag, *words])
         self.parts: list[str | Element] = []
-        self.around = tag in AROUND_TAGS or not AROUND_WORDS.isdisjoint(words)
+        self.around = _marks_surroundings(tag, words)
 
 
 def parse(html: str) -> Element:
@@ -87,8 +91,11 @@ def parse(html: str) -> Element:
     return root
 
 
-def blocks(element: Element, everything: bool = False) -> Iterator[str]:
-    """The text of each block below ``element`` in page order, without what surrounds an article."""
+def blocks(element: Element, everything: bool = False, kept: frozenset[str] = frozenset()) -> Iterator[str]:
+    """The text of each block below ``element`` in page order, without what surrounds an article.
+
+    Elements with a label in ``kept`` are no surroundings.
+    """
     stack, line = [iter(element.parts)], []
     while stack:
         for part in stack[-1]:
@@ -97,7 +104,7 @@ def blocks(element: Element, everything: bool = False) -> Iterator[str]:
                 continue
             yield " ".join(unescape("".join(line)).split())
             line = []
-            if everything or not part.around:
+            if everything or not part.around or part.label in kept:
                 stack.append(iter(part.parts))
                 break
         else:
@@ -114,7 +121,7 @@ def wrapper_of(element: Element, depth: int = 0) -> list:
     for part in element.parts:
         if isinstance(part, str):
             size = len(part.strip("\1 \n\t"))
-            text, links = text + size, links + (size if part[0] == "\1" else 0)
+            text, links = text + size, links + (size if part[0] == "\1" or not WORDED.match(part) else 0)
         elif depth < 60:
             parts.append(wrapper_of(part, depth + 1))
     return [element.label, False, False, text, links, fold(parts)]
@@ -173,14 +180,19 @@ def article_path(wrapper: list) -> list[str]:
     """Labels from the top of the page down to the element that holds the host's articles.
 
     That is the article element with most text outside links.  A host without one keeps its articles
-    where, going down, one element still holds most of the page's text.
+    where, going down, more than one element has text outside links, apart from surroundings.
     """
+    kept = text_holders(wrapper)
+
+    def around(w: list) -> bool:
+        return _around(w[0]) and w[0] not in kept
+
     def prose(w: list) -> int:
-        return 0 if _around(w[0]) else w[3] - w[4] + sum(map(prose, w[5]))
+        return 0 if around(w) else w[3] - w[4] + sum(map(prose, w[5]))
 
     def named(w: list, path: list[str]) -> Iterator[tuple[int, list[str]]]:
         for part in w[5]:
-            if not _around(part[0]):
+            if not around(part):
                 if part[0].split(".")[0] in ARTICLE_TAGS:
                     yield prose(part), [*path, part[0]]
                 yield from named(part, [*path, part[0]])
@@ -188,38 +200,60 @@ def article_path(wrapper: list) -> list[str]:
     found = max(named(wrapper, []), key=lambda x: (x[0], len(x[1])), default=None)
     if found and found[0]:
         return found[1]
-    path, here, total = [], wrapper, prose(wrapper)
-    while here[5]:
-        part = max(here[5], key=prose)
-        if part[2] or prose(part) < 0.7 * total or part[0].split(".")[0] in ("p", "table", "ul", "ol"):
+    path, here = [], wrapper
+    while here[3] == here[4]:
+        texts = [part for part in here[5] if prose(part)]
+        if len(texts) != 1 or texts[0][2] or texts[0][0].split(".")[0] in ("p", "table", "ul", "ol"):
             break
-        path, here = [*path, part[0]], part
+        here = texts[0]
+        path.append(here[0])
     return path
 
 
+def text_holders(wrapper: list) -> frozenset[str]:
+    """Labels that sound like surroundings, of elements that hold most of the host's text outside links."""
+    sizes: dict[str, int] = {}
+
+    def size(w: list) -> int:
+        total = w[3] - w[4] + sum(map(size, w[5]))
+        if _around(w[0]):
+            sizes[w[0]] = max(total, sizes.get(w[0], 0))
+        return total
+
+    total = size(wrapper)
+    return frozenset(label for label, n in sizes.items() if 2 * n > total)
+
+
+def _marks_surroundings(tag: str, words: list[str]) -> bool:
+    return tag not in NEVER_AROUND and (tag in AROUND_TAGS or not AROUND_WORDS.isdisjoint(words))
+
+
 def _around(label: str) -> bool:
     tag, *words = label.split(".")
-    return tag in AROUND_TAGS or not AROUND_WORDS.isdisjoint(words)
+    return _marks_surroundings(tag, words)
 
 
-def main_text(html: str, path: list[str] | None) -> str:
+def main_text(html: str, path: list[str] | None, kept: frozenset[str] = frozenset()) -> str:
     """The text at ``path``; a page that lacks it is read by the wrapper of itself alone."""
     page = parse(html)
     for way in (path, None):
-        way = article_path(wrapper_of(page)) if way is None else way
-        found = [page]
+        if way is None:
+            own = wrapper_of(page)
+            way, kept = article_path(own), text_holders(own)
+        found, below_header = [page], False
         for label in way:
+            below_header |= any(isinstance(p, Element) and p.label.split(".")[0] == "header" for e in found for p in e.parts)
             found = [p for e in found for p in e.parts if isinstance(p, Element) and p.label == label]
         if found:
-            skip_headers = not way or way[-1].split(".")[0] not in ARTICLE_TAGS
+            skip_headers = not below_header and (not way or way[-1].split(".")[0] not in ARTICLE_TAGS)
             for e in found:
                 _mark_headers(e, skip_headers)
-            return " ".join(b for e in found for b in blocks(e) if b)
+            return " ".join(b for e in found for b in blocks(e, kept=kept) if b)
     return ""
 
 
 def _mark_headers(element: Element, around: bool) -> None:
-    """A header outside an article belongs to the page, one inside it to the article."""
+    """The first header outside an article belongs to the page, one inside it or further down to the article."""
     if around:
         for part in element.parts:
             if isinstance(part, Element) and part.label.split(".")[0] == "header":
@@ -259,15 +293,17 @@ def page_texts(pages: DataFrame, page_id: str = "page_id", url: str = "url", htm
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([article_path(json.loads(w.as_py())) for w in batch.column(1)], pa.list_(pa.string()))], ["of", "path"])
+            wrappers = [json.loads(w.as_py()) for w in batch.column(1)]
+            lists = [pa.array([list(find(w)) for w in wrappers], pa.list_(pa.string())) for find in (article_path, text_holders)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *lists], ["of", "path", "kept"])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page.as_py(), path.as_py()) for page, path in zip(batch.column(2), batch.column(3))]
+            texts = [main_text(page.as_py(), path.as_py(), frozenset(kept.as_py() or ())) for page, path, kept in zip(*batch.columns[2:5])]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    known = infer_wrappers(rows).mapInArrow(paths, "of string, path array<string>")
-    joined = rows.join(known, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "path")
+    known = infer_wrappers(rows).mapInArrow(paths, "of string, path array<string>, kept array<string>")
+    joined = rows.join(known, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "path", "kept")
     kind = dict(rows.dtypes)
     return joined.mapInArrow(read, f"page_id {kind['page_id']}, url {kind['url']}, text string").withColumn("n_chars", F.length("text").cast("long"))
 

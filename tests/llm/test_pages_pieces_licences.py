@@ -5,7 +5,7 @@ import os
 import pytest
 
 from capturelake.llm.licences import with_licences
-from capturelake.llm.page_wrappers import article_path, expression, main_text, merge, page_texts, parse, wrapper_of
+from capturelake.llm.page_wrappers import article_path, expression, main_text, merge, page_texts, parse, text_holders, wrapper_of
 from capturelake.llm.piece_encoding import Vocabulary, with_tokens
 
 PAGE = ("<html><head><title>T</title></head><body><nav><ul><li><a href='/x>y'>Menu</a><li>More</ul></nav><div class='cookie notice'>Accept</div>"
@@ -29,6 +29,20 @@ def test_wrapper_generalises_its_pages():
     assert main_text("<div><h2>a</h2><p>b</div>", article_path(merged)) == "a b"
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<body class='has-sidebar'><article><p>Some text</article><div class=sidebar>Side</div>", "Some text"),
+    ("<body><main class='with-banner'><p>Some text</main><nav>Go</nav>", "Some text"),
+    ("<body><article class='post comments-open'><p>Some text<div class=comments>Me</div></article>", "Some text"),
+    ("<body><article><div class='entry no-sidebar'><p>Some text</div></article><footer>End</footer>", "Some text"),
+    ("<body><form id=page><h1>Title</h1><div><p>Some longer text</div></form>", "Title Some longer text"),
+    ("<body><div class=links><a href=/>Home</a> | <a href=/b>B</a></div><div><h1>Title</h1><p class=lead>Lead</p><div><p>" + "Long text. " * 20 + "</div></div>",
+     "Title Lead" + " Long text." * 20),
+    ("<body><header>Site</header><div><header><h1>Title</h1></header><p>Some text</div>", "Title Some text")])
+def test_articles_are_whole_whatever_their_class(html, text):
+    wrapper = merge(wrapper_of(parse(html)), wrapper_of(parse(html)))
+    assert main_text(html, article_path(wrapper), text_holders(wrapper)) == text == main_text(html, None)
+
+
 @pytest.fixture(scope="module")
 def model_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
