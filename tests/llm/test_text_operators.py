@@ -152,6 +152,22 @@ def test_quality_rules_measure_and_judge(spark):
     assert quality_rules.quality_verdicts(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_quality_rules_keep_clean_documents_of_any_language(spark):
+    # invented word salad in several scripts
+    common = "и в не на что он с как это по но из".split()
+    russian = [" ".join(w for k in range(40) for w in (common[(i + k) % 12], "слово" + "абвгдежзик"[(i + k) % 10] + "клмнопрсту"[k // 4])) for i in range(12)]
+    english = ["the cat and the dog is in a house that was for it with the bird of the man to the sea " + " ".join(WORDS[i:i + 40]) for i in range(12)]
+    chinese = ["".join(chr(0x4E00 + (i * 37 + k * k) % 3000) for k in range(300)) + "。" for i in range(3)]
+    noise = " ".join("<|>#%d**" % i for i in range(80))
+    rows = [(t, lang) for texts, lang in ((russian, "ru"), (english, "en"), (chinese, "zh"), ([noise], "ru"), ([noise], "en"), ([english[0]], "ru")) for t in texts]
+    for part in (rows, [x for x in rows if x[1] != "en"]):
+        docs = spark.createDataFrame([(i, *x) for i, x in enumerate(part)], "doc_id bigint, text string, lang string")
+        found = by_id(quality_rules.quality_verdicts(docs))
+        dropped = [part[i] for i in range(len(part)) if not found[i]["kept"]]
+        assert [x for x in dropped if x[0] != english[0]] == [x for x in part if x[0] == noise]
+    assert len(found) == len(part)
+
+
 def test_toxicity_on_held_out_documents(spark):
     texts = [" ".join([*WORDS[i:i + 30], *(["vile"] if i % 3 == 0 else []), *WORDS[i + 30:i + 50]]) for i in range(300)]
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)] + [(None, 1), (5, None)], "doc_id bigint, toxic int")
