@@ -55,20 +55,23 @@ class WordVocabulary:
         signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
         words = tokens.pre_tokenizer.pre_tokenize_str("".join(" !" + c for c in signs))
         ends = {end for _, (_, end) in words}
-        symbols = "".join(c for i, c in enumerate(signs) if 3 * i + 2 not in ends)
-        self.letter, self.digit = (rf"[\p{{{kind}}}--[{symbols}]]" if symbols else rf"\p{{{kind}}}" for kind in "LN")
+        self.symbols = {c for i, c in enumerate(signs) if 3 * i + 2 not in ends}
 
     def splitter(self):
         """A function from a text to its words."""
-        word = regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{self.letter}+| ?{self.digit}+| ?[^\s{self.letter}{self.digit}]+|\s+(?!\S)|\s+")
-        if not self.added:
-            return word.findall
+        def words(letter: str, digit: str) -> regex.Pattern:
+            return regex.compile(rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?[^\s{letter}{digit}]+|\s+(?!\S)|\s+")
+
+        usual = words(r"\p{L}", r"\p{N}")
+        # A class without thousands of characters is slow, so only texts that have some of them are split with it.
+        exact = words(*(rf"[\p{{{kind}}}--[{''.join(self.symbols)}]]" for kind in "LN")) if self.symbols else usual
         mark = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
 
         def split(text: str) -> list[str]:
-            parts = mark.split(text)
-            return word.findall(text) if len(parts) == 1 else [
-                w for i, part in enumerate(parts) for w in ([part] if i % 2 else word.findall(part))]
+            word = usual if text.isascii() or self.symbols.isdisjoint(text) else exact
+            if not any(added in text for added in self.added):
+                return word.findall(text)
+            return [w for i, part in enumerate(mark.split(text)) for w in ([part] if i % 2 else word.findall(part))]
         return split
 
 
@@ -141,7 +144,8 @@ def word_table(words: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
                                              "piece": pa.array([p for _, p in vocabulary.pieces], pa.binary())}))
     encoded = words.select("word").distinct().withColumn("ids", encode("word"))
     # The vocabulary bounds the pieces, so every task can hold them.
-    tokens = encoded.select("word", F.posexplode("ids").alias("at", "id")).join(F.broadcast(pieces), "id")
+    # With the plain explode, Spark would encode every word once more to drop empty lists before "distinct".
+    tokens = encoded.select("word", F.posexplode_outer("ids").alias("at", "id")).join(F.broadcast(pieces), "id")
     found = tokens.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("at", "id", "piece"))).alias("tokens"))
     return found.select("word", F.col("tokens.id").alias("ids"), F.col("tokens.piece").alias("pieces"))
 
@@ -158,22 +162,21 @@ def encoded_and_decoded(documents: DataFrame, vocabulary: WordVocabulary, name:
     texts = documents.select(*[column(c).alias(f"c{i}") for i, c in enumerate(keep)], column(text).cast("string").alias("text"))
     split = stored(_numbered(texts, vocabulary, len(keep)), "words")
     words = split.where("words is not null").select("block", F.posexplode("words").alias("number", "word"))
-    answers = words.join(word_table(words, vocabulary), "word").select("block", "number", "ids", "pieces")
+    answers = words.join(word_table(words, vocabulary).hint("merge"), "word").select("block", "number", "ids", "pieces")
     kept = split.schema.fields[:len(keep)]
     schema = StructType([*kept, *StructType.fromDDL("result struct<tokens:array<int>,decoded:string>")])
 
     def put_back(rows: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("number").combine_chunks()
-        ids, pieces = found.column("ids").combine_chunks(), found.column("pieces").combine_chunks()
-        starts = ids.offsets.to_numpy() if len(ids) else np.zeros(1, np.int32)
-        ids, pieces = ids.values.to_numpy() if len(ids) else np.zeros(0, np.int32), pieces.values
+        ids, data = found.column("ids").combine_chunks(), [b"".join(p) for p in found.column("pieces").to_pylist()]
+        starts, ids = (ids.offsets.to_numpy(), ids.values.to_numpy()) if len(ids) else (np.zeros(1, np.int32), np.zeros(0, np.int32))
         tokens, decoded = [], []
         for value in rows.column("numbers").to_pylist():
             numbers = unpacked(np.frombuffer(value, np.uint8))
             count = starts[numbers + 1] - starts[numbers]
             places = np.arange(count.sum()) + np.repeat(starts[numbers] - np.cumsum(count) + count, count)
             tokens.append(ids[places])
-            decoded.append(b"".join(pieces.take(pa.array(places)).to_pylist()).decode("utf-8", "replace") if len(places) else "")
+            decoded.append(b"".join([data[i] for i in numbers.tolist()]).decode("utf-8", "replace"))
         result = pa.StructArray.from_arrays([lists(np.concatenate([np.zeros(0, np.int32), *tokens]), np.cumsum([0, *map(len, tokens)])),
                                              pa.array(decoded, pa.string())], ["tokens", "decoded"])
         return pa.table([*(rows.column(f.name) for f in kept), result], names=[f.name for f in schema])
