@@ -1,17 +1,16 @@
 """Byte-level BPE encoding and decoding with a table of distinct words.
 
 Such vocabularies merge characters inside a word only, so a text's tokens are those of its words in a
-row.  Texts are split and their words numbered block by block.  The distinct words of all blocks form
-one table, in which each word is encoded once, and decoded again by joining its token ids with the
-table of pieces.  A join takes both back to the blocks, and the numbers put them in the order of the
-texts.  Only numbers and distinct words are shuffled, never texts, and a frequent word counts once a block.
+row.  Each task splits its texts and keeps a table of their distinct words.  A word is encoded when it
+first occurs, and decoded again by looking its token ids up in the table of pieces.  The positions of
+the words in the texts then take ids and bytes from the table.  Nothing is shuffled: most distinct
+words are rare and occur in one task only, so a table for all tasks would move more data than it saves.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from hashlib import sha256
 from itertools import chain
 
@@ -19,18 +18,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from capturelake.llm.stored import stored
-from capturelake.llm.texts import column, lists
+from capturelake.llm.texts import lists, map_texts
 from capturelake.llm.token_alignment import byte_alphabet
 from capturelake.sources.tables import read_table
 
-#: Bytes of text whose words are numbered together.
-BLOCK_BYTES = 16 << 20
+#: Distinct words that a task keeps; beyond it, the table starts afresh.
+_KEPT_WORDS = 250_000
 
 
 class WordVocabulary:
@@ -49,8 +46,8 @@ class WordVocabulary:
         tokens = Tokenizer.from_str(self.model)
         self.added = {t["content"]: t["id"] for t in added}
         alphabet = byte_alphabet()
-        self.pieces = [(i, name.encode() if name in self.added else bytes(map(alphabet.__getitem__, name)))
-                       for name, i in tokens.get_vocab().items()]
+        names = [tokens.id_to_token(i) or "" for i in range(max(tokens.get_vocab().values()) + 1)]
+        self.pieces = [name.encode() if name in self.added else bytes(map(alphabet.__getitem__, name)) for name in names]
         # The library may know fewer letters and digits than the module regex: those that it leaves with a "!" are symbols to it.
         signs = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)])))
         words = tokens.pre_tokenizer.pre_tokenize_str("".join(" !" + c for c in signs))
@@ -75,79 +72,66 @@ class WordVocabulary:
         return split
 
 
-def packed(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Lists of numbers as binary values: seven bits a byte, low ones first, with the top bit set if more follow."""
-    sizes = 1 + sum((numbers >= 1 << 7 * k).astype(np.int64) for k in range(1, 5))
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    data = np.zeros(ends[-1], np.uint8)
-    for k in range(5):
-        rows = np.flatnonzero(sizes > k)
-        data[ends[rows] + k] = numbers[rows] >> 7 * k & 127 | (sizes[rows] > k + 1) << 7
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends[bounds].astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
-
-
-def unpacked(data: np.ndarray) -> np.ndarray:
-    """The numbers in some packed bytes."""
-    last = np.flatnonzero(data < 128)
-    start = np.concatenate([[0], last[:-1] + 1])[:len(last)]
-    shift = 7 * (np.arange(len(data)) - np.repeat(start, last - start + 1))
-    return np.add.reduceat((data & 127).astype(np.int64) << shift, start) if len(data) else np.zeros(0, np.int64)
-
-
-def _numbered(texts: DataFrame, vocabulary: WordVocabulary, keep: int) -> DataFrame:
-    """The rows with their text as numbers of words, and one more row for each block with its distinct words."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = [StructField(f.name, f.dataType) for f in texts.schema.fields[:keep]]
-    schema = StructType([*kept, *StructType.fromDDL("block bigint, numbers binary, words array<string>")])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, block = shared.value.splitter(), TaskContext.get().partitionId() << 32
-        names = [f.name for f in schema]
-        for batch in batches:
-            sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(keep)), 0).to_numpy()
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES)) + 1
-            for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
-                part = batch.slice(start, stop - start)
-                rows = [split(t) if t else [] for t in part.column(keep).to_pylist()]
-                found = pa.array(list(chain.from_iterable(rows)), pa.string()).dictionary_encode()
-                bounds = np.cumsum([0, *map(len, rows)])
-                # Frequent words get the small numbers, which take fewer bytes.
-                codes = found.indices.to_numpy()
-                order = np.argsort(-np.bincount(codes, minlength=len(found.dictionary)), kind="stable")
-                place = np.empty_like(order)
-                place[order] = np.arange(len(order))
-                same = pa.array(np.full(len(part), block))
-                yield pa.RecordBatch.from_arrays([*part.columns[:keep], same, packed(place[codes], bounds), pa.nulls(len(part), pa.list_(pa.string()))], names=names)
-                words = lists(found.dictionary.take(pa.array(order)), np.array([0, len(order)]))
-                yield pa.RecordBatch.from_arrays([*(pa.nulls(1, c.type) for c in part.columns[:keep]), pa.array([block]), pa.nulls(1, pa.binary()), words], names=names)
-                block += 1
-
-    return texts.mapInArrow(run, schema)
-
-
-def word_table(words: DataFrame, vocabulary: WordVocabulary) -> DataFrame:
-    """Each distinct ``word`` with its token ``ids`` and the ``pieces`` that these decode to."""
-    spark = words.sparkSession
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        from tokenizers import Tokenizer
+class Ragged:
+    """Many short arrays in a row, of which any can be taken by number."""
+
+    def __init__(self, kind: type):
+        self.values, self.bounds = np.zeros(0, kind), np.zeros(1, np.int64)
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.values = np.concatenate([self.values, values])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arrays with these numbers in a row, and where each begins and ends."""
+        start, size = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        return self.values[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)], ends
 
-        tokens = Tokenizer.from_str(shared.value.model)
-        tokens.no_truncation()
-        tokens.no_padding()
-        for batch in batches:
-            yield pd.Series([e.ids for e in tokens.encode_batch_fast(batch.tolist(), add_special_tokens=False)], dtype=object)
 
-    pieces = spark.createDataFrame(pa.table({"id": pa.array([i for i, _ in vocabulary.pieces], pa.int32()),
-                                             "piece": pa.array([p for _, p in vocabulary.pieces], pa.binary())}))
-    encoded = words.select("word").distinct().withColumn("ids", encode("word"))
-    # The vocabulary bounds the pieces, so every task can hold them.
-    # With the plain explode, Spark would encode every word once more to drop empty lists before "distinct".
-    tokens = encoded.select("word", F.posexplode_outer("ids").alias("at", "id")).join(F.broadcast(pieces), "id")
-    found = tokens.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("at", "id", "piece"))).alias("tokens"))
-    return found.select("word", F.col("tokens.id").alias("ids"), F.col("tokens.piece").alias("pieces"))
+class WordTable:
+    """The distinct words seen so far, with their token ids and the bytes that these decode to."""
+
+    def __init__(self, vocabulary: WordVocabulary):
+        from tokenizers import Tokenizer
+
+        self.split = vocabulary.splitter()
+        self.model = Tokenizer.from_str(vocabulary.model)
+        self.model.no_truncation()
+        self.model.no_padding()
+        self.pieces = Ragged(np.uint8)
+        self.pieces.add(np.frombuffer(b"".join(vocabulary.pieces), np.uint8), np.array([len(p) for p in vocabulary.pieces]))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.place, self.tokens, self.data = {}, Ragged(np.int32), Ragged(np.uint8)
+
+    def _learn(self, words: list[str]) -> None:
+        ids = [e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.array([len(x) for x in ids])
+        ids = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
+        data, bounds = self.pieces.take(ids)
+        self.tokens.add(ids, sizes)
+        self.data.add(data, np.diff(bounds[np.concatenate([[0], np.cumsum(sizes)])]))
+        for word in words:
+            self.place[word] = len(self.place)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The token ids of each text, and the text that they decode to."""
+        rows = [self.split(t) if t else [] for t in texts.to_pylist()]
+        words = dict.fromkeys(chain.from_iterable(rows))
+        new = [w for w in words if w not in self.place]
+        if len(self.place) + len(new) > _KEPT_WORDS:
+            self._forget()
+            new = list(words)
+        if new:
+            self._learn(new)
+        cuts = np.cumsum([0, *map(len, rows)])
+        numbers = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rows)), np.int64, cuts[-1])
+        (tokens, token_ends), (data, data_ends) = self.tokens.take(numbers), self.data.take(numbers)
+        data, at = data.tobytes(), data_ends[cuts].tolist()
+        decoded = [data[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
+        return pa.StructArray.from_arrays([lists(tokens, token_ends[cuts]), pa.array(decoded, pa.string())], ["tokens", "decoded"])
 
 
 def encoded_and_decoded(documents: DataFrame, vocabulary: WordVocabulary, name: str = "encoded", text: str = "text",
@@ -158,31 +142,9 @@ def encoded_and_decoded(documents: DataFrame, vocabulary: WordVocabulary, name:
     these tokens, as the library does by default.  ``keep`` lists the columns to return beside the
     result (all by default); a column called ``name`` is replaced.
     """
-    keep = [c for c in (documents.columns if keep is None else keep) if c != name]
-    texts = documents.select(*[column(c).alias(f"c{i}") for i, c in enumerate(keep)], column(text).cast("string").alias("text"))
-    split = stored(_numbered(texts, vocabulary, len(keep)), "words")
-    words = split.where("words is not null").select("block", F.posexplode("words").alias("number", "word"))
-    answers = words.join(word_table(words, vocabulary).hint("merge"), "word").select("block", "number", "ids", "pieces")
-    kept = split.schema.fields[:len(keep)]
-    schema = StructType([*kept, *StructType.fromDDL("result struct<tokens:array<int>,decoded:string>")])
-
-    def put_back(rows: pa.Table, found: pa.Table) -> pa.Table:
-        found = found.sort_by("number").combine_chunks()
-        ids, data = found.column("ids").combine_chunks(), [b"".join(p) for p in found.column("pieces").to_pylist()]
-        starts, ids = (ids.offsets.to_numpy(), ids.values.to_numpy()) if len(ids) else (np.zeros(1, np.int32), np.zeros(0, np.int32))
-        tokens, decoded = [], []
-        for value in rows.column("numbers").to_pylist():
-            numbers = unpacked(np.frombuffer(value, np.uint8))
-            count = starts[numbers + 1] - starts[numbers]
-            places = np.arange(count.sum()) + np.repeat(starts[numbers] - np.cumsum(count) + count, count)
-            tokens.append(ids[places])
-            decoded.append(b"".join([data[i] for i in numbers.tolist()]).decode("utf-8", "replace"))
-        result = pa.StructArray.from_arrays([lists(np.concatenate([np.zeros(0, np.int32), *tokens]), np.cumsum([0, *map(len, tokens)])),
-                                             pa.array(decoded, pa.string())], ["tokens", "decoded"])
-        return pa.table([*(rows.column(f.name) for f in kept), result], names=[f.name for f in schema])
-
-    rows = split.where("words is null").select(F.col("block").alias("own_block"), "numbers", *[f.name for f in kept])
-    return rows.groupBy("own_block").cogroup(answers.groupBy("block")).applyInArrow(put_back, schema).toDF(*keep, name)
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    result = StructType.fromDDL("r struct<tokens:array<int>,decoded:string>")[0].dataType
+    return map_texts(documents, text, name, result, lambda: WordTable(shared.value).encode, keep)
 
 
 def word_encoding_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

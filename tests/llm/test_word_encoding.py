@@ -3,11 +3,11 @@ import os
 import random
 import struct
 
-import numpy as np
+import pyarrow as pa
 import pytest
 
 from capturelake.llm import word_encoding
-from capturelake.llm.word_encoding import WordVocabulary, encoded_and_decoded, packed, unpacked, word_encoding_job
+from capturelake.llm.word_encoding import WordTable, WordVocabulary, encoded_and_decoded, word_encoding_job
 
 PIECES = ["word", "Zürich", " ", "  ", "\n", "\t", "日本語", "🙂🙃", "𝔘𝔫", "…", "don't", "we'll", "<|endoftext|>", "<|endof", "x" * 40, "é", "\r\n",
           "\x00", "12345", "Ⅷ½", "　", "\x85", "࢏", "\U000323b0", "!?"]
@@ -18,10 +18,9 @@ def file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_tokens_and_texts_equal_those_of_the_library(spark, file, tmp_path, monkeypatch):
+def test_tokens_and_texts_equal_those_of_the_library(spark, file, tmp_path):
     from tokenizers import Tokenizer
 
-    monkeypatch.setattr(word_encoding, "BLOCK_BYTES", 4000)
     pick = random.Random(7)
     texts = ["".join(pick.choices(PIECES, k=pick.randrange(1, 12))) for _ in range(800)]
     texts += [None, "", " ", "a  ", "  <|endoftext|>", "the cat sat", "the cat sat", "word " * 50_000, "y" * 5000]
@@ -46,7 +45,10 @@ def test_extra_columns_stay_and_empty_tables_give_none(spark, file):
     assert encoded_and_decoded(rows.limit(0), vocabulary).count() == 0
 
 
-def test_packed_numbers_come_back():
-    numbers = np.array([0, 1, 127, 128, 16383, 16384, 2 ** 21, 2 ** 31, 5])
-    values = packed(numbers, np.array([0, 3, 3, 9])).to_pylist()
-    assert [unpacked(np.frombuffer(v, np.uint8)).tolist() for v in values] == [[0, 1, 127], [], numbers[3:].tolist()]
+def test_a_full_word_table_starts_afresh(file, monkeypatch):
+    monkeypatch.setattr(word_encoding, "_KEPT_WORDS", 3)
+    table = WordTable(WordVocabulary(file))
+    for text in ("one two", "two three four", "one two three four five", "five one"):
+        found = table.encode(pa.array([text, text]))
+        assert found.field("decoded").to_pylist() == [text, text]
+        assert len(table.place) <= 5
