@@ -152,3 +152,32 @@ class Words:
 def lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """An Arrow array of lists that cuts ``values`` at ``bounds``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
+class Ragged:
+    """Many short arrays in a row, of which any can be taken by number."""
+
+    def __init__(self, kind: type):
+        self.values, self.bounds = np.zeros(0, kind), np.zeros(1, np.int64)
+
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.values = np.concatenate([self.values, values.astype(self.values.dtype)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes, dtype=np.int64)])
+
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arrays with these numbers in a row, and where each begins and ends."""
+        start, size = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        found = np.empty(ends[-1], self.values.dtype)
+        # Places take eight bytes a value, so only some are held at a time.
+        cuts = np.unique([*np.searchsorted(ends, np.arange(0, ends[-1], 1 << 18)), len(numbers)]).tolist()
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            found[ends[a]:ends[b]] = self.values[np.arange(ends[a], ends[b]) + np.repeat(start[a:b] - ends[a:b], size[a:b])]
+        return found, ends
+
+
+def byte_alphabet() -> dict[str, int]:
+    """The character that byte-level vocabularies write for each byte: itself if printable, else the next free one from U+0100."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}

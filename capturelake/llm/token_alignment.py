@@ -25,24 +25,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from capturelake.llm.stored import stored
-from capturelake.llm.texts import column, lists, map_texts
+from capturelake.llm.texts import Ragged, byte_alphabet, column, lists, map_texts
 from capturelake.sources.tables import read_table
 
 RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,links:array<int>>"
 SPACE = "▁"
 #: Words whose alignment a task remembers; beyond it, it starts afresh.
-_KEPT_WORDS = 200_000
+_KEPT_WORDS = 400_000
+#: Words that the libraries encode at once: their results take a few thousand bytes a word until they are copied.
+_ALIGNED_WORDS = 4_000
 #: A text is cut before a space that follows a word and has more text behind it.
 _WORDS = re.compile(r" \s*\S*(?:[^\S ]\s*\S*| \Z)*")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The character that byte-level vocabularies write for each byte: itself if printable, else the next free one from U+0100."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class TokenPairs:
     """Two vocabularies, the bytes of their tokens, and which of their tokens can end together.
 
@@ -81,61 +76,68 @@ class TokenPairs:
 
 
 class Aligner:
-    """Aligns the words of texts, and remembers them."""
+    """Aligns the words of texts, and keeps what it found."""
 
     def __init__(self, pairs: TokenPairs):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        # Spark gives a task one core, so the library needs no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.pairs = pairs
         self.first = Tokenizer.from_str(pairs.first)
         self.first.encode_special_tokens = True
         self.first.no_truncation()
         self.first.no_padding()
         self.second = SentencePieceProcessor(model_proto=pairs.second)
+        self.single = np.array(pairs.single)
+        self.a_data, self.b_data = (_ragged(tokens) for tokens in (pairs.a_bytes, pairs.b_bytes))
+        #: Every id as text, followed by each of the three separators.
+        self.spelled = _ragged([b"%d%c" % (i, c) for i in range(max(len(pairs.a_bytes), len(pairs.b_bytes))) for c in b",|;"])
         self._forget()
 
     def _forget(self) -> None:
-        self.place, self.groups = {}, []
-        self.sizes, self.bounds, self.links = np.zeros((0, 3), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int32)
-
-    def _align(self, words: list[str]) -> Iterator[tuple[str, tuple[int, int, int], list[int]]]:
-        """Groups, numbers of tokens and groups, and linked tokens of each word; no groups if its bytes are not kept."""
-        a_bytes, b_bytes, single, size = self.pairs.a_bytes, self.pairs.b_bytes, self.pairs.single, len(self.pairs.b_bytes)
-        second = self.second.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
-        for word, a, b in zip(words, self.first.encode_batch(words, add_special_tokens=False), second):
-            a_ids, b_ids, whole = a.ids, b["ids"], word.encode()
-            if b"".join([a_bytes[i] for i in a_ids]) != whole or b"".join([b_bytes[i] for i in b_ids]) != whole:
-                yield "", (0, 0, 0), []
-                continue
-            at = range(len(word) + 1) if len(whole) == len(word) else [0, *np.cumsum([len(c.encode()) for c in word]).tolist()]
-            spans = a.offsets
-            a_ends, end = [], 0
-            for i, (token, (_, stop)) in enumerate(zip(a_ids, spans)):
-                shared = (i and spans[i - 1][1] > spans[i][0]) or (i + 1 < len(spans) and spans[i + 1][0] < stop)
-                end = end + len(a_bytes[token]) if shared else at[stop]
-                a_ends.append(end)
-            b_ends, end = [], 0
-            for token, (_, stop) in zip(b_ids, b["offsets"]):
-                end = end + 1 if single[token] else at[stop + 1]
-                b_ends.append(end)
-            parts, links, i, j = [], [], 0, 0
-            for cut in sorted(set(a_ends).intersection(b_ends)):
-                k, m = a_ends.index(cut, i) + 1, b_ends.index(cut, j) + 1
-                parts.append(",".join(map(str, a_ids[i:k])) + "|" + ",".join(map(str, b_ids[j:m])))
-                links.append(a_ids[k - 1] * size + b_ids[m - 1])
-                i, j = k, m
-            yield ";".join(parts), (len(a_ids), len(b_ids), len(parts)), links
+        self.place, self.sizes = {}, np.zeros((0, 3), np.int64)
+        self.groups, self.links = Ragged(np.uint8), Ragged(np.int32)
 
     def _learn(self, words: list[str]) -> None:
-        groups, sizes, links = zip(*self._align(words))
         for word in words:
             self.place[word] = len(self.place)
-        self.groups += groups
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in links])])
-        found = np.searchsorted(self.pairs.links, np.fromiter(chain.from_iterable(links), np.int64))
-        self.links = np.concatenate([self.links, found.astype(np.int32)])
+        first = self.first.encode_batch(words, add_special_tokens=False)
+        second = self.second.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
+        # Where every character of the words, put in a row, begins in bytes.
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        at = np.concatenate([[0], np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))])
+        begins = np.cumsum([0, *map(len, words)])
+        whole = [w.encode() for w in words]
+        tokens = []
+        for ids, spans, data, shift in (([e.ids for e in first], [e.offsets for e in first], self.a_data, 0),
+                                        ([e["ids"] for e in second], [e["offsets"] for e in second], self.b_data, 1)):
+            word = np.repeat(np.arange(len(words)), [len(x) for x in ids])
+            ids = np.fromiter(chain.from_iterable(ids), np.int64, len(word))
+            span = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(word)).reshape(-1, 2)
+            joined, ends = data.take(ids)
+            bounds = ends[np.searchsorted(word, np.arange(len(words) + 1))].tolist()
+            joined = joined.tobytes()
+            kept = np.array([joined[a:b] == w for a, b, w in zip(bounds[:-1], bounds[1:], whole)])
+            coarse = at[np.minimum(begins[word] + span[:, 1] + shift, begins[word + 1])]
+            fine = at[begins[word]] + ends[1:] - np.array(bounds)[word]
+            if shift:
+                inside = self.single[ids]
+            else:
+                overlap = (word[1:] == word[:-1]) & (span[1:, 0] < span[:-1, 1])
+                inside = np.concatenate([[False], overlap]) | np.concatenate([overlap, [False]])
+            tokens.append((word, ids, np.where(inside, fine, coarse), kept))
+        kept = tokens[0][3] & tokens[1][3]
+        (a_word, a, a_end), (b_word, b, b_end) = (tuple(x[kept[word]] for x in (word, ids, ends)) for word, ids, ends, _ in tokens)
+        a_last, b_last = np.isin(a_end, b_end), np.isin(b_end, a_end)
+        group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
+        spelled = np.concatenate([3 * a + a_last, 3 * b + 2 * b_last])[np.argsort(group, kind="stable")]
+        text, ends = self.spelled.take(spelled)
+        sizes = np.stack([np.bincount(x, minlength=len(words)) for x in (a_word, b_word, a_word[a_last])], axis=1)
+        self.groups.add(text, np.diff(ends[np.concatenate([[0], np.cumsum(sizes[:, 0] + sizes[:, 1])])]))
+        self.links.add(np.searchsorted(self.pairs.links, a[a_last] * len(self.pairs.b_bytes) + b[b_last]), sizes[:, 2])
+        self.sizes = np.concatenate([self.sizes, sizes])
 
     def align(self, texts: pa.Array) -> pa.Array:
         """The alignment of each text, with links as places in the table of possible pairs."""
@@ -145,23 +147,26 @@ class Aligner:
         if len(self.place) + len(new) > _KEPT_WORDS:
             self._forget()
             new = list(words)
-        if new:
-            self._learn(new)
-        totals, groups, links = [], [], []
-        for row in rows:
-            numbers = np.fromiter(map(self.place.__getitem__, row), np.int64, len(row))
-            sizes = self.sizes[numbers]
-            if not len(row) or not sizes[:, 2].all():
-                numbers, sizes = numbers[:0], sizes[:0]
-            totals.append(sizes.sum(axis=0))
-            groups.append(";".join([self.groups[i] for i in numbers]))
-            start, count = self.bounds[numbers], sizes[:, 2]
-            links.append(self.links[np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)])
-        totals = np.array(totals, np.int64).reshape(-1, 3)
-        bounds = np.concatenate([[0], np.cumsum(totals[:, 2])])
-        return pa.StructArray.from_arrays(
-            [*(pa.array(totals[:, k]) for k in range(3)), pa.array(groups, pa.string()),
-             lists(np.concatenate([np.zeros(0, np.int32), *links]), bounds)], ["n_a", "n_b", "n_groups", "groups", "links"])
+        for start in range(0, len(new), _ALIGNED_WORDS):
+            self._learn(new[start:start + _ALIGNED_WORDS])
+        row = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
+        numbers = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rows)), np.int64, len(row))
+        changed = np.zeros(len(rows), bool)
+        changed[row[self.sizes[numbers, 2] == 0]] = True
+        row, numbers = row[~changed[row]], numbers[~changed[row]]
+        cuts = np.searchsorted(row, np.arange(len(rows) + 1))
+        totals = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(self.sizes[numbers], axis=0)])[cuts]
+        (text, ends), (links, link_ends) = self.groups.take(numbers), self.links.take(numbers)
+        text, at = text.tobytes(), ends[cuts].tolist()
+        groups = [text[a:max(a, b - 1)].decode() for a, b in zip(at[:-1], at[1:])]
+        return pa.StructArray.from_arrays([*(pa.array(np.diff(totals[:, k])) for k in range(3)), pa.array(groups, pa.string()),
+                                           lists(links, link_ends[cuts])], ["n_a", "n_b", "n_groups", "groups", "links"])
+
+
+def _ragged(values: list[bytes]) -> Ragged:
+    found = Ragged(np.uint8)
+    found.add(np.frombuffer(b"".join(values), np.uint8), np.array([len(v) for v in values]))
+    return found
 
 
 def aligned(documents: DataFrame, pairs: TokenPairs, name: str = "aligned", text: str = "text", keep: list[str] | None = None) -> DataFrame:

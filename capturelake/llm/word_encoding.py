@@ -15,19 +15,19 @@ from hashlib import sha256
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from capturelake.llm.texts import lists, map_texts
-from capturelake.llm.token_alignment import byte_alphabet
+from capturelake.llm.texts import Ragged, byte_alphabet, lists, map_texts
 from capturelake.sources.tables import read_table
 
 #: Distinct words that a task keeps; beyond it, the table starts afresh.
-_KEPT_WORDS = 250_000
+_KEPT_WORDS = 200_000
+#: Words that the library encodes at once: its results take a few thousand bytes a word until they are copied.
+_ENCODED_WORDS = 4_000
 
 
 class WordVocabulary:
@@ -72,29 +72,14 @@ class WordVocabulary:
         return split
 
 
-class Ragged:
-    """Many short arrays in a row, of which any can be taken by number."""
-
-    def __init__(self, kind: type):
-        self.values, self.bounds = np.zeros(0, kind), np.zeros(1, np.int64)
-
-    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
-        self.values = np.concatenate([self.values, values])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-
-    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The arrays with these numbers in a row, and where each begins and ends."""
-        start, size = self.bounds[numbers], self.bounds[numbers + 1] - self.bounds[numbers]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        return self.values[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)], ends
-
-
 class WordTable:
     """The distinct words seen so far, with their token ids and the bytes that these decode to."""
 
     def __init__(self, vocabulary: WordVocabulary):
         from tokenizers import Tokenizer
 
+        # Spark gives a task one core, so the library needs no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.split = vocabulary.splitter()
         self.model = Tokenizer.from_str(vocabulary.model)
         self.model.no_truncation()
@@ -124,26 +109,31 @@ class WordTable:
         if len(self.place) + len(new) > _KEPT_WORDS:
             self._forget()
             new = list(words)
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), _ENCODED_WORDS):
+            self._learn(new[start:start + _ENCODED_WORDS])
         cuts = np.cumsum([0, *map(len, rows)])
         numbers = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rows)), np.int64, cuts[-1])
         (tokens, token_ends), (data, data_ends) = self.tokens.take(numbers), self.data.take(numbers)
         data, at = data.tobytes(), data_ends[cuts].tolist()
         decoded = [data[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
-        return pa.StructArray.from_arrays([lists(tokens, token_ends[cuts]), pa.array(decoded, pa.string())], ["tokens", "decoded"])
+        spelled, at = memoryview(tokens.astype("<u4").tobytes()), (4 * token_ends[cuts]).tolist()
+        digests = [sha256(spelled[a:b]).hexdigest() for a, b in zip(at[:-1], at[1:])]
+        return pa.StructArray.from_arrays([lists(tokens, token_ends[cuts]), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
+                                          ["tokens", "digest", "decoded"])
 
 
 def encoded_and_decoded(documents: DataFrame, vocabulary: WordVocabulary, name: str = "encoded", text: str = "text",
                         keep: list[str] | None = None) -> DataFrame:
-    """Add a struct ``name``: the ``tokens`` of each text, and the text that they are ``decoded`` to.
+    """Add a struct ``name``: the ``tokens`` of each text, their ``digest``, and the text that they are ``decoded`` to.
 
+    The digest is the SHA-256 of the ids as little-endian 32-bit numbers, so encodings can be compared
+    without reading the tokens.
     A null or empty text has no tokens and decodes to an empty text.  Strings of special tokens become
     these tokens, as the library does by default.  ``keep`` lists the columns to return beside the
     result (all by default); a column called ``name`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    result = StructType.fromDDL("r struct<tokens:array<int>,decoded:string>")[0].dataType
+    result = StructType.fromDDL("r struct<tokens:array<int>,digest:string,decoded:string>")[0].dataType
     return map_texts(documents, text, name, result, lambda: WordTable(shared.value).encode, keep)
 
 
@@ -156,9 +146,5 @@ def word_encoding_job(spark: SparkSession, tables_dir: str, path: str | None = N
     vocabulary = WordVocabulary(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found = encoded_and_decoded(read_table(spark, tables_dir, "documents"), vocabulary, keep=["doc_id"])
 
-    @F.pandas_udf("string")
-    def digest(tokens: pd.Series) -> pd.Series:
-        return tokens.map(lambda ids: sha256(np.asarray(ids, "<u4").tobytes()).hexdigest())
-
     return found.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.size("encoded.tokens").cast("bigint").alias("n_tokens"),
-                        digest("encoded.tokens").alias("ids_sha256"), F.sha2("encoded.decoded", 256).alias("decoded_sha256"))
+                        F.col("encoded.digest").alias("ids_sha256"), F.sha2("encoded.decoded", 256).alias("decoded_sha256"))

@@ -7,7 +7,8 @@ from itertools import accumulate
 
 import pytest
 
-from capturelake.llm.token_alignment import TokenPairs, alignment_job, aligned, byte_alphabet, with_link_counts
+from capturelake.llm.texts import byte_alphabet
+from capturelake.llm.token_alignment import TokenPairs, alignment_job, aligned, with_link_counts
 
 PIECES = ["word", "Zürich", " ", "  ", "\n", "\t", "日本語", "🙂🙃", "𝔘𝔫", "…", "don't", "<|endoftext|>", "</s>", " ", "x" * 40, "éé", "\r\n", "\x00",
           "12345", "a,b;c|d", "　", "ﬁ", "İ", "\U000323b0"]
