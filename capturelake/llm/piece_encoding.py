@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from copy import copy
 from dataclasses import dataclass, field
 from itertools import chain
 
@@ -77,7 +78,10 @@ class Vocabulary:
     def encoder(self) -> Encoder:
         if "encoder" not in self._ready:
             self._ready["encoder"] = Encoder(self)
-        return self._ready["encoder"]
+        # The search tables stay for the next task of this process, the words of a task go with it.
+        encoder = copy(self._ready["encoder"])
+        encoder.forget()
+        return encoder
 
     def __getstate__(self):
         return {**self.__dict__, "_ready": {}}
@@ -103,11 +107,15 @@ class Encoder:
         for row, p in enumerate(whole):
             self.matrix[row, :len(p)] = [self.code[c] for c in p]
         self.pairs = np.full(1 << _CACHE_BITS, -1, np.int64)
-        self.place, self.bounds, self.stored = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.forget()
         self.table = np.zeros(0x110000, np.uint32)
         for c, i in self.code.items():
             self.table[ord(c)] = i
 
+    def forget(self) -> None:
+        """Drop the tokens of all words."""
+        self.place, self.bounds, self.stored = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
+
     def follows(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Whether merging the characters of each two pieces gives these two pieces; answers are remembered."""
         pair = before.astype(np.int64) * len(self.names) + after
@@ -223,7 +231,7 @@ class Encoder:
         new = [w for w in words if w not in self.place]
         if len(self.place) + len(new) > _KEPT_WORDS:
             new = list(words)
-            self.place, self.bounds, self.stored = {}, np.zeros(1, np.int64), np.zeros(0, np.int32)
+            self.forget()
         for start in range(0, len(new), _INDEXED_WORDS):
             self._learn(new[start:start + _INDEXED_WORDS])
         number = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rows)), np.int64, sum(map(len, rows)))

@@ -41,14 +41,15 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def shrinkage(groups: DataFrame, share: float) -> float:
+def shrinkage(groups: DataFrame, share: Column) -> float:
     """How many documents' worth of evidence the parent's share counts for.
 
-    ``groups`` has the documents ``n`` and good documents ``good`` of each group.  What their shares
-    vary beyond chance is the real variance between groups, by the method of moments.
+    ``groups`` has the documents ``n`` and good documents ``good`` of each group, and ``share`` is that
+    of its parent.  What the groups' shares vary around it beyond chance is the real variance, by the
+    method of moments.
     """
-    row = groups.agg(F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - share, 2)), F.count("*"), F.sum("n")).first()
-    chance = share * (1 - share)
+    row = groups.agg(F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - share, 2)), F.count("*"), F.sum("n"), F.avg(share * (1 - share))).first()
+    chance = row[3] or 0.0
     between = (row[0] - (row[1] - 1) * chance) / max(row[2] - row[1], 1) if row[2] else 0
     return min(max(chance / between - 1, 1.0), 1e4) if between > 0 else 1e4
 
@@ -80,10 +81,10 @@ def site_quality(documents: DataFrame, labels: DataFrame, site: str = "source",
     sections = rows.groupBy("site", "section").agg(F.count("*").alias("n"), F.sum("own").alias("good")).checkpoint()
     sites = sections.groupBy("site").agg(F.sum("n").alias("site_n"), F.sum("good").alias("site_good")).checkpoint()
     total = sites.agg(F.sum("site_good") / F.sum("site_n")).first()[0] or share
-    site_weight = shrinkage(sites.select(F.col("site_n").alias("n"), F.col("site_good").alias("good")), total)
-    section_weight = shrinkage(sections, total)
+    site_weight = shrinkage(sites.select(F.col("site_n").alias("n"), F.col("site_good").alias("good")), F.lit(float(total)))
     groups = sections.join(sites.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of"))).select(
         F.col("site").alias("g_site"), F.col("section").alias("g_section"), "n", "good", "site_n", "site_good")
+    section_weight = shrinkage(groups, F.col("site_good") / F.col("site_n"))
     joined = rows.join(groups, F.col("site").eqNullSafe(F.col("g_site")) & F.col("section").eqNullSafe(F.col("g_section")))
     site_share = (F.col("site_good") - F.col("own") + site_weight * total) / (F.col("site_n") - 1 + site_weight)
     joined = joined.withColumn("site_share", site_share)

@@ -200,7 +200,7 @@ def with_link_counts(documents: DataFrame, pairs: TokenPairs, links: str = "link
     rest = documents.drop(*added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (large.slice(start, 1000) for large in batches for start in range(0, len(large), 1000)):
             found = batch.column(batch.schema.names.index(links))
             bounds = np.concatenate([[0], np.cumsum(found.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)])
             sums = [np.concatenate([[0], np.cumsum(values[found.flatten().to_numpy()])]) for values in shared.value]

@@ -25,6 +25,8 @@ SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
 
 #: At most about this many labelled documents are used to fit the model; beyond it, a sample by hash is taken.
 TRAINING_DOCUMENTS = 10_000
+#: And about this many characters of their texts, so that long documents don't fill the task that fits it.
+TRAINING_CHARS = 40_000_000
 
 
 @dataclass(frozen=True)
@@ -110,15 +112,18 @@ def fit(features: list[np.ndarray], labels: np.ndarray, training: Training = Tra
     return Model(names[used], final[used], float(final[-1]))
 
 
-def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS, training: Training = Training()) -> Model:
+def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS,
+          most_chars: int = TRAINING_CHARS, training: Training = Training()) -> Model:
     """Fit a model on ``documents`` (doc_id, text) that ``labels`` (doc_id, toxic) covers.
 
     Rows without id or label are left out, and of several labels of one id the highest counts.
-    With more than ``most`` labelled documents, those with the lowest hash of their id are used,
+    With more than ``most`` labelled documents or ``most_chars`` characters in them, those with the
+    lowest hash of their id are used,
     which bounds the one task that runs the sequential update.  Without labels every score is 0.5.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    share = most / max(most, known.count())
+    size = documents.join(F.broadcast(known), "doc_id").agg(F.sum(F.length("text"))).first()[0] or 0
+    share = min(most / max(most, known.count()), most_chars / max(most_chars, size))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     features = map_texts(rows, "text", "features", ArrayType(LongType()), _feature_lists, keep=["doc_id", "toxic"])
