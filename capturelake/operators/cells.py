@@ -102,9 +102,9 @@ def cell_transfer_rows(cells: DataFrame, family: str = "chunks",
 
 
 def cell_transfer_audit(cells: DataFrame, family: str = "chunks",
-                        trailer_qualifier: str = TRAILER_QUALIFIER) -> DataFrame:
+                        trailer_qualifier: str = TRAILER_QUALIFIER, order=("cell_ts",)) -> DataFrame:
     """Declared against received chunks per stored transfer, with a status."""
-    rows = cell_transfer_rows(cells, family, trailer_qualifier)
+    rows = cell_transfer_rows(cells, family, trailer_qualifier, order)
     agg = rows.groupBy("row_key").agg(
         F.max("declared").alias("declared"),
         F.count("seq").alias("received"),

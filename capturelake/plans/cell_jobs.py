@@ -172,7 +172,7 @@ def store_then_rebuild_job(spark: SparkSession, tables_dir: str, table_path: str
     table = CellTable(spark, table_path or shared_dir(spark, "cell-table"))
     table.create_if_absent()
     cells = frame_cells(frame_decode(read_table(spark, tables_dir, "capture_messages")), "chunks", "-1")
-    table.write_batch(cells, 1)
+    table.append(cells)
     rebuilt = cl.rebuild_from_cells(table.versions(), trailer_qualifier="-1",
                                     order=("cell_ts", "partition", "offset"))
     return rebuilt.drop("content")

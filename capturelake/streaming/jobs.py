@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from capturelake.operators import alerts as al
 from capturelake.operators import connections as cn
 from capturelake.operators import packets as pk
+from capturelake.operators.cells import cell_transfer_audit, rebuild_from_cells
 from capturelake.operators.delivery import key_id, missing_message_keys
 from capturelake.operators.frames import decode_frames, frame_cells, frame_counts, frame_error, good_frames
 from capturelake.operators.transfers import transfer_status
@@ -84,6 +85,14 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
+def read_batch(spark: SparkSession, table_dir: str, batch_id: int, schema: str) -> DataFrame:
+    """One batch of a sink table, or an empty frame if it was not written."""
+    try:
+        return spark.read.schema(schema).parquet(f"{table_dir}/batch_id={int(batch_id)}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def run(stream: DataFrame, handle, checkpoint: str, seconds: int | None = None):
     """Run ``handle(batch_df, batch_id)`` per micro-batch and return the query.
 
@@ -122,7 +131,8 @@ def stream_ingest_cells(messages: DataFrame, table_dir: str, quarantine_dir: str
         bad = batch.select(*MESSAGE_ID, "timestamp", frame_error(F.col("value")).alias("reason"),
                            F.octet_length("value").alias("value_length"), "value").where(F.col("reason").isNotNull())
         write_batch(bad, quarantine_dir, batch_id)
-        table.write_batch(frame_cells(decode_frames(batch)), batch_id + 1)
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        table.write_batch(frame_cells(decode_frames(batch)), batch_id, query)
         batch.unpersist()
 
     run(chosen, handle, checkpoint, seconds)
@@ -398,118 +408,82 @@ def stream_signature_alerts_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 # ----------------------------------------------------------------- reassembly on the stream
 
-_REASSEMBLY_STATE = ("declared int, t_ts bigint, t_partition int, t_offset bigint, t_topic string, "
-                     "seqs array<int>, c_ts array<bigint>, c_partition array<int>, c_offset array<bigint>, "
-                     "c_topic array<string>, payloads array<binary>, emitted boolean")
-_REASSEMBLY_OUT = ("transfer_key string, status string, declared int, received bigint, n_bytes bigint, "
-                   "md5 string, content binary")
-
-
-def _transfer_status(declared, seqs) -> str:
-    """The audit rule over a transfer's declared count and distinct chunk numbers."""
-    if declared is None:
-        return "no_trailer"
-    if len(seqs) < declared:
-        return "short"
-    if len(seqs) > declared:
-        return "surplus"
-    if declared == 0 or (min(seqs) == 0 and max(seqs) == declared - 1):
-        return "complete"
-    return "gapped"
-
-
-def _reassembly_update(timeout_ms: int):
-    def update(key, batches, state):
-        import hashlib
-
-        import pandas as pd
-
-        def row(status, declared, received, content=None):
-            return pd.DataFrame({
-                "transfer_key": [key[0]], "status": [status], "declared": [declared], "received": [received],
-                "n_bytes": [None if content is None else len(content)],
-                "md5": [None if content is None else hashlib.md5(content).hexdigest()], "content": [content]})
-
-        empty = (None, None, None, None, None, [], [], [], [], [], [], False)
-        (declared, t_ts, t_part, t_off, t_topic, seqs, c_ts, c_part, c_off, c_topic, payloads,
-         emitted) = state.get if state.exists else empty
-        if state.hasTimedOut:
-            if not emitted:
-                status = _transfer_status(declared, seqs)
-                yield row(f"expired_{status}", declared, len(seqs))
-            state.remove()
-            return
-        chunks = {s: (v, p) for s, v, p in zip(seqs, zip(c_ts, c_part, c_off, c_topic), payloads)}
-        trailer = (t_ts, t_part, t_off, t_topic) if t_ts is not None else None
-        newest = 0
-        for pdf in batches:
-            stamps = _micros(pdf["timestamp"])
-            newest = max([newest, *stamps])
-            if emitted:
-                continue
-            for ts, seq, part, off, topic, payload, count in zip(
-                    stamps, pdf["seq"], pdf["partition"], pdf["offset"], pdf["topic"], pdf["payload"],
-                    pdf["declared_chunks"]):
-                version = (ts, int(part), int(off), topic)
-                if seq == -1:
-                    if trailer is None or version > trailer:
-                        trailer, declared = version, int(count)
-                elif seq not in chunks or version > chunks[seq][0]:
-                    chunks[int(seq)] = (version, bytes(payload))
-        order = sorted(chunks)
-        if not emitted and _transfer_status(declared, order) == "complete":
-            content = b"".join(chunks[s][1] for s in order)
-            yield row("complete", declared, len(order), content)
-            emitted, chunks, order = True, {}, []
-        t = trailer or (None, None, None, None)
-        versions = [chunks[s][0] for s in order]
-        state.update((declared, *t, order, [v[0] for v in versions], [v[1] for v in versions],
-                      [v[2] for v in versions], [v[3] for v in versions], [chunks[s][1] for s in order],
-                      emitted))
-        if newest:
-            # Frames older than the watermark leave the transfer due at the next batch.
-            state.setTimeoutTimestamp(max(newest // 1000 + timeout_ms, state.getCurrentWatermarkMs() + 1))
-    return update
+_REASSEMBLED = ("transfer_key string, status string, declared int, received bigint, n_bytes bigint, "
+                "md5 string, content binary")
+_OPEN = "transfer_key string, last_seen timestamp, status string, declared int, received bigint"
 
 
 def stream_reassemble_transfers(messages: DataFrame, out_dir: str, checkpoint: str, timeout_seconds: int = 3600,
-                                lateness: str = DEFAULT_LATENESS, seconds: int | None = None) -> None:
-    """Emit each transfer once: its file when it becomes complete, or its status when it times out.
-
-    Per-transfer state holds the latest trailer and the latest payload of each
-    chunk number.  A transfer that saw no frame for ``timeout_seconds`` of
-    message time (against the watermark) is emitted once as
-    ``expired_<status>`` without content.  After a transfer is emitted its
-    chunks are dropped and a marker stays until the timeout, so late copies do
-    not reopen it.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
+                                seconds: int | None = None):
+    """Emit each transfer's file as soon as it is complete, and the status of those that time out.
 
-    frames = good_frames(decode_frames(unique_messages(select_topics(conform_messages(messages), CHUNK_TOPICS),
-                                                       lateness)))
-    out = (frames.select("transfer_key", "seq", "payload", "declared_chunks", "timestamp", "partition", "offset",
-                         "topic")
-           .groupBy("transfer_key")
-           .applyInPandasWithState(_reassembly_update(int(timeout_seconds) * 1000), _REASSEMBLY_OUT,
-                                   _REASSEMBLY_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+    Chunks are kept in a cell table beside ``out_dir``, so neither memory nor stream state grows with
+    a file.  A micro-batch adds its cells and looks again at the transfers that it touched:
+
+    * complete, with bytes not emitted before: a row ``complete`` with the file
+    * emitted before, but no longer complete: a row with the new status and no file
+    * incomplete, and no frame for ``timeout_seconds`` of message time: one row ``expired_<status>``
+
+    Nothing is dropped for being late.  A frame that comes after its transfer expired can still complete
+    it, and one that comes after its file was emitted replaces the file if it changes it.  The latest
+    row of a transfer holds (``reassembly_view``).  Returns the query.
+    """
+    table = CellTable(messages.sparkSession, f"{out_dir}.cells")
+    table.create_if_absent()
+    open_dir = f"{out_dir}.open"
+    chosen = select_topics(conform_messages(messages), CHUNK_TOPICS)
 
     def handle(batch: DataFrame, batch_id: int):
-        write_batch(batch, out_dir, batch_id)
+        spark = batch.sparkSession
+        name = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        frames = decode_frames(batch.dropDuplicates(list(MESSAGE_ID))).persist()
+        table.write_batch(frame_cells(frames, "chunks", "-1"), batch_id, name)
+        touched = good_frames(frames).groupBy("transfer_key").agg(F.max("timestamp").alias("last_seen")).persist()
+        keys = touched.agg(F.min("transfer_key"), F.max("transfer_key"), F.max("last_seen")).first()
+        cells = table.scan(keys[0] or "", keys[1] or "").join(touched.withColumnRenamed("transfer_key", "row_key"), "row_key", "left_semi")
+        order = ("cell_ts", "partition", "offset", "batch")
+        files = rebuild_from_cells(cells, trailer_qualifier="-1", order=order)
+        status = cell_transfer_audit(cells, trailer_qualifier="-1", order=order).withColumnRenamed("row_key", "transfer_key")
+        # Digests emitted by earlier batches; those of this one come from an attempt that failed.
+        own = table.batch_number(batch_id, f"{name}.emitted")
+        emitted = cells.where((F.col("family") == "emitted") & (F.col("batch") < own)).groupBy(F.col("row_key").alias("transfer_key")).agg(
+            F.max_by("value", "batch").cast("string").alias("emitted"))
+        found = (status.join(files.select("transfer_key", "n_bytes", "md5", "content"), "transfer_key", "left").join(emitted, "transfer_key", "left")
+                 .where(~F.coalesce("md5", F.lit("")).eqNullSafe(F.coalesce("emitted", F.lit("")))))
+        columns = [c.split()[0] for c in _REASSEMBLED.split(", ")]
+
+        before = read_batch(spark, open_dir, batch_id - 1, _OPEN)
+        # A transfer whose file is withdrawn in this batch has its status reported already.
+        incomplete = status.where("status <> 'complete'").join(emitted.where("emitted <> ''"), "transfer_key", "left_anti")
+        waiting = before.join(touched, "transfer_key", "left_anti").unionByName(
+            touched.join(incomplete, "transfer_key").select("transfer_key", "last_seen", "status", "declared", "received"))
+        clock = max([t for t in (keys[2], before.agg(F.max("last_seen")).first()[0]) if t is not None], default=None)
+        due = F.coalesce(F.col("last_seen") < F.lit(clock).cast("timestamp") - F.expr(f"interval {int(timeout_seconds)} seconds"), F.lit(False))
+        expired = waiting.where(due).select("transfer_key", F.concat(F.lit("expired_"), "status").alias("status"), "declared", "received",
+                                            F.lit(None).cast("bigint").alias("n_bytes"), F.lit(None).cast("string").alias("md5"),
+                                            F.lit(None).cast("binary").alias("content"))
+        write_batch(found.select(*columns).unionByName(expired), out_dir, batch_id)
+        write_batch(waiting.where(~due), open_dir, batch_id)
+        marks = read_batch(spark, out_dir, batch_id, _REASSEMBLED).where("status not like 'expired_%'")
+        table.write_batch(marks.select(F.col("transfer_key").alias("row_key"), F.lit("emitted").alias("family"), F.lit("md5").alias("qualifier"),
+                                       F.lit(None).cast("timestamp").alias("cell_ts"), F.coalesce("md5", F.lit("")).cast("binary").alias("value")),
+                          batch_id, f"{name}.emitted")
+        frames.unpersist()
+        touched.unpersist()
 
-    writer = out.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if seconds:
-        writer.trigger(processingTime=f"{int(seconds)} seconds").start()
-    else:
-        writer.trigger(availableNow=True).start().awaitTermination()
+    return run(chosen, handle, checkpoint, seconds)
+
+
+def reassembly_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest row of each transfer, with the micro-batch that emitted it."""
+    rows = read_batches(spark, out_dir, _REASSEMBLED)
+    latest = rows.groupBy("transfer_key").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(latest, ["transfer_key", "batch_id"], "left_semi")
 
 
-def stream_reassemble_transfers_job(spark: SparkSession, tables_dir: str, timeout_seconds: int = 3600,
-                                    lateness: str = "2 hours") -> DataFrame:
-    """Drain the stored log through the stream; the table arrives as one micro-batch, so a
-    short lateness only decides which open transfers have timed out when it is drained."""
+def stream_reassemble_transfers_job(spark: SparkSession, tables_dir: str, timeout_seconds: int = 3600) -> DataFrame:
+    """Drain the stored log through the stream; returns the latest state of each transfer that was emitted."""
     out = _work(spark, "stream-reassembly")
-    stream_reassemble_transfers(stream_table(spark, table_path(tables_dir, "capture_messages")),
-                                f"{out}/emitted", f"{out}/ckpt", timeout_seconds, lateness)
-    return read_batches(spark, f"{out}/emitted", _REASSEMBLY_OUT).select(
-        F.col("batch_id").cast("bigint").alias("batch_id"), "transfer_key", "status", "declared", "received",
-        "n_bytes", "md5")
+    stream_reassemble_transfers(stream_table(spark, table_path(tables_dir, "capture_messages")), f"{out}/emitted", f"{out}/ckpt", timeout_seconds)
+    return reassembly_view(spark, f"{out}/emitted").select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "transfer_key", "status", "declared", "received", "n_bytes", "md5")

@@ -114,8 +114,8 @@ def test_upsert_and_counts_keep_what_a_table_holds(spark, small_tables, tmp_path
     counts = str(tmp_path / "counts")
     first = key_range_value_counts_job(spark, small_tables, None, "5", table_path=counts).count()
     key_range_value_counts_job(spark, small_tables, "5", None, table_path=counts)
-    assert CellTable(spark, counts).versions().where("batch = 1").count() == first > 0
-    assert CellTable(spark, counts).versions().select("batch").distinct().count() == 2
+    by_run = [r["count"] for r in CellTable(spark, counts).versions().groupBy("batch").count().orderBy("batch").collect()]
+    assert len(by_run) == 2 and by_run[0] == first > 0
 
 
 def test_export_stopped_before_its_marker_is_repeated_whole(spark, tmp_path):
@@ -128,3 +128,21 @@ def test_export_stopped_before_its_marker_is_repeated_whole(spark, tmp_path):
     assert incremental_rebuild_export(spark, df, cut, state, out).count() == 1
     shutil.rmtree(tmp_path / "state" / "runs")
     assert incremental_rebuild_export(spark, df, cut, state, out).count() == 1
+
+
+def test_a_range_scan_opens_only_files_that_can_hold_its_keys(spark, tmp_path):
+    from capturelake.sources.cells import CellTable
+
+    table = CellTable(spark, str(tmp_path / "cells"))
+    table.create_if_absent()
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")  # so few cells would fit one file
+    for batch in range(2):
+        table.append(cells(spark, [(f"{k:03}", "cf", "q", batch, b"v") for k in range(400)]))
+    spark.conf.set(coalesce, "true")
+    assert len(table.versions().inputFiles()) > 8
+    for first, last, count in (("100", "102", 6), ("100", None, 600), (None, "0", 0), ("", "", 0), ("9", None, 0), (None, None, 800)):
+        assert table.scan(first, last).count() == count
+    assert len(table.scan("100", "102").inputFiles()) <= 4
+    table.replace_with(table.versions())
+    assert table.scan("100", "102").count() == 6 and table.scan().count() == 800

@@ -1,10 +1,12 @@
 import os
 import tempfile
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
 from capturelake.operators.frames import decode_frames
 from capturelake.operators.transfers import transfer_audit
+from capturelake.sources.cells import CellTable
 from capturelake.streaming import jobs as sj
 from sql_compare import normalised_rows
 
@@ -54,19 +56,71 @@ def test_message_counts_running_total(spark, small_tables):
     assert totals[-1] == msgs.dropDuplicates(["topic", "partition", "offset"]).count()
 
 
-def test_reassembly_emits_each_transfer_once_across_restart(spark, small_tables):
+def reassemble(spark, folder, work):
+    sj.stream_reassemble_transfers(sj.stream_table(spark, folder, 1), f"{work}/out", f"{work}/ckpt")
+    return sj.reassembly_view(spark, f"{work}/out")
+
+
+def test_reassembly_ends_with_the_files_of_the_batch_job(spark, small_tables):
+    from capturelake.plans.frame_jobs import complete_files_from_frames_job
+
     folder, _ = split_log(spark, small_tables)
     work = tempfile.mkdtemp(prefix="stream-rebuild-")
-    sj.stream_reassemble_transfers(sj.stream_table(spark, folder, 1), f"{work}/out", f"{work}/ckpt",
-                                   timeout_seconds=3600, lateness="2 hours")
-    first = spark.read.parquet(f"{work}/out")
-    n_first = first.count()
-    assert first.select("transfer_key").distinct().count() == n_first > 0
-    sj.stream_reassemble_transfers(sj.stream_table(spark, folder, 1), f"{work}/out", f"{work}/ckpt",
-                                   timeout_seconds=3600, lateness="2 hours")
-    assert spark.read.parquet(f"{work}/out").count() == n_first
-    done = first.where("status = 'complete'").collect()
-    assert all(r["n_bytes"] == len(r["content"]) for r in done)
+    first = reassemble(spark, folder, work)
+    found = {(r.transfer_key, r.md5, r.n_bytes) for r in first.where("status = 'complete'").collect()}
+    want = {(r.transfer_key, r.md5, r.n_bytes) for r in complete_files_from_frames_job(spark, small_tables).collect()}
+    assert found == want
+    assert first.where("status like 'expired_%' and content is null").count() > 0
+    # A restart without new messages emits nothing.
+    n = spark.read.parquet(f"{work}/out").count()
+    reassemble(spark, folder, work)
+    assert spark.read.parquet(f"{work}/out").count() == n
+
+
+def frame_message(offset, seq, body, minute):
+    value = bytes(12) + bytes([10, 0, 0, 1]) + (1770000000).to_bytes(8, "big") + seq.to_bytes(4, "big", signed=True) + body
+    return (None, value, "capture-chunks", 0, offset, datetime(2026, 2, 2, 3, minute, tzinfo=timezone.utc), 0)
+
+
+def other_message(offset, minute):
+    """A frame of another transfer, which only moves the clock."""
+    key, value, *rest = frame_message(offset, 0, b"x", minute)
+    return (key, value[:15] + b"\x02" + value[16:], *rest)
+
+
+def test_late_chunks_complete_and_replace_files(spark, small_tables):
+    schema = spark.read.parquet(os.path.join(small_tables, "capture_messages.parquet")).schema
+    folder, work = tempfile.mkdtemp(prefix="late-log-"), tempfile.mkdtemp(prefix="late-rebuild-")
+    steps = [
+        ([frame_message(0, 0, b"ab", 1), frame_message(1, -1, (2).to_bytes(4, "big"), 1)], None, None),
+        ([other_message(2, 59)], None, None),
+        ([frame_message(3, 1, b"cd", 0)], "complete", b"abcd"),      # late by an hour
+        ([frame_message(0, 0, b"ab", 1)], "complete", b"abcd"),      # read again
+        ([frame_message(4, 1, b"CD", 5)], "complete", b"abCD"),      # replaced
+        ([frame_message(5, 2, b"ef", 6)], "surplus", None),          # one too many
+    ]
+    for k, (rows, status, content) in enumerate(steps):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        sj.stream_reassemble_transfers(sj.stream_table(spark, folder, 1), f"{work}/out", f"{work}/ckpt", timeout_seconds=1800)
+        found = {r.transfer_key: r for r in sj.reassembly_view(spark, f"{work}/out").collect()}.get("1770000000|10.0.0.1")
+        if k == 1:
+            assert found.status == "expired_short" and found.content is None
+        else:
+            assert (found and (found.status, found.content)) == (status and (status, content)), k
+    assert spark.read.parquet(f"{work}/out").where("transfer_key = '1770000000|10.0.0.1'").count() == 4
+
+
+def test_ingests_keep_the_cells_of_other_writers(spark, small_tables):
+    schema = spark.read.parquet(os.path.join(small_tables, "capture_messages.parquet")).schema
+    work = tempfile.mkdtemp(prefix="writers-")
+    table = CellTable(spark, f"{work}/cells")
+    table.create_if_absent()
+    table.append(spark.createDataFrame([("k", "f", "q", datetime(2026, 1, 1), b"v")], "row_key string, family string, qualifier string, cell_ts timestamp, value binary"))
+    for k in range(2):  # a new checkpoint each time
+        folder = tempfile.mkdtemp(prefix="writer-log-")
+        spark.createDataFrame([frame_message(k, k, b"x", k)], schema).write.mode("append").parquet(folder)
+        sj.stream_ingest_cells(sj.stream_table(spark, folder), f"{work}/cells", f"{work}/bad-{k}", f"{work}/ckpt-{k}")
+    assert sorted(r.qualifier for r in table.read_view().collect()) == ["0", "1", "q"]
 
 
 def test_ingest_and_windows_over_batches_match_sql(spark, small_tables):
