@@ -26,7 +26,7 @@ from capturelake.operators import packets as pk
 from capturelake.operators.cells import cell_transfer_audit, rebuild_from_cells
 from capturelake.operators.delivery import key_id, missing_message_keys
 from capturelake.operators.frames import decode_frames, frame_cells, frame_counts, frame_error, good_frames
-from capturelake.operators.transfers import transfer_status
+from capturelake.operators.transfers import file_name, transfer_status
 from capturelake.session import checkpoint_root, shared_dir
 from capturelake.sources.cells import CellTable
 from capturelake.sources.messages import (CHUNK_TOPICS, DEFAULT_LATENESS, MESSAGE_ID, conform_messages,
@@ -428,10 +428,15 @@ def stream_reassemble_transfers(messages: DataFrame, out_dir: str, checkpoint: s
     it, and one that comes after its file was emitted replaces the file if it changes it.  The latest
     row of a transfer holds (``reassembly_view``).  Returns the query.
     """
-    table = CellTable(messages.sparkSession, f"{out_dir}.cells")
+    return run(select_topics(conform_messages(messages), CHUNK_TOPICS), _reassembly(messages.sparkSession, out_dir, timeout_seconds),
+               checkpoint, seconds)
+
+
+def _reassembly(spark: SparkSession, out_dir: str, timeout_seconds: int):
+    """What ``stream_reassemble_transfers`` does with each micro-batch."""
+    table = CellTable(spark, f"{out_dir}.cells")
     table.create_if_absent()
     open_dir = f"{out_dir}.open"
-    chosen = select_topics(conform_messages(messages), CHUNK_TOPICS)
 
     def handle(batch: DataFrame, batch_id: int):
         spark = batch.sparkSession
@@ -471,7 +476,7 @@ def stream_reassemble_transfers(messages: DataFrame, out_dir: str, checkpoint: s
         frames.unpersist()
         touched.unpersist()
 
-    return run(chosen, handle, checkpoint, seconds)
+    return handle
 
 
 def reassembly_view(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -487,3 +492,43 @@ def stream_reassemble_transfers_job(spark: SparkSession, tables_dir: str, timeou
     stream_reassemble_transfers(stream_table(spark, table_path(tables_dir, "capture_messages")), f"{out}/emitted", f"{out}/ckpt", timeout_seconds)
     return reassembly_view(spark, f"{out}/emitted").select(
         F.col("batch_id").cast("bigint").alias("batch_id"), "transfer_key", "status", "declared", "received", "n_bytes", "md5")
+
+
+# ----------------------------------------------------------------- from messages to alerts
+
+_ALERTS = ("path string, protocol int, src_ip string, src_port int, dst_ip string, dst_port int, "
+           "rule_id bigint, first_ts_ns bigint, n_packets_matched bigint")
+
+
+def live_capture_alerts(messages: DataFrame, rules: DataFrame, out_dir: str, checkpoint: str, seconds: int | None = None):
+    """Rebuild captures from the message stream and raise signature alerts on them as soon as they are complete.
+
+    A later frame that changes a capture replaces its alerts, and one that makes it incomplete withdraws
+    them, however late it comes.  With ``seconds`` the run goes on at that interval until the returned
+    query is stopped.  ``live_alert_view`` reads the alerts that hold.
+    """
+    spark = messages.sparkSession
+    rebuild = _reassembly(spark, f"{out_dir}/captures", 3600)
+
+    def handle(batch: DataFrame, batch_id: int):
+        rebuild(batch, batch_id)
+        files = read_batch(batch.sparkSession, f"{out_dir}/captures", batch_id, _REASSEMBLED).where("status = 'complete'")
+        packets = pk.packet_headers(pk.packet_scan(files.select(file_name(F.col("transfer_key")).alias("path"), "content"))).persist()
+        write_batch(al.signature_alerts(packets, rules), f"{out_dir}/alerts", batch_id)
+        packets.unpersist()
+
+    return run(select_topics(conform_messages(messages), CHUNK_TOPICS), handle, checkpoint, seconds)
+
+
+def live_alert_view(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alerts on the latest version of each capture that is complete."""
+    current = reassembly_view(spark, f"{out_dir}/captures").select(file_name(F.col("transfer_key")).alias("path"), "batch_id")
+    return read_batches(spark, f"{out_dir}/alerts", _ALERTS).join(current, ["path", "batch_id"], "left_semi").drop("batch_id")
+
+
+def live_capture_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts on all captures that are complete once the stored log is drained."""
+    out = _work(spark, "live-alerts")
+    live_capture_alerts(stream_table(spark, table_path(tables_dir, "capture_messages")),
+                        spark.read.parquet(table_path(tables_dir, "signature_rules")), out, f"{out}.checkpoint")
+    return live_alert_view(spark, out)

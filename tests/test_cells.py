@@ -146,3 +146,15 @@ def test_a_range_scan_opens_only_files_that_can_hold_its_keys(spark, tmp_path):
     assert len(table.scan("100", "102").inputFiles()) <= 4
     table.replace_with(table.versions())
     assert table.scan("100", "102").count() == 6 and table.scan().count() == 800
+
+
+def test_a_cell_stored_late_under_an_old_time_gets_its_file_exported(spark, tmp_path):
+    from capturelake.plans.export_jobs import incremental_rebuild_export
+
+    rows = [("1|a", "chunks", "0", 1, b"A0"), ("1|a", "chunks", "65535", 9, b"2"), ("2|b", "chunks", "0", 2, b"B"), ("2|b", "chunks", "65535", 2, b"1")]
+    cut, state, out = dt.datetime(2026, 2, 3), str(tmp_path / "state"), str(tmp_path / "files")
+    export = lambda more, end: {r.transfer_key: r.n_bytes for r in incremental_rebuild_export(spark, cells(spark, rows + more), [end], state, out).collect()}
+    late = [("1|a", "chunks", "1", 3, b"A1")]
+    assert export([], cut) == {"2|b": 1}
+    assert export(late, cut) == {"1|a": 4, "2|b": 1}
+    assert export(late, cut + dt.timedelta(days=1)) == {"1|a": 4, "2|b": 1}

@@ -110,6 +110,20 @@ def test_late_chunks_complete_and_replace_files(spark, small_tables):
     assert spark.read.parquet(f"{work}/out").where("transfer_key = '1770000000|10.0.0.1'").count() == 4
 
 
+def test_live_alerts_equal_those_of_the_batch_job(spark, small_tables):
+    from capturelake.plans.capture_jobs import frames_to_alerts_job
+
+    folder, _ = split_log(spark, small_tables, 2)
+    work = tempfile.mkdtemp(prefix="live-alerts-")
+    rules = spark.read.parquet(os.path.join(small_tables, "signature_rules.parquet"))
+    query = sj.live_capture_alerts(sj.stream_table(spark, folder, 1), rules, f"{work}/out", f"{work}/ckpt", seconds=1)
+    query.processAllAvailable()
+    query.stop()
+    found, want = sj.live_alert_view(spark, f"{work}/out"), frames_to_alerts_job(spark, small_tables)
+    assert found.columns == want.columns
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect())) != []
+
+
 def test_ingests_keep_the_cells_of_other_writers(spark, small_tables):
     schema = spark.read.parquet(os.path.join(small_tables, "capture_messages.parquet")).schema
     work = tempfile.mkdtemp(prefix="writers-")
