@@ -173,3 +173,24 @@ def export_chunk_rows(rows: DataFrame, out_dir: str, key_col: str = "transfer_ke
 
     return (rows.select(key_col, "file_name", "seq", "part").sortWithinPartitions(key_col, "seq")
             .mapInArrow(write, schema))
+
+
+def remove_exported(files: DataFrame, out_dir: str) -> int:
+    """Delete ``out_dir/<file_name>`` for each row and return how many there were.
+
+    Only for files that the calling job exported itself.
+    """
+    target = qualified_path(files.sparkSession, out_dir)
+
+    def remove(batches):
+        import pyarrow as pa
+
+        filesystem, root = _filesystem(target)
+        for batch in batches:
+            for name in batch.column(0).to_pylist():
+                # A repeated task finds the files of its first attempt gone.
+                if filesystem.get_file_info(f"{root}/{name}").is_file:
+                    filesystem.delete_file(f"{root}/{name}")
+            yield pa.RecordBatch.from_arrays([batch.column(0)], names=["file_name"])
+
+    return files.select("file_name").mapInArrow(remove, "file_name string").count()
