@@ -34,6 +34,8 @@ BANDS, ROWS = 30, 5
 #: Pairs are dropped once they reach the threshold with less than this probability.  As this is asked at
 #: several steps, it is far below what banding misses: pruning loses one pair at the threshold in 1.3 million.
 TOLERANCE = 1e-7
+#: Size of the table that tells which rows may have a match elsewhere (16 MB).
+FILTER_BITS = 1 << 27
 #: MinHash values compared between two decisions.
 STEP = 25
 #: Sets, and shingles, in a block of a bucket or group.
@@ -257,6 +259,21 @@ def _text_hash(text: Column) -> Column:
     return F.xxhash64(text.cast("string"))
 
 
+def _perhaps(rows: DataFrame, keys: list[Column], listed: DataFrame, name: str) -> DataFrame:
+    """Add a column ``name`` that is true for every row whose keys are those of a row in ``listed``, and for few others.
+
+    The keys of ``listed`` (all its columns) set bits in a table of ``FILTER_BITS``, which every task can
+    hold.  Where it is false, the row need not be shuffled to find its match.
+    """
+    place = lambda columns: F.pmod(F.xxhash64(*columns), F.lit(FILTER_BITS))
+    bits, bucket = free_name(rows, "bits"), free_name(rows, "bucket")
+    table = listed.select(place(listed.columns).alias("place")).groupBy(F.floor(F.col("place") / 32768).alias(bucket)).agg(
+        F.bitmap_construct_agg(F.col("place") % 32768).alias(bits))
+    marked = rows.withColumn(name, place(keys)).withColumn(bucket, F.floor(F.col(name) / 32768)).join(F.broadcast(table), bucket, "left")
+    byte = F.conv(F.hex(F.substring(bits, (F.col(name) % 32768 / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return marked.withColumn(name, F.coalesce(F.getbit(byte, (F.col(name) % 8).cast("int")) == 1, F.lit(False))).drop(bucket, bits)
+
+
 def _classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text_hash, lowest, n_links, n_copies) for each document.
 
@@ -280,10 +297,11 @@ def _classes(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     grouped = groups.join(sets, F.col("node") == F.col("set_id")).select("set_id", "component", "first", "repeats", "copies", "size")
     sizes = grouped.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("total"))
     blocks = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("total") / BLOCK_SHINGLES))
-    # Written first, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
+    # Written first, so that Spark knows its size and broadcasts it if it can.
     known = stored(grouped.join(sizes, "component").withColumn("n_blocks", blocks)
                    .select("set_id", "component", "copies", "n_blocks", "repeats", F.col("first.doc_id").alias("first_id"), F.col("first.text_hash").alias("first_hash")), "grouped-sets")
-    texts_of = lambda sets: rows.join(sets, (F.col("doc_id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+    wanted = _perhaps(rows, [F.col("doc_id"), F.col("text_hash")], known.select("first_id", "first_hash"), "wanted").where("wanted").drop("wanted")
+    texts_of = lambda sets: wanted.join(sets, (F.col("doc_id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
     read = texts_of(known)
     if not known.where("repeats > 1").isEmpty():  # rows that repeat id and text are read as one
         read = texts_of(known.where("repeats = 1")).unionByName(texts_of(known.where("repeats > 1")).dropDuplicates(["set_id"]))
@@ -327,9 +345,14 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     marked_id, marked_hash = free_name(documents, "marked_id"), free_name(documents, "marked_hash")
     marked = _classes(documents).where("doc_id is not null").groupBy("doc_id", "text_hash").agg(
         F.max(F.col("lowest") != F.struct("doc_id", "text_hash")).alias("spare"), (F.count("*") > 1).alias("repeated"))
-    # Written first, so that Spark knows its size and shuffles the texts only if it is too large to broadcast.
+    # Written first, so that Spark knows its size and broadcasts it if it can.
     marked = stored(marked.where("spare or repeated").withColumnsRenamed({"doc_id": marked_id, "text_hash": marked_hash}), "spare-documents")
-    same_row = (documents["doc_id"] == marked[marked_id]) & (_text_hash(documents["text"]) == marked[marked_hash])
-    once = documents.join(marked, same_row, "left_anti")
-    repeated = documents.join(marked.where("repeated and not spare"), same_row, "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    # Most documents are not marked, and stay where they are.
+    perhaps = free_name(documents, "perhaps")
+    rows = _perhaps(documents, [F.col("doc_id").cast("bigint"), _text_hash(F.col("text"))],
+                    marked.select(F.col(marked_id).cast("bigint"), marked_hash), perhaps)
+    clear, rows = rows.where(~F.col(perhaps)).drop(perhaps), rows.where(perhaps).drop(perhaps)
+    same_row = (rows["doc_id"] == marked[marked_id]) & (_text_hash(rows["text"]) == marked[marked_hash])
+    once = rows.join(marked, same_row, "left_anti")
+    repeated = rows.join(marked.where("repeated and not spare"), same_row, "left_semi")
+    return clear.unionByName(once).unionByName(repeated.dropDuplicates(["doc_id", "text"]))
