@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 from copy import copy
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -42,7 +42,6 @@ class Vocabulary:
     pieces: dict[str, tuple[int, float]]
     byte_tokens: list[int]
     texts: list[bytes]
-    _ready: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -75,17 +74,6 @@ class Vocabulary:
                 return parts
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def encoder(self) -> Encoder:
-        if "encoder" not in self._ready:
-            self._ready["encoder"] = Encoder(self)
-        # The search tables stay for the next task of this process, the words of a task go with it.
-        encoder = copy(self._ready["encoder"])
-        encoder.forget()
-        return encoder
-
-    def __getstate__(self):
-        return {**self.__dict__, "_ready": {}}
-
 
 class Encoder:
     """Search tables for a vocabulary, and what is known of which pieces may follow each other."""
@@ -106,11 +94,18 @@ class Encoder:
         self.matrix = np.zeros((len(whole), self.longest), np.uint32)
         for row, p in enumerate(whole):
             self.matrix[row, :len(p)] = [self.code[c] for c in p]
-        self.pairs = np.full(1 << _CACHE_BITS, -1, np.int64)
-        self.forget()
         self.table = np.zeros(0x110000, np.uint32)
         for c, i in self.code.items():
             self.table[ord(c)] = i
+        self.pairs = None
+        self.forget()
+
+    def for_task(self) -> Encoder:
+        """An encoder with the same search tables, and a memory of its own that goes with it."""
+        encoder = copy(self)
+        encoder.pairs = np.full(1 << _CACHE_BITS, -1, np.int64)
+        encoder.forget()
+        return encoder
 
     def forget(self) -> None:
         """Drop the tokens of all words."""
@@ -253,10 +248,10 @@ def with_tokens(documents: DataFrame, vocabulary: Vocabulary, name: str = "encod
     A null or empty text has no tokens.  Only texts that contain the vocabulary's own space mark
     are not restored: it decodes as a space.  A column called ``name`` is replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = documents.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def prepare():
-        encoder = shared.value.encoder()
+        encoder = shared.value.for_task()
 
         def function(texts: pa.Array) -> pa.Array:
             tokens, restored, group, size = [], [], [], 0
