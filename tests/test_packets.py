@@ -95,18 +95,27 @@ def test_http_file_recovery_with_reordering_and_wraparound(spark):
     assert recovered_files(packet_headers(packet_scan(files(spark, {"web": holed})))).count() == 0
 
 
-def test_alerts_same_with_automaton_and_contains(spark, small_tables):
-    import os
-
-    from capturelake.operators.alerts import signature_alerts
-
-    files = spark.read.parquet(os.path.join(small_tables, "capture_files.parquet"))
-    rules = spark.read.parquet(os.path.join(small_tables, "signature_rules.parquet"))
-    hdr = packet_headers(packet_scan(files)).checkpoint()
-    plain = sorted(tuple(r) for r in signature_alerts(hdr, rules, automaton_min_rules=10_000).collect())
-    fast = sorted(tuple(r) for r in signature_alerts(hdr, rules, automaton_min_rules=1).collect())
-    split = sorted(tuple(r) for r in signature_alerts(hdr, rules, broadcast_limit_bytes=40).collect())
-    assert plain == fast == split and len(plain) > 0
+def test_rules_match_like_a_plain_search(spark):
+    import random
+
+    from capturelake.operators.alerts import match_rules
+
+    rng = random.Random(3)
+    draw = lambda low, high: bytes(rng.choice(b"\x00\x00ab\xff") for _ in range(rng.randint(low, high)))
+    payloads = [None, b"", b"a", *(draw(0, 40) for _ in range(300)), bytes(70_000) + b"abab"]
+    patterns = [None, b"", *(draw(1, 9) for _ in range(150)), payloads[5], bytes(60_000)]
+    packets = spark.createDataFrame([(i, 6, 1, 2, p) for i, p in enumerate(payloads)],
+                                    "packet_no int, protocol int, src_port int, dst_port int, payload binary")
+    rules = spark.createDataFrame([(i, rng.choice([None, 6, 17]), rng.choice([None, 1, 2, 3]), p) for i, p in enumerate(patterns)],
+                                  "rule_id int, protocol int, service int, pattern binary")
+    want = sorted((i, r["rule_id"]) for i, p in enumerate(payloads) for r in rules.collect()
+                  if p and r["pattern"] and bytes(r["pattern"]) in p and r["protocol"] != 17 and r["service"] != 3)
+    for limit in (64 << 20, 0):
+        got = match_rules(packets, rules, broadcast_limit_bytes=limit)
+        assert "NestedLoop" not in got._jdf.queryExecution().toString()
+        assert sorted((r["packet_no"], r["rule_id"]) for r in got.collect()) == want
+    assert match_rules(packets, rules.where("rule_id < 0")).count() == 0
+    assert match_rules(packets.where("packet_no < 0"), rules).count() == 0
 
 
 def test_alerts_match_brute_force(spark, small_tables):
