@@ -120,26 +120,24 @@ def rebuild_rows_from_cells(cells: DataFrame, start_key: str | None = None, stop
     """Chunk rows of every complete transfer in a key range of the cell store.
 
     Columns: transfer_key, file_name, seq, part (chunk bytes, null for the
-    trailer row), size (the rebuilt length).  One exchange by row key carries
+    trailer row).  One exchange by row key carries
     the chunk bytes; the per-cell latest version and the audit window reuse it.
     """
     scoped = key_range(cells, start_key, stop_key).where(F.col("family") == family).repartition("row_key")
     rows = cell_transfer_rows(scoped, family, trailer_qualifier, order)
     per_key = Window.partitionBy("row_key")
-    in_range = F.col("seq").isNotNull() & (F.col("seq") >= 0) & (F.col("seq") < F.max("declared").over(per_key))
     audited = rows.select(
         "*",
         F.max("declared").over(per_key).alias("d"),
         F.count("seq").over(per_key).alias("received"),
         F.min("seq").over(per_key).alias("min_seq"),
-        F.max("seq").over(per_key).alias("max_seq"),
-        F.coalesce(F.sum(F.when(in_range, F.octet_length("value"))).over(per_key), F.lit(0)).alias("size"))
+        F.max("seq").over(per_key).alias("max_seq"))
     status = transfer_status(F.col("d"), F.col("received"), F.col("min_seq"), F.col("max_seq"))
     accepted = ["complete"] if strict else ["complete", "gapped"]
     kept_in_range = F.col("seq").isNotNull() & (F.col("seq") >= 0) & (F.col("seq") < F.col("d"))
     return (audited.where(status.isin(accepted) & (kept_in_range | F.col("is_trailer")))
             .select(F.col("row_key").alias("transfer_key"), file_name(F.col("row_key")).alias("file_name"),
-                    "seq", F.when(kept_in_range, F.col("value")).alias("part"), "size"))
+                    "seq", F.when(kept_in_range, F.col("value")).alias("part")))
 
 
 def concatenate_rows(rows: DataFrame) -> DataFrame:

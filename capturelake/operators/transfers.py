@@ -104,21 +104,19 @@ def _rebuild_rows(frames: DataFrame, strict: bool) -> DataFrame:
     """Latest chunk rows of acceptable transfers after the single exchange by transfer.
 
     Keeps each transfer's trailer row (so transfers declaring 0 chunks survive)
-    and marks chunks in 0..declared-1 with ``part``; ``size`` is the transfer's
-    rebuilt length.  Rows stay hash-partitioned by transfer and sorted by seq.
+    and marks chunks in 0..declared-1 with ``part``.  Rows stay hash-partitioned
+    by transfer and sorted by seq.
     """
     rows = latest_per_seq(good_frames(frames).repartition(KEY), with_payload=True)
     per_key = Window.partitionBy(KEY)
     chunk = F.col("seq") != TRAILER_SEQ
     declared = F.max(F.when(~chunk, F.col("declared_chunks"))).over(per_key)
-    in_range = chunk & (F.col("seq") >= 0) & (F.col("seq") < declared)
     audited = rows.select(
         "*",
         declared.alias("declared"),
         F.count(F.when(chunk, True)).over(per_key).alias("received"),
         F.min(F.when(chunk, F.col("seq"))).over(per_key).alias("min_seq"),
-        F.max(F.when(chunk, F.col("seq"))).over(per_key).alias("max_seq"),
-        F.coalesce(F.sum(F.when(in_range, F.col("len"))).over(per_key), F.lit(0)).alias("size"))
+        F.max(F.when(chunk, F.col("seq"))).over(per_key).alias("max_seq"))
     status = transfer_status(F.col("declared"), F.col("received"), F.col("min_seq"), F.col("max_seq"))
     kept_in_range = (F.col("seq") != TRAILER_SEQ) & (F.col("seq") >= 0) & (F.col("seq") < F.col("declared"))
     return (audited.where(status.isin(accepted_statuses(strict)) & (kept_in_range | ~chunk))
@@ -137,13 +135,12 @@ def _concatenated(kept: DataFrame) -> DataFrame:
 
 
 def rebuilt_chunk_rows(frames: DataFrame, strict: bool = True) -> DataFrame:
-    """In-order chunk rows of every acceptable transfer, with its file name and rebuilt size.
+    """In-order chunk rows of every acceptable transfer, with its file name.
 
     Rows are clustered by transfer (one exchange), for writers that stream a
     file chunk by chunk instead of building it as one value.
     """
-    return _rebuild_rows(frames, strict).select(KEY, file_name(F.col(KEY)).alias("file_name"), "seq", "part",
-                                                "size")
+    return _rebuild_rows(frames, strict).select(KEY, file_name(F.col(KEY)).alias("file_name"), "seq", "part")
 
 
 def reassemble_transfers(frames: DataFrame, strict: bool = True) -> DataFrame:
@@ -200,26 +197,19 @@ def _stream_digests(batches):
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 
-#: Rebuilt size above which a file's digest is computed by streaming its chunks.
-STREAM_DIGEST_BYTES = 64 << 20
+def file_digests(rows: DataFrame) -> DataFrame:
+    """Name, chunk count, length and digest of each rebuilt file, from chunk rows clustered by transfer.
 
+    One pass over the chunks in numeric order holds one chunk at a time, so a
+    file of any size can be checked.
+    """
+    return (rows.select(KEY, "seq", "part").sortWithinPartitions(KEY, "seq").mapInArrow(_stream_digests, DIGEST_SCHEMA)
+            .select(KEY, file_name(F.col(KEY)).alias("file_name"), "n_chunks", "n_bytes", "md5"))
 
-def complete_files(frames: DataFrame, strict: bool = True, stream_digest_bytes: int = STREAM_DIGEST_BYTES) -> DataFrame:
-    """Files that arrived whole, with name, size and digest but without content.
 
-    Transfers up to ``stream_digest_bytes`` are concatenated and digested in the
-    JVM.  Larger ones - a hot transfer can be most of the log - are digested by
-    one pass over their chunks in numeric order, which holds one chunk at a
-    time, so a file of any size can be checked.  Both share the one exchange.
-    """
-    kept = _rebuild_rows(frames, strict)
-    small = _concatenated(kept.where(F.col("size") <= stream_digest_bytes)).drop("content")
-    large = (kept.where((F.col("size") > stream_digest_bytes) & F.col("part").isNotNull())
-             .select(KEY, "seq", "part")
-             .sortWithinPartitions(KEY, "seq")
-             .mapInArrow(_stream_digests, DIGEST_SCHEMA)
-             .select(KEY, file_name(F.col(KEY)).alias("file_name"), "n_chunks", "n_bytes", "md5"))
-    return small.unionByName(large)
+def complete_files(frames: DataFrame, strict: bool = True) -> DataFrame:
+    """Files that arrived whole, with name, size and digest but without content."""
+    return file_digests(_rebuild_rows(frames, strict))
 
 
 def transfer_sizes(frames: DataFrame, strict: bool = True) -> DataFrame:

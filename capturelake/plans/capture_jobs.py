@@ -194,12 +194,11 @@ def exported_captures(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     ``path`` of each listed file is its file name, so results name the transfer.
     """
-    from capturelake.plans.export_jobs import export_rebuilt
     from capturelake.operators.transfers import rebuilt_chunk_rows
+    from capturelake.sources.captures import export_chunk_rows
 
     folder = out_dir or shared_dir(spark, "rebuilt-captures")
-    export_rebuilt(rebuilt_chunk_rows(frames(spark, tables_dir)), folder).write.mode("overwrite") \
-        .parquet(f"{folder.rstrip('/')}.manifest")
+    export_chunk_rows(rebuilt_chunk_rows(frames(spark, tables_dir)), folder)
     listed = read_capture_folder(spark, folder)
     return listed.withColumn("path", F.regexp_extract("path", r"([^/]*)$", 1))
 

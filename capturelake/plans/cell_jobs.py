@@ -12,6 +12,7 @@ from capturelake.operators.frames import frame_cells, frame_decode
 from capturelake.operators.replay import frames_of_cells
 from capturelake.session import checkpoint_root, shared_dir
 from capturelake.functions.binary import be_int32
+from capturelake.sources.captures import export_chunk_rows
 from capturelake.sources.cells import CellTable
 from capturelake.sources.messages import conform_messages, publish_messages
 from capturelake.sources.tables import read_table
@@ -152,14 +153,9 @@ def rebuild_complete_captures_job(spark: SparkSession, tables_dir: str, start_ke
 
     Returns the manifest of files written (read back from disk), keyed by transfer.
     """
-    from capturelake.plans.export_jobs import export_rebuilt
-
     rows = cl.rebuild_rows_from_cells(chunk_cells(spark, tables_dir), start_key, stop_key)
-    out_dir = out_dir or shared_dir(spark, "captures")
-    manifest = export_rebuilt(rows, out_dir)
-    manifest_dir = f"{out_dir.rstrip('/')}.manifest"
-    manifest.write.mode("overwrite").parquet(manifest_dir)
-    return spark.read.parquet(manifest_dir).select("transfer_key", "file_name", "n_chunks", "n_bytes", "md5")
+    manifest = export_chunk_rows(rows, out_dir or shared_dir(spark, "captures"))
+    return manifest.select("transfer_key", "file_name", "n_chunks", "n_bytes", "md5")
 
 
 def store_then_rebuild_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:

@@ -2,14 +2,20 @@
 
 Reading uses Spark's ``binaryFile`` source, whose rows (path, modificationTime,
 length, content) are the listing schema every capture job takes.  Exporting runs
-on executors: each task writes its files under a temporary name in the target
-folder, renames them into place (so no partial file is ever visible under a
-final name, and an older copy is replaced in one step), then reads each file
-back to report its length and digest.
+on executors in two steps.  Tasks first write whole files into a staging folder
+and read each back for its length and digest.  Only when all are written are they
+moved to their names, an older copy being replaced in one step.  A job that fails
+before that leaves the target as it was, and what failed or repeated tasks wrote
+goes with the staging folder.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,123 +62,76 @@ def _filesystem(out_dir: str):
     return pafs.LocalFileSystem(), out_dir.removeprefix("file:")
 
 
-def export_files(rows: DataFrame, out_dir: str, extra_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``content`` of every row to ``out_dir/<file_name>``; returns the manifest.
-
-    The manifest has file_name, n_bytes and md5 as read back from the written
-    file, plus ``extra_columns`` carried over from the input.  It is lazy: the
-    files are written when the manifest is computed, and computing it again
-    rewrites the same bytes under the same names.
-    """
-    fields = list(MANIFEST_SCHEMA.fields) + [rows.schema[c] for c in extra_columns]
-    schema = T.StructType(fields)
-    keep = list(extra_columns)
-    target = qualified_path(rows.sparkSession, out_dir)
+def _length_and_digest(filesystem, path: str) -> tuple[int, str]:
+    digest, size = hashlib.md5(), 0
+    with filesystem.open_input_stream(path, compression=None) as source:
+        while block := source.read(1 << 20):
+            digest.update(block)
+            size += len(block)
+    return size, digest.hexdigest()
 
-    def write(batches):
-        import hashlib
-        import uuid
 
-        import pandas as pd
+def export_chunk_rows(rows: DataFrame, out_dir: str, key_col: str = "transfer_key", manifest_dir: str | None = None) -> DataFrame:
+    """Write ``out_dir/<file_name>`` for each key from its chunk rows; returns the manifest as stored.
 
-        filesystem, root = _filesystem(target)
-        filesystem.create_dir(root, recursive=True)
-        for pdf in batches:
-            out = {"file_name": [], "n_bytes": [], "md5": []}
-            for name, content in zip(pdf["file_name"], pdf["content"]):
-                final = f"{root}/{name}"
-                part = f"{root}/.{name}.{uuid.uuid4().hex}.part"
-                with filesystem.open_output_stream(part, compression=None) as sink:
-                    sink.write(bytes(content) if content is not None else b"")
-                filesystem.move(part, final)
-                digest, size = hashlib.md5(), 0
-                with filesystem.open_input_stream(final, compression=None) as source:
-                    while True:
-                        block = source.read(1 << 20)
-                        if not block:
-                            break
-                        digest.update(block)
-                        size += len(block)
-                out["file_name"].append(name)
-                out["n_bytes"].append(size)
-                out["md5"].append(digest.hexdigest())
-            frame = pd.DataFrame(out)
-            for c in keep:
-                frame[c] = pdf[c].values
-            yield frame
-
-    return rows.select("file_name", "content", *keep).mapInPandas(write, schema)
-
-
-def export_chunk_rows(rows: DataFrame, out_dir: str, key_col: str = "transfer_key") -> DataFrame:
-    """Write files from chunk rows, streaming; returns the manifest like :func:`export_files`.
-
-    ``rows`` hold (``key_col``, ``file_name``, ``seq``, ``part``) and must be
-    clustered by key; they are sorted by (key, seq) here and each file is
-    written chunk by chunk under a temporary name, renamed into place, and read
-    back for its length and digest.  Memory per task is one chunk, so a file
-    may be larger than any single Spark value.  The manifest carries
-    ``key_col`` and ``n_chunks``.
+    ``rows`` hold (``key_col``, ``file_name``, ``seq``, ``part``) and must be clustered by key.  A file
+    is its parts in order of ``seq``; a null part adds nothing, so a key with only null parts gives an
+    empty file.  A task holds one chunk at a time, so a file may be larger than any single Spark value.
+    The manifest (file_name, n_bytes, md5, ``key_col``, n_chunks) replaces what ``manifest_dir`` holds,
+    by default ``<out_dir>.manifest``.
     """
-    schema = T.StructType(list(MANIFEST_SCHEMA.fields) + [
-        T.StructField(key_col, T.StringType()), T.StructField("n_chunks", T.IntegerType())])
-    target = qualified_path(rows.sparkSession, out_dir)
-
-    def write(batches):
-        import hashlib
-        import uuid
+    spark = rows.sparkSession
+    target = qualified_path(spark, out_dir).rstrip("/")
+    staging = f"{target}/.staging-{uuid.uuid4().hex}"
+    manifest_dir = manifest_dir or f"{target}.manifest"
+    schema = T.StructType([*MANIFEST_SCHEMA.fields, T.StructField(key_col, T.StringType()), T.StructField("n_chunks", T.IntegerType())])
+    staged = T.StructType([*schema.fields, T.StructField("staged", T.StringType())])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _filesystem(staging)
+        filesystem.create_dir(root, recursive=True)
+        key = name = place = sink = None
+        n_chunks = 0
 
-        import pyarrow as pa
+        def finished() -> Iterator[pa.RecordBatch]:
+            if sink is not None:
+                sink.close()
+                size, digest = _length_and_digest(filesystem, f"{root}/{place}")
+                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([size]), pa.array([digest]), pa.array([key], pa.string()),
+                                                  pa.array([n_chunks], pa.int32()), pa.array([place])], names=staged.names)
 
-        filesystem, root = _filesystem(target)
-        filesystem.create_dir(root, recursive=True)
-        out = {"file_name": [], "n_bytes": [], "md5": [], key_col: [], "n_chunks": []}
-        cur = {"key": None, "name": None, "sink": None, "part": None, "n": 0}
-
-        def close():
-            if cur["sink"] is None:
-                return
-            cur["sink"].close()
-            final = f"{root}/{cur['name']}"
-            filesystem.move(cur["part"], final)
-            digest, size = hashlib.md5(), 0
-            with filesystem.open_input_stream(final, compression=None) as source:
-                while True:
-                    block = source.read(1 << 20)
-                    if not block:
-                        break
-                    digest.update(block)
-                    size += len(block)
-            for k, v in (("file_name", cur["name"]), ("n_bytes", size), ("md5", digest.hexdigest()),
-                         (key_col, cur["key"]), ("n_chunks", cur["n"])):
-                out[k].append(v)
-            cur.update(key=None, name=None, sink=None, part=None, n=0)
-
-        arrow_schema = pa.schema([("file_name", pa.string()), ("n_bytes", pa.int64()), ("md5", pa.string()),
-                                  (key_col, pa.string()), ("n_chunks", pa.int32())])
         for batch in batches:
-            keys = batch.column(key_col).to_pylist()
-            names = batch.column("file_name").to_pylist()
             parts = batch.column("part")
-            for i, key in enumerate(keys):
-                if key != cur["key"]:
-                    close()
-                    part_path = f"{root}/.{names[i]}.{uuid.uuid4().hex}.part"
-                    cur.update(key=key, name=names[i], part=part_path, n=0,
-                               sink=filesystem.open_output_stream(part_path, compression=None))
-                chunk = parts[i].as_py()
-                if chunk is not None:
-                    cur["sink"].write(chunk)
-                    cur["n"] += 1
-            if out["file_name"]:
-                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-                out = {k: [] for k in out}
-        close()
-        if out["file_name"]:
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
-
-    return (rows.select(key_col, "file_name", "seq", "part").sortWithinPartitions(key_col, "seq")
-            .mapInArrow(write, schema))
+            for i, (row_key, row_name) in enumerate(zip(batch.column(key_col).to_pylist(), batch.column("file_name").to_pylist())):
+                if sink is None or row_key != key:
+                    yield from finished()
+                    key, name, place, n_chunks = row_key, row_name, uuid.uuid4().hex, 0
+                    sink = filesystem.open_output_stream(f"{root}/{place}", compression=None)
+                if parts[i].is_valid:
+                    sink.write(parts[i].as_py())
+                    n_chunks += 1
+        yield from finished()
+
+    def publish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (filesystem, source), (_, root) = _filesystem(staging), _filesystem(target)
+        for batch in batches:
+            for place, name in zip(batch.column("staged").to_pylist(), batch.column("file_name").to_pylist()):
+                # A repeated task finds the files that its first attempt moved gone.
+                if filesystem.get_file_info(f"{source}/{place}").is_file:
+                    filesystem.move(f"{source}/{place}", f"{root}/{name}")
+            yield batch.select(schema.names)
+
+    try:
+        # Spark keeps the rows of one attempt per task, so these name exactly the files to move.
+        (rows.select(key_col, "file_name", "seq", "part").sortWithinPartitions(key_col, "seq")
+         .mapInArrow(write, staged).write.parquet(f"{staging}/written"))
+        (spark.read.parquet(f"{staging}/written").repartition(spark.sparkContext.defaultParallelism)
+         .mapInArrow(publish, schema).write.mode("overwrite").parquet(manifest_dir))
+    finally:
+        filesystem, root = _filesystem(staging)
+        if filesystem.get_file_info(root).type.name == "Directory":
+            filesystem.delete_dir(root)
+    return spark.read.parquet(manifest_dir)
 
 
 def remove_exported(files: DataFrame, out_dir: str) -> int:
@@ -183,8 +142,6 @@ def remove_exported(files: DataFrame, out_dir: str) -> int:
     target = qualified_path(files.sparkSession, out_dir)
 
     def remove(batches):
-        import pyarrow as pa
-
         filesystem, root = _filesystem(target)
         for batch in batches:
             for name in batch.column(0).to_pylist():

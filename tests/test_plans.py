@@ -37,11 +37,8 @@ def test_audit_reads_no_key_column(spark, small_tables):
     assert os.path.basename(small_tables) in plan
 
 
-def test_flagship_branches_share_one_shuffle(spark, small_tables):
-    df = frame_jobs.complete_files_from_frames_job(spark, small_tables)
-    df.collect()
-    final = plan_text(df)
-    assert "isFinalPlan=true" in final and "ReusedExchange" in final
+def test_files_are_checked_after_one_shuffle(spark, small_tables):
+    assert plan_text(frame_jobs.complete_files_from_frames_job(spark, small_tables)).count("Exchange") == 1
 
 
 def test_ordered_scans_window_per_block(spark, small_tables):

@@ -110,21 +110,32 @@ def test_ipv6_file_names_and_unpadded_digest(spark):
 
 
 def test_streamed_digests_equal_concatenated(spark, data_root):
-    from capturelake.operators.transfers import complete_files
+    from capturelake.operators.transfers import complete_files, reassemble_transfers
     from capturelake.plans import frame_jobs
 
     frames = frame_jobs.frames(spark, f"{data_root}/sf0.01")
-    jvm = sorted(tuple(r) for r in complete_files(frames).collect())
-    streamed = sorted(tuple(r) for r in complete_files(frames, stream_digest_bytes=0).collect())
-    assert jvm == streamed and len(jvm) > 0
+    streamed = complete_files(frames)
+    whole = sorted(tuple(r) for r in reassemble_transfers(frames).select(*streamed.columns).collect())
+    assert whole == sorted(tuple(r) for r in streamed.collect()) and len(whole) > 0
 
 
-def test_streamed_export_equals_whole_export(spark, data_root, tmp_path):
-    from capturelake.operators.transfers import rebuilt_chunk_rows
-    from capturelake.plans import export_jobs, frame_jobs
+def test_files_appear_only_once_all_are_written(spark, tmp_path):
+    import hashlib
 
-    rows = rebuilt_chunk_rows(frame_jobs.frames(spark, f"{data_root}/sf0.001"))
-    whole = sorted(tuple(r)[:3] for r in export_jobs.export_rebuilt(rows, str(tmp_path / "a")).collect())
-    streamed = sorted(tuple(r)[:3] for r in export_jobs.export_rebuilt(rows, str(tmp_path / "b"), 0).collect())
-    assert whole == streamed and len(whole) > 0
-    assert sorted(p.name for p in (tmp_path / "b").iterdir()) == [w[0] for w in whole]
+    import pytest
+    from pyspark.sql import functions as F
+
+    from capturelake.sources.captures import export_chunk_rows
+
+    out = tmp_path / "out"
+    rows = spark.createDataFrame([("a", "a.pcap", 10, b"3"), ("a", "a.pcap", 2, b"2"), ("a", "a.pcap", -1, None), ("b", "b.pcap", -1, None)],
+                                 "transfer_key string, file_name string, seq int, part binary").repartition(4, "transfer_key")
+    manifest = sorted(tuple(r) for r in export_chunk_rows(rows, str(out)).collect())
+    assert manifest == [("a.pcap", 2, hashlib.md5(b"23").hexdigest(), "a", 2), ("b.pcap", 0, hashlib.md5().hexdigest(), "b", 0)]
+    assert {p.name: p.read_bytes() for p in out.iterdir()} == {"a.pcap": b"23", "b.pcap": b""}
+    # One of the rows cannot be computed, so neither the new file nor the changed one may show.
+    broken = rows.unionByName(rows.where("seq = 2").withColumn("transfer_key", F.lit("c")).withColumn("file_name", F.lit("c.pcap")))
+    broken = broken.withColumn("part", F.when(F.col("transfer_key") == "b", F.raise_error(F.lit("lost")).cast("binary")).otherwise(b"new"))
+    with pytest.raises(Exception, match="lost"):
+        export_chunk_rows(broken, str(out))
+    assert {p.name: p.read_bytes() for p in out.iterdir()} == {"a.pcap": b"23", "b.pcap": b""}
