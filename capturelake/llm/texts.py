@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,6 +40,16 @@ def free_name(rows: DataFrame, base: str) -> str:
     return base
 
 
+def release_memory() -> None:
+    """Give what a finished task no longer uses back to the system, as Spark keeps the process for later tasks."""
+    _steps[:] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(rows: DataFrame, text: str, name: str, result: DataType,
               prepare: Callable[[], Callable[[pa.Array], pa.Array]], keep: list[str] | None = None) -> DataFrame:
     """Add a column ``name`` with what a function finds in each value of column ``text``.
@@ -58,6 +70,8 @@ def map_texts(rows: DataFrame, text: str, name: str, result: DataType,
             for part in _parts(batch, at):
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], function(part.column(at))],
                                                  names=[*(f"c{i}" for i in range(len(keep))), "result"])
+        function = part = batch = None
+        release_memory()
 
     return source.mapInArrow(run, StructType([*fields, StructField("result", result)])).toDF(*keep, name)
 

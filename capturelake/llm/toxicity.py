@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
-from capturelake.llm.texts import Words, free_name, lists, map_texts, mix
+from capturelake.llm.texts import Words, free_name, lists, map_texts, mix, release_memory
 from capturelake.sources.tables import read_table
 
 #: Words are runs of letters, digits and bytes beyond ASCII.
@@ -135,6 +135,8 @@ def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENT
             found += np.split(column.values.to_numpy().view(np.uint64)[column.offsets[0].as_py():], np.diff(column.offsets)[:-1].cumsum()) if len(column) else []
             marks.append(batch.column(0).to_numpy())
         model = fit(found, np.concatenate(marks) if marks else np.zeros(0), training)
+        found = marks = batch = column = None
+        release_memory()
         yield pa.RecordBatch.from_arrays([pa.array([model.features.view(np.int64)]), pa.array([model.weights]), pa.array([model.bias])], ["features", "weights", "bias"])
 
     row = (features.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", F.size("features")).select("toxic", "features")
