@@ -1,5 +1,9 @@
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
+from capturelake.operators.connections import DIRECTION
 from capturelake.operators.frames import decode_frames
-from capturelake.operators.models import connection_anomaly_scores
+from capturelake.operators.models import alert_likelihood, connection_anomaly_scores
 from capturelake.operators.packets import packet_headers, packet_scan
 from capturelake.operators.transfers import late_frames_after_completion
 from helpers import chunk, messages, trailer
@@ -26,6 +30,18 @@ def test_anomaly_scores_single_out_the_odd_connection(spark):
     assert scores[0]["src_ip"] == "10.9.9.9"
 
 
+def test_alert_likelihood_in_a_session_that_observed_metrics(spark):
+    spark.range(3).observe(Observation("rows"), F.count(F.lit(1)).alias("n")).collect()
+    # Packets made up for this test: large ones to port 6666 raise an alert, small ones to port 80 none.
+    pkts = [eth_ip_tcp([10, 0, 0, 1], [10, 0, 1, i], 40000 + i, 6666 if i % 2 else 80, 1, 0x18, b"x" * (900 if i % 2 else 10))
+            for i in range(40)]
+    blob = FILE_HEADER + b"".join(record(p, frac=i) for i, p in enumerate(pkts))
+    hdr = packet_headers(packet_scan(spark.createDataFrame([("cap", blob)], "path string, content binary")))
+    rows = alert_likelihood(hdr, hdr.where("dst_port = 6666").select(*DIRECTION)).collect()
+    assert len(rows) == 40 and {r["in_training"] for r in rows} == {True, False}
+    assert all((r["alert_probability"] > 0.5) == (r["dst_port"] == 6666) == bool(r["alerted"]) for r in rows)
+
+
 def test_late_frames_across_hour_blocks(spark):
     import datetime as dt
 
