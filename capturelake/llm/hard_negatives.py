@@ -22,6 +22,8 @@ _BLOCK = "ids array<bigint>, labels array<int>, keys array<bigint>, floors array
 _NONE = np.iinfo(np.int64).min
 #: Scores that are worked on at once.
 _SCORES = 1 << 21
+#: Bytes of anchors that a task compares its rows with.
+_ANCHOR_BYTES = 32 << 20
 
 
 def moduli(width: int, largest: float) -> list[int]:
@@ -100,13 +102,13 @@ def _search(corpus: DataFrame, anchors: DataFrame, primes: list[int],
             choose: Callable[..., Iterator[tuple]], result: str) -> DataFrame:
     """Score every block of ``corpus`` against every block of ``anchors`` and keep what ``choose`` yields.
 
-    Rows stay where they are while the anchors are small enough for Spark to broadcast.  Otherwise
-    the anchors are copied to each shuffle partition, and the rows move once.
+    Rows stay where they are.  Their tasks read the anchors from the shared folder, about
+    ``_ANCHOR_BYTES`` each, so neither the driver nor a task ever holds all anchors.
     """
-    parts = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = corpus.select(F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int").alias("part"), "ids", "labels", "width", "components")
-    right = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
-                           *[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "keys", "floors", "width", "components")])
+    anchors = stored(anchors.select(*[F.col(c).alias(f"anchor_{c}") for c in ("ids", "labels", "keys", "floors", "width", "components")]), "anchor-blocks")
+    size = anchors.agg(F.sum(F.octet_length("anchor_components"))).first()[0] or 0
+    left = corpus.select("ids", "labels", "width", "components")
+    pairs = left.crossJoin(anchors.coalesce(1 + size // _ANCHOR_BYTES).hint("shuffle_replicate_nl"))
     names = [field.split()[0] for field in result.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +130,7 @@ def _search(corpus: DataFrame, anchors: DataFrame, primes: list[int],
                         columns = [anchor_ids[some][found[0]], keys[some][found[0]], *found[1:]]
                         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
-    return left.join(right, "part").drop("part").mapInArrow(run, result)
+    return pairs.mapInArrow(run, result)
 
 
 def hard_negatives(vectors: DataFrame, anchors: Column, scale: int = 256, positives: int = 5, negatives: int = 5,

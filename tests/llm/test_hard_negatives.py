@@ -38,6 +38,14 @@ def test_negatives_equal_a_search_by_hand(spark, spread):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_anchors_do_not_pass_through_the_driver(spark):
+    rows = spark.createDataFrame([(i, i % 2, [1.0, i / 40]) for i in range(40)], "vec_id bigint, label int, embedding array<double>")
+    plan = hard_negatives(rows, F.col("vec_id") % 10 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan
+    broadcast = [part.split("MapInArrow")[0] for part in plan.split("BroadcastExchange")[1:]]
+    assert not any("components" in part for part in broadcast)
+
+
 def test_no_vectors_give_no_negatives(spark):
     assert hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).count() == 0
 
