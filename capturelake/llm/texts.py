@@ -189,6 +189,12 @@ class Ragged:
             found[ends[a]:ends[b]] = self.values[np.arange(ends[a], ends[b]) + np.repeat(start[a:b] - ends[a:b], size[a:b])]
         return found, ends
 
+    def only(self, numbers: np.ndarray) -> Ragged:
+        """The arrays with these numbers by themselves."""
+        found = Ragged(self.values.dtype)
+        found.values, found.bounds = self.take(numbers)
+        return found
+
 
 def byte_alphabet() -> dict[str, int]:
     """The character that byte-level vocabularies write for each byte: itself if printable, else the next free one from U+0100."""

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,12 @@ from capturelake.sources.tables import read_table
 
 RESULT = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,groups:string,links:array<int>>"
 SPACE = "▁"
-#: Words whose alignment a task remembers; beyond it, it starts afresh.
+#: Words whose alignment a task remembers; beyond it, only those of the texts at hand stay.
 _KEPT_WORDS = 400_000
 #: Words that the libraries encode at once: their results take a few thousand bytes a word until they are copied.
 _ALIGNED_WORDS = 4_000
+#: Words that are encoded as one text: a call for each costs more than the encoding, and long texts take longer again.
+_WORDS_IN_ROW = 200
 #: A text is cut before a space that follows a word and has more text behind it.
 _WORDS = re.compile(r" \s*\S*(?:[^\S ]\s*\S*| \Z)*")
 
@@ -94,63 +97,102 @@ class Aligner:
         self.a_data, self.b_data = (_ragged(tokens) for tokens in (pairs.a_bytes, pairs.b_bytes))
         #: Every id as text, followed by each of the three separators.
         self.spelled = _ragged([b"%d%c" % (i, c) for i in range(max(len(pairs.a_bytes), len(pairs.b_bytes))) for c in b",|;"])
-        self._forget()
-
-    def _forget(self) -> None:
-        self.place, self.sizes = {}, np.zeros((0, 3), np.int64)
+        #: The number of each word in order of appearance, and at which place its alignment is kept.
+        self.number, self.place = defaultdict(count().__next__), np.zeros(0, np.int64)
+        self.sizes = np.zeros((0, 3), np.int64)
         self.groups, self.links = Ragged(np.uint8), Ragged(np.int32)
 
+    def _forget_others(self, numbers: np.ndarray) -> np.ndarray:
+        """Keep only the words with these numbers, and return their new numbers."""
+        used, numbers = np.unique(numbers, return_inverse=True)
+        words = list(self.number)
+        self.number = defaultdict(count(len(used)).__next__, zip(map(words.__getitem__, used.tolist()), range(len(used))))
+        known = self.place[used[used < len(self.place)]]
+        self.place, self.sizes = np.arange(len(known)), self.sizes[known]
+        self.groups, self.links = self.groups.only(known), self.links.only(known)
+        return numbers
+
     def _learn(self, words: list[str]) -> None:
-        for word in words:
-            self.place[word] = len(self.place)
-        first = self.first.encode_batch(words, add_special_tokens=False)
-        second = self.second.encode([w[1:] for w in words], return_type="offset_mapping", num_threads=1)
-        # Where every character of the words, put in a row, begins in bytes.
-        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        """Align new words, which have the next numbers."""
+        place = np.empty(len(words), np.int64)
+        # Words can stand in a row as in a text.  But white space at the end would join the next word, and
+        # a mark for a space changes the bytes, so words with these are texts of their own.
+        joined, alone = [], []
+        for i, word in enumerate(words):
+            (alone if word[-1].isspace() or SPACE in word else joined).append(i)
+        for numbers, in_row in ((joined, _WORDS_IN_ROW), (alone, 1)):
+            for start in range(0, len(numbers), _ALIGNED_WORDS):
+                part, before = np.array(numbers[start:start + _ALIGNED_WORDS]), len(self.sizes)
+                left = self._align_words([words[i] for i in part.tolist()], in_row)
+                alone += part[left].tolist()
+                place[part[~left]] = np.arange(before, len(self.sizes))
+        self.place = np.concatenate([self.place, place])
+
+    def _align_words(self, words: list[str], in_row: int) -> np.ndarray:
+        """Encode words, ``in_row`` of them at a time as one text, and keep their alignments.
+
+        Returns which words are left out, as a tokenizer changed the bytes of their text.  Single words are
+        never left out: those are kept without tokens.
+        """
+        texts = ["".join(words[i:i + in_row]) for i in range(0, len(words), in_row)]
+        first = self.first.encode_batch(texts, add_special_tokens=False)
+        second = self.second.encode([t[1:] for t in texts], return_type="offset_mapping", num_threads=1)
+        whole = "".join(texts)
+        # Where every character of the texts, put in a row, begins in bytes.
+        codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
         at = np.concatenate([[0], np.cumsum(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))])
-        begins = np.cumsum([0, *map(len, words)])
-        whole = [w.encode() for w in words]
-        tokens = []
+        word_ends = at[np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))]
+        begins = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))])
+        whole = whole.encode()
+        kept, tokens = np.ones(len(texts), bool), []
         for ids, spans, data, shift in (([e.ids for e in first], [e.offsets for e in first], self.a_data, 0),
                                         ([e["ids"] for e in second], [e["offsets"] for e in second], self.b_data, 1)):
-            word = np.repeat(np.arange(len(words)), [len(x) for x in ids])
-            ids = np.fromiter(chain.from_iterable(ids), np.int64, len(word))
-            span = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(word)).reshape(-1, 2)
+            lengths = np.fromiter(map(len, ids), np.int64, len(texts))
+            text = np.repeat(np.arange(len(texts)), lengths)
+            ids = np.fromiter(chain.from_iterable(ids), np.int64, len(text))
+            span = np.fromiter(chain.from_iterable(chain.from_iterable(spans)), np.int64, 2 * len(text)).reshape(-1, 2)
             joined, ends = data.take(ids)
-            bounds = ends[np.searchsorted(word, np.arange(len(words) + 1))].tolist()
+            bounds = ends[np.concatenate([[0], np.cumsum(lengths)])]
             joined = joined.tobytes()
-            kept = np.array([joined[a:b] == w for a, b, w in zip(bounds[:-1], bounds[1:], whole)])
-            coarse = at[np.minimum(begins[word] + span[:, 1] + shift, begins[word + 1])]
-            fine = at[begins[word]] + ends[1:] - np.array(bounds)[word]
+            if joined != whole or (bounds != at[begins]).any():
+                kept &= [joined[a:b] == whole[c:d] for a, b, c, d in zip(bounds[:-1], bounds[1:], at[begins[:-1]], at[begins[1:]])]
+            coarse = at[np.minimum(begins[text] + span[:, 1] + shift, begins[text + 1])]
+            fine = ends[1:] + (at[begins[:-1]] - bounds[:-1])[text]
             if shift:
                 inside = self.single[ids]
             else:
-                overlap = (word[1:] == word[:-1]) & (span[1:, 0] < span[:-1, 1])
+                overlap = (text[1:] == text[:-1]) & (span[1:, 0] < span[:-1, 1])
                 inside = np.concatenate([[False], overlap]) | np.concatenate([overlap, [False]])
-            tokens.append((word, ids, np.where(inside, fine, coarse), kept))
-        kept = tokens[0][3] & tokens[1][3]
-        (a_word, a, a_end), (b_word, b, b_end) = (tuple(x[kept[word]] for x in (word, ids, ends)) for word, ids, ends, _ in tokens)
-        a_last, b_last = np.isin(a_end, b_end), np.isin(b_end, a_end)
-        group = np.concatenate([2 * (np.cumsum(a_last) - a_last), 2 * (np.cumsum(b_last) - b_last) + 1])
-        spelled = np.concatenate([3 * a + a_last, 3 * b + 2 * b_last])[np.argsort(group, kind="stable")]
+            tokens.append((text, ids, np.where(inside, fine, coarse)))
+        (a, a_end), (b, b_end) = ((ids, ends) if kept.all() else (ids[kept[text]], ends[kept[text]]) for text, ids, ends in tokens)
+        ends_both = np.zeros((2, len(whole) + 1), bool)
+        ends_both[0, a_end] = ends_both[1, b_end] = True
+        a_last, b_last = ends_both[1, a_end], ends_both[0, b_end]
+        # The tokens of a group stand together, those of the first vocabulary before those of the second.
+        a_cuts, b_cuts = (np.concatenate([[0], np.flatnonzero(last) + 1]) for last in (a_last, b_last))
+        spelled = np.empty(len(a) + len(b), np.int64)
+        spelled[np.arange(len(a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = 3 * a + a_last
+        spelled[np.arange(len(b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = 3 * b + 2 * b_last
+        left = ~np.repeat(kept | (in_row == 1), in_row)[:len(words)]
+        word_ends = word_ends[~left]
+        a_upto, b_upto, cuts_upto = (np.searchsorted(x, word_ends, "right") for x in (a_end, b_end, a_end[a_last]))
+        sizes = np.diff(np.stack([a_upto, b_upto, cuts_upto], axis=1), axis=0, prepend=0)
         text, ends = self.spelled.take(spelled)
-        sizes = np.stack([np.bincount(x, minlength=len(words)) for x in (a_word, b_word, a_word[a_last])], axis=1)
-        self.groups.add(text, np.diff(ends[np.concatenate([[0], np.cumsum(sizes[:, 0] + sizes[:, 1])])]))
+        self.groups.add(text, np.diff(ends[a_upto + b_upto], prepend=0))
         self.links.add(np.searchsorted(self.pairs.links, a[a_last] * len(self.pairs.b_bytes) + b[b_last]), sizes[:, 2])
         self.sizes = np.concatenate([self.sizes, sizes])
+        return left
 
     def align(self, texts: pa.Array) -> pa.Array:
         """The alignment of each text, with links as places in the table of possible pairs."""
         rows = [_WORDS.findall(" " + t) if t else [] for t in texts.to_pylist()]
-        words = dict.fromkeys(chain.from_iterable(rows))
-        new = [w for w in words if w not in self.place]
-        if len(self.place) + len(new) > _KEPT_WORDS:
-            self._forget()
-            new = list(words)
-        for start in range(0, len(new), _ALIGNED_WORDS):
-            self._learn(new[start:start + _ALIGNED_WORDS])
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(rows)), np.int64, sum(map(len, rows)))
+        if len(self.number) > _KEPT_WORDS and len(self.place):
+            numbers = self._forget_others(numbers)
+        if len(self.number) > len(self.place):
+            self._learn(list(islice(self.number, len(self.place), None)))
+        numbers = self.place[numbers]
         row = np.repeat(np.arange(len(rows)), [len(x) for x in rows])
-        numbers = np.fromiter(map(self.place.__getitem__, chain.from_iterable(rows)), np.int64, len(row))
         changed = np.zeros(len(rows), bool)
         changed[row[self.sizes[numbers, 2] == 0]] = True
         row, numbers = row[~changed[row]], numbers[~changed[row]]

@@ -5,10 +5,12 @@ from bisect import bisect_left
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
+from capturelake.llm import token_alignment
 from capturelake.llm.texts import byte_alphabet
-from capturelake.llm.token_alignment import TokenPairs, alignment_job, aligned, with_link_counts
+from capturelake.llm.token_alignment import Aligner, TokenPairs, alignment_job, aligned, with_link_counts
 
 PIECES = ["word", "Zürich", " ", "  ", "\n", "\t", "日本語", "🙂🙃", "𝔘𝔫", "…", "don't", "<|endoftext|>", "</s>", " ", "x" * 40, "éé", "\r\n", "\x00",
           "12345", "a,b;c|d", "　", "ﬁ", "İ", "\U000323b0"]
@@ -55,6 +57,7 @@ def test_alignment_equals_whole_texts_by_hand(spark, files, tmp_path):
     pick = random.Random(5)
     texts = ["".join(pick.choices(PIECES, k=pick.randrange(1, 12))) for _ in range(600)]
     texts += [None, "", " ", "a ", " a", "a  ", "a \n b", "with ▁ mark", "the cat sat on the mat", "the cat sat on the mat", "ab " * 30_000]
+    texts += ["word,\nNext. end\n", "it's,don't", "a.\n\nb", "one,▁two. three", ",\na", "x\ny  z.\n "]
     rows = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, n_links string")
     rows.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     found = alignment_job(spark, str(tmp_path), *files).orderBy("doc_id").collect()
@@ -72,3 +75,27 @@ def test_extra_columns_stay_and_empty_tables_give_none(spark, files):
     assert row["n.a"] == "kept" and row["text"] == "one two" and row["aligned"]["n_groups"] == 2
     empty = aligned(rows.limit(0), pairs).select("doc_id", "aligned.links")
     assert with_link_counts(empty, pairs).count() == 0
+
+
+@pytest.fixture
+def learned(monkeypatch):
+    """The words that aligners encode, in order."""
+    words, learn = [], Aligner._learn
+
+    def noted(self, new):
+        words.extend(new)
+        learn(self, new)
+
+    monkeypatch.setattr(Aligner, "_learn", noted)
+    return words
+
+
+def test_words_at_hand_stay_when_the_memory_is_full(files, learned, monkeypatch):
+    monkeypatch.setattr(token_alignment, "_KEPT_WORDS", 3)
+    pairs = TokenPairs(*files)
+    aligner = Aligner(pairs)
+    aligner.align(pa.array(["one two three"]))
+    found = aligner.align(pa.array(["two four five", "four"]))
+    assert learned == [" one", " two", " three", " four", " five"]
+    assert found.equals(Aligner(pairs).align(pa.array(["two four five", "four"])))
+    assert aligner.align(pa.array(["three, one"])).equals(Aligner(pairs).align(pa.array(["three, one"])))
